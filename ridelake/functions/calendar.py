@@ -37,3 +37,16 @@ def add_calendar_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {**calendar_columns("pickup", "pickup_datetime"), **calendar_columns("dropoff", "dropoff_datetime")}
     )
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def micros_since_epoch(column: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, as ``bigint``.
+
+    Computed on the wall clock itself, so differences never shift with the
+    session time zone or daylight-saving changes.
+    """
+    col = F.col(column) if isinstance(column, str) else column
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col)

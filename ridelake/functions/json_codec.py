@@ -63,7 +63,7 @@ def time_from_element(element: Column) -> Column:
     millis = F.regexp_extract(element, _WRAPPED_DATE, 2).try_cast("bigint")
     from_millis = F.when(
         millis.between(_MIN_MILLIS, _MAX_MILLIS),
-        F.timestampadd("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast(TimestampNTZType())),
+        F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast(TimestampNTZType())),
     )
     return (
         F.when(millis.isNotNull(), from_millis)

@@ -61,7 +61,7 @@ def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str],
         df = reader.load()
         # Kafka delivers an instant; keep it as the wall clock in UTC.
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        df = df.withColumn("timestamp", F.timestampadd("MICROSECOND", F.unix_micros("timestamp"), epoch))
+        df = df.withColumn("timestamp", F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), epoch))
         return df.select(*RECORD_COLUMNS)
     reader = (spark.readStream if stream else spark.read).schema(RECORD_SCHEMA)
     if source.files:
