@@ -39,19 +39,20 @@ class TopicSource:
             raise ValueError("give exactly one of brokers or path")
 
 
-def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str], stream: bool = True) -> DataFrame:
-    """Records of ``topics`` from the earliest offset, with the seven record columns.
+def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str] | None, stream: bool = True) -> DataFrame:
+    """Records of ``topics`` (``None``: every topic) from the earliest offset.
 
-    ``stream=False`` reads what is there now as a batch frame.
+    Returns the seven record columns. ``stream=False`` reads what is there now
+    as a batch frame.
     """
-    topics = list(topics)
-    if not topics:
+    topics = None if topics is None else list(topics)
+    if topics is not None and not topics:
         raise ValueError("subscribe to at least one topic")
     if source.brokers:
         reader = (spark.readStream if stream else spark.read).format("kafka")
         reader = (
             reader.option("kafka.bootstrap.servers", ",".join(source.brokers))
-            .option("subscribe", ",".join(topics))
+            .option(*(("subscribe", ",".join(topics)) if topics else ("subscribePattern", ".*")))
             .option("startingOffsets", "earliest")
         )
         if not stream:
@@ -69,7 +70,9 @@ def read_topics(spark: SparkSession, source: TopicSource, topics: Sequence[str],
     for key, value in source.options.items():
         reader = reader.option(key, value)
     df = reader.parquet(source.path)
-    return df.where(F.col("topic").isin(topics)).select(*RECORD_COLUMNS)
+    if topics is not None:
+        df = df.where(F.col("topic").isin(topics))
+    return df.select(*RECORD_COLUMNS)
 
 
 def unkeyed_messages(values: DataFrame, topic: str) -> DataFrame:
