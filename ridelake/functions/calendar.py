@@ -50,3 +50,11 @@ def micros_since_epoch(column: str | Column) -> Column:
     """
     col = F.col(column) if isinstance(column, str) else column
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col)
+
+
+def floor_wall_clock(column: str | Column, seconds: int) -> Column:
+    """A wall-clock time rounded down to a whole multiple of ``seconds`` (minute,
+    hour, ...), as ``timestamp_ntz``; independent of the session time zone."""
+    micros = micros_since_epoch(column)
+    step = F.lit(seconds * 1_000_000)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, step), F.lit(EPOCH).cast("timestamp_ntz"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.functions.calendar import micros_since_epoch, pickup_date, wall_clock_hour
+from ridelake.functions.calendar import floor_wall_clock, micros_since_epoch, pickup_date, wall_clock_hour
 from ridelake.operators.lookups import ZONE_DETAIL_COLUMNS, zone_keys
 from ridelake.operators.metrics import ZONE_COUNT_OFFSET, rank_licenses_by_hour
 from ridelake.operators.lookups import with_license
@@ -262,7 +262,7 @@ def read_late_message_report(spark: SparkSession, out: str) -> DataFrame:
 
 def start_topic_partition_throughput(records: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     """Records and payload bytes per topic, partition and minute of broker time."""
-    per_minute = records.groupBy("topic", "partition", F.date_trunc("minute", F.col("timestamp")).alias("minute")).agg(
+    per_minute = records.groupBy("topic", "partition", floor_wall_clock("timestamp", 60).alias("minute")).agg(
         _count().alias("records"), F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("payload_bytes")
     )
     return _start(per_minute, "update", batch_writer(out), checkpoint, once, interval)
