@@ -82,5 +82,18 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lookup(df: DataFrame, path: str) -> None:
-    """Write a lookup as one quoted CSV file with a header line."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+    """Write a lookup as one quoted CSV file with a header line, text verbatim.
+
+    Lookups are bounded by what they describe (zones, companies), so one
+    file is written.
+    """
+    (
+        df.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("quoteAll", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
