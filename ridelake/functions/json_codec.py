@@ -76,60 +76,33 @@ def _is_array_text(text: Column) -> Column:
     return F.ltrim(text).startswith("[")
 
 
-def object_fields(text: Column) -> list[Column]:
-    """The 24 fields of an object-layout payload; other payloads give nulls.
-
-    Keys match exactly (case-sensitive); unknown keys are ignored; a value that
-    is invalid for its field becomes null while the rest of the row is kept.
-    """
-    parsed = F.from_json(text, OBJECT_PARSE_SCHEMA)
-    out = []
-    for field in TRIP_SCHEMA.fields:
-        value = parsed.getField(field.name)
-        if isinstance(field.dataType, TimestampNTZType):
-            value = time_from_text(value)
-        out.append(value.alias(field.name))
-    return out
-
-
-def positional_fields(text: Column) -> list[Column]:
-    """The 24 fields of an array payload of exactly 24 elements, else nulls."""
-    elements = F.from_json(text, "array<string>")
-    full = F.when(F.size(elements) == len(TRIP_FIELDS), elements)
-    out = []
-    for index, field in enumerate(TRIP_SCHEMA.fields):
-        element = full.getItem(index)
-        if isinstance(field.dataType, TimestampNTZType):
-            value = time_from_element(element)
-        elif isinstance(field.dataType, StringType):
-            value = element
-        else:
-            value = element.try_cast(field.dataType)
-        out.append(value.alias(field.name))
-    return out
-
-
 def decode_trips(df: DataFrame, layout: str = "any", value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode JSON trip payloads into the 24 declared fields.
 
     ``layout`` is ``"object"``, ``"positional"`` or ``"any"`` (each payload by
     its own shape). Payloads of another shape decode to all-null rows, so the
     row count never changes. Columns named in ``keep`` are carried in front.
+
+    Each payload is parsed once, in its own projection, and the fields are
+    read from the parsed value; with ``any`` the first character picks the
+    one parser that runs.
     """
     if layout not in (*LAYOUTS, "any"):
         raise ValueError(f"unknown layout {layout!r}; expected 'object', 'positional' or 'any'")
     text = payload_text(value)
     kept = [F.col(c) for c in keep]
+    as_object = F.from_json(text, OBJECT_PARSE_SCHEMA)
+    as_array = F.from_json(text, "array<string>")
     if layout == "object":
-        return df.select(*kept, *object_fields(text))
-    if layout == "positional":
-        return df.select(*kept, *positional_fields(text))
-    # Parse each payload once, by its first character, then pick the branch.
-    staged = df.select(
-        *kept,
-        F.when(~_is_array_text(text), F.from_json(text, OBJECT_PARSE_SCHEMA)).alias("_object"),
-        F.when(_is_array_text(text), F.from_json(text, "array<string>")).alias("_elements"),
-    )
+        parsed = [as_object.alias("_object"), F.lit(None).cast("array<string>").alias("_elements")]
+    elif layout == "positional":
+        parsed = [F.lit(None).cast(OBJECT_PARSE_SCHEMA).alias("_object"), as_array.alias("_elements")]
+    else:
+        parsed = [
+            F.when(~_is_array_text(text), as_object).alias("_object"),
+            F.when(_is_array_text(text), as_array).alias("_elements"),
+        ]
+    staged = df.select(*kept, *parsed)
     full = F.when(F.size("_elements") == len(TRIP_FIELDS), F.col("_elements"))
     fields = []
     for index, field in enumerate(TRIP_SCHEMA.fields):

@@ -212,26 +212,41 @@ def hourly_rank_change(trips: DataFrame) -> DataFrame:
 def trip_null_profile(trips: DataFrame) -> DataFrame:
     """Nulls, non-nulls and exact distinct non-null values of each declared column.
 
-    One pass computes all 72 figures; the distinct counts are planned by Spark
-    as one expanded aggregation with local de-duplication before the shuffle.
+    Null counts come from one plain aggregation. Distinct counts come from
+    one de-duplication of (column, value) pairs, each value written as its
+    exact text form (one-to-one within a column's type); every task removes
+    its local repeats before the shuffle, so a column with few values costs
+    almost nothing and the 24 columns share a single pass.
     """
-    aggs = [_count().alias("_rows")]
-    for i, name in enumerate(TRIP_FIELDS):
-        aggs.append(F.count(F.col(name)).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(name)).alias(f"d{i}"))
-    wide = trips.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                (F.col("_rows") - F.col(f"n{i}")).alias("null_count"),
-                F.col(f"n{i}").alias("non_null_count"),
-                F.col(f"d{i}").alias("distinct_count"),
+    counts = trips.agg(
+        _count().alias("_rows"), *[F.count(F.col(name)).alias(f"n{i}") for i, name in enumerate(TRIP_FIELDS)]
+    )
+    nulls = counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("i"),
+                        F.lit(name).alias("column_name"),
+                        (F.col("_rows") - F.col(f"n{i}")).alias("null_count"),
+                        F.col(f"n{i}").alias("non_null_count"),
+                    )
+                    for i, name in enumerate(TRIP_FIELDS)
+                ]
             )
-            for i, name in enumerate(TRIP_FIELDS)
-        ]
+        )
+    )
+    pairs = trips.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(n).cast("string").alias("v")) for i, n in enumerate(TRIP_FIELDS)]))
+    ).where(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("i").agg(_count().alias("distinct_count"))
+    joined = nulls.join(distinct, "i", "left")
+    return joined.select(
+        "column_name",
+        "null_count",
+        "non_null_count",
+        F.coalesce(F.col("distinct_count"), F.lit(0).cast("bigint")).alias("distinct_count"),
     )
-    return wide.select(F.inline(rows))
 
 
 def borough_zone_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
