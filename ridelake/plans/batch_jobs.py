@@ -81,6 +81,11 @@ def decode_positional_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_records(_trip_topic_payloads(TripData(spark, folder)), layout="positional")
 
 
+def decode_json_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-topic payloads decoded by their own layout (object or positional)."""
+    return messages.decode_records(_trip_topic_payloads(TripData(spark, folder)), layout="any")
+
+
 def dedupe_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.dedupe_redelivered(_trip_topic_payloads(TripData(spark, folder)))
 
