@@ -33,16 +33,16 @@ def trip_edges(trips: DataFrame) -> DataFrame:
 
 
 class _Lineage:
-    """Keeps the newest iterate persisted and checkpoints it every few rounds."""
+    """Keeps the newest iterate persisted and checkpoints it every few iterations."""
 
     def __init__(self, spark):
         checkpoint_root(spark)
         self.previous: DataFrame | None = None
-        self.rounds = 0
+        self.iterations = 0
 
     def keep(self, frame: DataFrame) -> DataFrame:
-        self.rounds += 1
-        if self.rounds % CHECKPOINT_EVERY == 0:
+        self.iterations += 1
+        if self.iterations % CHECKPOINT_EVERY == 0:
             frame = frame.checkpoint(eager=True)
         else:
             frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
@@ -52,56 +52,62 @@ class _Lineage:
         return frame
 
 
-def zone_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+def zone_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 1000) -> DataFrame:
     """Weighted PageRank of zones: ``zone_id, pagerank``; ranks sum to 1.
 
     A node passes rank to its successors in proportion to edge weight; nodes
     without out-edges spread theirs evenly; teleport is uniform. Iterates
     until the L1 change of the rank vector is below ``tolerance``.
+
+    Because dangling rank is spread with the same uniform vector as the
+    teleport, the ranks equal the normalized solution of the iteration in
+    which dangling rank is simply dropped. That iteration needs no global sum
+    per step, so ``CHECKPOINT_EVERY`` steps are planned as one job, then
+    checkpointed; only the convergence test returns two numbers to the driver.
     """
     spark = trips.sparkSession
-    lineage = _Lineage(spark)
+    checkpoint_root(spark)
     edges = trip_edges(trips)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    transitions = edges.join(out_weight, "src").select(
+        F.col("src").alias("node"), "dst", (F.col("w") / F.col("out_w")).alias("p")
     )
-    nodes = zone_nodes(trips).join(
-        out_weight.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), "node", "left"
-    )
-    nodes = nodes.select("node", F.col("has_out").isNull().alias("dangling"))
-    nodes = lineage.keep(nodes)
+    transitions = transitions.checkpoint(eager=True)
+    nodes = zone_nodes(trips).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "zone_id int, pagerank double")
-    ranks = lineage.keep(nodes.withColumn("r", F.lit(1.0 / n)))
-    dangling_mass = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    teleport = (1.0 - damping) / n
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = (
-            ranks.join(transitions, ranks["node"] == transitions["src"])
+            ranks.join(transitions, "node")
             .groupBy("dst")
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
+            .select(F.col("dst").alias("node"), "c")
         )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        updated = ranks.join(contrib, ranks["node"] == contrib["dst"], "left").select(
-            "node",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r"),
-            F.col("r").alias("_old"),
+        return nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")
         )
-        updated = lineage.keep(updated)
-        stats = updated.agg(
-            F.sum(F.abs(F.col("r") - F.col("_old"))).alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("r"))).alias("dangling"),
-        ).first()
-        ranks = updated.drop("_old")
-        dangling_mass = stats["dangling"] or 0.0
-        if stats["change"] < tolerance:
+
+    ranks = nodes.withColumn("r", F.lit(1.0 / n)).checkpoint(eager=True)
+    done = 0
+    while done < max_iterations:
+        block = min(CHECKPOINT_EVERY, max_iterations - done)
+        for _ in range(block - 1):
+            ranks = step(ranks)
+        previous = ranks.checkpoint(eager=True)
+        ranks = step(previous).checkpoint(eager=True)
+        done += block
+        paired = ranks.join(previous.withColumnRenamed("r", "old"), "node")
+        totals = paired.agg(F.sum("r").alias("total"), F.sum("old").alias("old_total")).first()
+        change = paired.agg(
+            F.sum(F.abs(F.col("r") / F.lit(totals["total"]) - F.col("old") / F.lit(totals["old_total"]))).alias("d")
+        ).first()["d"]
+        if change < tolerance:
             break
-    transitions.unpersist()
-    return ranks.select(F.col("node").cast("int").alias("zone_id"), F.col("r").alias("pagerank"))
+    total = ranks.agg(F.sum("r")).first()[0]
+    return ranks.select(F.col("node").cast("int").alias("zone_id"), (F.col("r") / F.lit(total)).alias("pagerank"))
 
 
 def zone_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:

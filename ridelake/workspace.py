@@ -22,15 +22,19 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, setting a private one if unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint directory; a private one is set only if none is.
+
+    ``spark.checkpoint.dir`` (set when the cluster starts the application) or
+    a directory already given to ``SparkContext.setCheckpointDir`` is used as
+    is.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = tempfile.mkdtemp(prefix="ridelake-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     return root.rstrip("/")
 
 
