@@ -72,6 +72,24 @@ def stream_trips_by_pickup_locations(spark: SparkSession, folder: str) -> DataFr
     return live.read_trips_by_pickup_locations(spark, out)
 
 
+def stream_trips_by_dropoff_locations(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _paths(spark, "live-dropoffs")
+    live.start_trips_by_dropoff_locations(_trips(spark, folder), TripData(spark, folder).zones(), out, checkpoint).awaitTermination()
+    return live.read_trips_by_zone(spark, out)
+
+
+def stream_avg_tip_by_trip_duration(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _paths(spark, "live-tip-duration")
+    live.start_avg_tip_by_trip_duration(_trips(spark, folder), out, checkpoint).awaitTermination()
+    return live.read_avg_tip_by_trip_duration(spark, out)
+
+
+def stream_avg_tip_by_trip_speed(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _paths(spark, "live-tip-speed")
+    live.start_avg_tip_by_trip_speed(_trips(spark, folder), out, checkpoint).awaitTermination()
+    return live.read_avg_tip_by_trip_speed(spark, out)
+
+
 def stream_top_licenses_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _paths(spark, "live-ranking")
     live.start_top_licenses_by_hour(_trips(spark, folder), TripData(spark, folder).licenses(), out, checkpoint).awaitTermination()

@@ -16,6 +16,7 @@ from ridelake.functions.calendar import floor_wall_clock, micros_since_epoch, pi
 from ridelake.operators.lookups import ZONE_DETAIL_COLUMNS, zone_keys
 from ridelake.operators.metrics import ZONE_COUNT_OFFSET, rank_licenses_by_hour
 from ridelake.operators.lookups import with_license
+from ridelake.functions.trip_math import exact_speed_mph
 from ridelake.streaming.live_tables import batch_writer, current_rows, latest_snapshot
 from ridelake.workspace import broadcast_if_small
 
@@ -37,12 +38,18 @@ def _count():
 # Pickup-zone counts per license -------------------------------------------------
 
 
-def start_trips_by_pickup_locations(
-    trips: DataFrame, zones: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds"
+def start_trips_by_zone(
+    trips: DataFrame,
+    zones: DataFrame,
+    out: str,
+    checkpoint: str,
+    id_col: str = "PULocationID",
+    once: bool = True,
+    interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Running trip counts per (license, pickup zone), published with zone details."""
+    """Running trip counts per (license, zone of ``id_col``), published with zone details."""
     counts = trips.groupBy(
-        F.col("hvfhs_license_num").alias("Hvfhs_license_num"), F.col("PULocationID").alias("LocationID")
+        F.col("hvfhs_license_num").alias("Hvfhs_license_num"), F.col(id_col).alias("LocationID")
     ).agg(_count().alias("trips"))
     keyed_zones = zone_keys(zones)
 
@@ -58,12 +65,29 @@ def start_trips_by_pickup_locations(
     return _start(counts, "update", batch_writer(out, publish), checkpoint, once, interval)
 
 
-def read_trips_by_pickup_locations(spark: SparkSession, out: str) -> DataFrame:
+def start_trips_by_pickup_locations(
+    trips: DataFrame, zones: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds"
+) -> StreamingQuery:
+    """Running trip counts per (license, pickup zone), published with zone details."""
+    return start_trips_by_zone(trips, zones, out, checkpoint, "PULocationID", once, interval)
+
+
+def start_trips_by_dropoff_locations(
+    trips: DataFrame, zones: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds"
+) -> StreamingQuery:
+    """Running trip counts per (license, dropoff zone), published with zone details."""
+    return start_trips_by_zone(trips, zones, out, checkpoint, "DOLocationID", once, interval)
+
+
+def read_trips_by_zone(spark: SparkSession, out: str) -> DataFrame:
     return current_rows(spark, out, ["LocationID", "Hvfhs_license_num"]).select(
         "LocationID", "Hvfhs_license_num", "trip_count", *ZONE_DETAIL_COLUMNS
     )
 
 
+read_trips_by_pickup_locations = read_trips_by_zone
+
+
 # Hourly license counts and ranking ------------------------------------------------
 
 
@@ -110,18 +134,44 @@ def read_top_licenses_by_hour(spark: SparkSession, out: str) -> DataFrame:
 # Mean tip per distance ------------------------------------------------------------
 
 
-def start_avg_tip_by_trip_distance(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
-    """Running exact tip sum and count per distance; the mean is taken on publish."""
-    sums = trips.groupBy("trip_miles").agg(F.sum("tips").alias("tip_sum"), F.count("tips").alias("tip_count"))
+def _start_mean_tip(keyed: DataFrame, out: str, checkpoint: str, once: bool, interval: str) -> StreamingQuery:
+    """Running exact tip sum and count per ``key``; the mean is taken on publish."""
+    sums = keyed.groupBy("key").agg(F.sum("tips").alias("tip_sum"), F.count("tips").alias("tip_count"))
 
     def publish(batch: DataFrame) -> DataFrame:
-        return batch.select("trip_miles", F.try_divide(F.col("tip_sum").cast("double"), F.col("tip_count")).alias("avg_tips"))
+        return batch.select("key", F.try_divide(F.col("tip_sum").cast("double"), F.col("tip_count")).alias("avg_tips"))
 
     return _start(sums, "update", batch_writer(out, publish), checkpoint, once, interval)
 
 
+def start_avg_tip_by_trip_distance(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
+    """Running mean tip per exact distance."""
+    return _start_mean_tip(trips.select(F.col("trip_miles").alias("key"), "tips"), out, checkpoint, once, interval)
+
+
 def read_avg_tip_by_trip_distance(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, ["trip_miles"]).select("trip_miles", "avg_tips")
+    return current_rows(spark, out, ["key"]).select(F.col("key").alias("trip_miles"), "avg_tips")
+
+
+def start_avg_tip_by_trip_duration(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
+    """Running mean tip per exact duration in seconds (shown in minutes on read)."""
+    return _start_mean_tip(trips.select(F.col("trip_time").alias("key"), "tips"), out, checkpoint, once, interval)
+
+
+def read_avg_tip_by_trip_duration(spark: SparkSession, out: str) -> DataFrame:
+    rows = current_rows(spark, out, ["key"])
+    return rows.select((F.col("key").cast("double") / F.lit(60.0)).alias("trip_time"), "avg_tips")
+
+
+def start_avg_tip_by_trip_speed(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
+    """Running mean tip per exact speed (decimal, 13 places; shown as ``double`` on read)."""
+    keyed = trips.select(exact_speed_mph("trip_miles", "trip_time").alias("key"), "tips")
+    return _start_mean_tip(keyed, out, checkpoint, once, interval)
+
+
+def read_avg_tip_by_trip_speed(spark: SparkSession, out: str) -> DataFrame:
+    rows = current_rows(spark, out, ["key"])
+    return rows.select(F.col("key").cast("double").alias("trip_speed"), "avg_tips")
 
 
 # Zone counts in 15-minute pickup windows ------------------------------------------

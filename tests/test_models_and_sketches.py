@@ -135,3 +135,15 @@ def test_frequent_pairs_and_sample(spark, odd):
     for code, n in sizes.items():
         assert abs(per_code.get(code, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
     assert sample.collect() == batch_jobs.sample_trips_by_license(spark, odd).collect()
+
+
+def test_approximate_median_duration_within_rank_bound(spark, odd):
+    times = defaultdict(list)
+    for r in TripData(spark, odd).trips().where("trip_time IS NOT NULL").select("PULocationID", "trip_time").collect():
+        times[r[0]].append(r[1])
+    for r in batch_jobs.approx_median_trip_time_by_zone(spark, odd).collect():
+        values = sorted(times[r.PULocationID])
+        n = len(values)
+        assert r.trips == n
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.median_seconds]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1

@@ -150,3 +150,19 @@ def test_stream_dedupe_and_reports(spark, sf001):
     late = stream_jobs.stream_late_message_report(spark, sf001)
     decoded = _batch_decoded(spark, sf001, keep=("topic", "timestamp")).where("dropoff_datetime IS NOT NULL")
     assert late.agg(F.sum("messages")).first()[0] == decoded.count()
+
+
+def test_live_dropoff_counts_and_tip_means_equal_batch(spark, odd):
+    decoded = _batch_decoded(spark, odd)
+    zones = TripData(spark, odd).zones()
+    got = stream_jobs.stream_trips_by_dropoff_locations(spark, odd)
+    assert_same_rows(got.collect(), metrics.trips_by_dropoff_locations(decoded, zones).select(*got.columns).collect())
+    assert_same_rows(stream_jobs.stream_avg_tip_by_trip_duration(spark, odd).collect(), metrics.avg_tip_by_trip_duration(decoded).collect())
+    assert_same_rows(stream_jobs.stream_avg_tip_by_trip_speed(spark, odd).collect(), metrics.avg_tip_by_trip_speed(decoded).collect())
+
+
+def test_at_least_once_ingest_appends_batches(spark, sf001):
+    data = TripData(spark, sf001)
+    root = tempfile.mkdtemp(prefix="ingest-batch-")
+    start_ingest(spark, data.topic_source(), TRIP_TOPICS, f"{root}/out", f"{root}/ckpt", once=True, exactly_once=False).awaitTermination()
+    assert _rows(read_stored_trips(spark, f"{root}/out")) == _rows(calendar_trips(_batch_decoded(spark, sf001)))
