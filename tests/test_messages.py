@@ -120,3 +120,17 @@ def test_dedupe_keeps_earliest_copy(spark):
     kept = messages.dedupe_redelivered(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()
     by_value = {bytes(r.value): (r.topic, r.partition, r.offset) for r in kept}
     assert by_value == {b"same": ("ride-trips", 0, 9), b"other": ("ride-trips", 0, 2)}
+
+
+def test_split_counts_match_written_rows(spark, odd):
+    import tempfile
+
+    from ridelake.plans.publish_jobs import split_messages
+    from ridelake.sources.tables import read_stored_trips
+
+    records = messages.on_topics(jobs.TripData(spark, odd).messages(), ("ride-trips", "ride-trips-replay"))
+    root = tempfile.mkdtemp(prefix="split-")
+    counts = split_messages(records, f"{root}/trips", f"{root}/quarantine")
+    assert counts["good"] == read_stored_trips(spark, f"{root}/trips").count()
+    assert counts["quarantined"] == spark.read.parquet(f"{root}/quarantine").count()
+    assert counts["good"] + counts["quarantined"] == records.count()
