@@ -12,19 +12,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from ridelake.schema import TRIP_FIELDS, TRIP_SCHEMA
 
-# Times are parsed as text and converted afterwards: a direct parse into a
-# ``timestamp_ntz`` field rejects zone suffixes, while ``try_cast`` keeps the
-# wall-clock value and drops the suffix.
-OBJECT_PARSE_SCHEMA = StructType(
-    [
-        StructField(f.name, StringType() if isinstance(f.dataType, TimestampNTZType) else f.dataType, True)
-        for f in TRIP_SCHEMA.fields
-    ]
-)
+_TIME_TYPES = (TimestampNTZType, DateType)
+
+
+def parse_schema(schema: StructType) -> StructType:
+    """The schema used to parse object payloads: time fields read as text.
+
+    A direct parse into a ``timestamp_ntz`` field rejects zone suffixes, while
+    ``try_cast`` of the text keeps the wall-clock value and drops the suffix.
+    """
+    return StructType(
+        [StructField(f.name, StringType() if isinstance(f.dataType, _TIME_TYPES) else f.dataType, True) for f in schema.fields]
+    )
+
+
+OBJECT_PARSE_SCHEMA = parse_schema(TRIP_SCHEMA)
 
 # ``{"$date": "<iso>"}`` or ``{"$date": <epoch millis>}`` as element text.
 _WRAPPED_DATE = r'^\s*\{\s*"\$date"\s*:\s*(?:"([^"]*)"|(-?[0-9]+))\s*\}\s*$'
@@ -76,8 +82,14 @@ def _is_array_text(text: Column) -> Column:
     return F.ltrim(text).startswith("[")
 
 
-def decode_trips(df: DataFrame, layout: str = "any", value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decode JSON trip payloads into the 24 declared fields.
+def decode_trips(
+    df: DataFrame,
+    layout: str = "any",
+    value: str = "value",
+    keep: tuple[str, ...] = (),
+    schema: StructType = TRIP_SCHEMA,
+) -> DataFrame:
+    """Decode JSON trip payloads into the fields of ``schema`` (the 24 declared ones).
 
     ``layout`` is ``"object"``, ``"positional"`` or ``"any"`` (each payload by
     its own shape). Payloads of another shape decode to all-null rows, so the
@@ -91,25 +103,29 @@ def decode_trips(df: DataFrame, layout: str = "any", value: str = "value", keep:
         raise ValueError(f"unknown layout {layout!r}; expected 'object', 'positional' or 'any'")
     text = payload_text(value)
     kept = [F.col(c) for c in keep]
-    as_object = F.from_json(text, OBJECT_PARSE_SCHEMA)
+    object_schema = parse_schema(schema)
+    as_object = F.from_json(text, object_schema)
     as_array = F.from_json(text, "array<string>")
     if layout == "object":
         parsed = [as_object.alias("_object"), F.lit(None).cast("array<string>").alias("_elements")]
     elif layout == "positional":
-        parsed = [F.lit(None).cast(OBJECT_PARSE_SCHEMA).alias("_object"), as_array.alias("_elements")]
+        parsed = [F.lit(None).cast(object_schema).alias("_object"), as_array.alias("_elements")]
     else:
         parsed = [
             F.when(~_is_array_text(text), as_object).alias("_object"),
             F.when(_is_array_text(text), as_array).alias("_elements"),
         ]
     staged = df.select(*kept, *parsed)
-    full = F.when(F.size("_elements") == len(TRIP_FIELDS), F.col("_elements"))
+    full = F.when(F.size("_elements") == len(schema.fields), F.col("_elements"))
     fields = []
-    for index, field in enumerate(TRIP_SCHEMA.fields):
+    for index, field in enumerate(schema.fields):
         from_object = F.col("_object").getField(field.name)
         element = full.getItem(index)
         if isinstance(field.dataType, TimestampNTZType):
             from_object, from_array = time_from_text(from_object), time_from_element(element)
+        elif isinstance(field.dataType, DateType):
+            from_object = from_object.try_cast(DateType())
+            from_array = time_from_element(element).cast(DateType())
         elif isinstance(field.dataType, StringType):
             from_array = element
         else:

@@ -14,26 +14,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ridelake.functions.calendar import add_calendar_columns
 from ridelake.functions.json_codec import decode_trips
 from ridelake.operators.messages import drop_null_payloads
-from ridelake.schema import PARTITION_KEY, STORED_TRIP_COLUMNS
+from ridelake.schema import CALENDAR_COLUMNS, PARTITION_KEY, TRIP_SCHEMA
 from ridelake.sources.tables import append_trips
 from ridelake.sources.topics import TopicSource, read_topics
 
 DEFAULT_INTERVAL = "60 seconds"
 
 
-def decoded_trip_stream(spark: SparkSession, source: TopicSource, topics: Sequence[str], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Streaming frame of decoded trips (24 fields) from ``topics``; null payloads dropped."""
+def decoded_trip_stream(
+    spark: SparkSession,
+    source: TopicSource,
+    topics: Sequence[str],
+    keep: tuple[str, ...] = (),
+    schema: StructType = TRIP_SCHEMA,
+) -> DataFrame:
+    """Streaming frame of decoded trips from ``topics``; null payloads dropped."""
     records = drop_null_payloads(read_topics(spark, source, topics, stream=True))
-    return decode_trips(records, layout="any", keep=keep)
+    return decode_trips(records, layout="any", keep=keep, schema=schema)
 
 
-def stored_trip_rows(trips: DataFrame) -> DataFrame:
+def stored_trip_rows(trips: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
     """Decoded trips with calendar columns, in stored column order."""
-    return add_calendar_columns(trips).select(*STORED_TRIP_COLUMNS)
+    return add_calendar_columns(trips).select(*schema.fieldNames(), *CALENDAR_COLUMNS)
 
 
 def start_ingest(
@@ -47,6 +54,7 @@ def start_ingest(
     partition_key: str = PARTITION_KEY,
     exactly_once: bool = True,
     query_name: str | None = None,
+    schema: StructType = TRIP_SCHEMA,
 ) -> StreamingQuery:
     """Start the ingest and return its running query.
 
@@ -56,7 +64,7 @@ def start_ingest(
     instead of the file sink, for directories that other batch jobs also
     append to; a retried batch may then be written twice.
     """
-    rows = stored_trip_rows(decoded_trip_stream(spark, source, topics))
+    rows = stored_trip_rows(decoded_trip_stream(spark, source, topics, schema=schema), schema)
     if exactly_once:
         writer = (
             rows.writeStream.format("parquet")
