@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.json_codec import GOOD_CLASSES, decode_trips, encode_trips, raw_text
@@ -92,20 +92,21 @@ def split_messages(records: DataFrame, table_path: str, quarantine_path: str) ->
     Good messages are decoded into the stored trip table; bad ones are
     appended to ``quarantine_path`` with their reason and payload text. Both
     writes classify the records with the same deterministic expression, so
-    every record lands in exactly one of them. The two counts returned are
-    observed while the writes run, without another pass over the records.
+    every record lands in exactly one of them. The two counts come from one
+    more aggregation over the classes (no payload is parsed for it).
     """
     classified = messages.classify(records)
     is_good = F.col("class").isin(list(GOOD_CLASSES))
-    good_seen, bad_seen = Observation("good"), Observation("quarantined")
-    good = classified.where(is_good).observe(good_seen, F.count(F.lit(1)).alias("n"))
-    trips = calendar_trips(decode_trips(good, layout="any"))
+    trips = calendar_trips(decode_trips(classified.where(is_good), layout="any"))
     append_trips(trips.select(*STORED_TRIP_COLUMNS), table_path)
-    bad = classified.where(~is_good).observe(bad_seen, F.count(F.lit(1)).alias("n"))
-    bad.select(
+    bad = classified.where(~is_good).select(
         "topic", "partition", "offset", F.col("class").alias("reason"), raw_text("value").alias("raw")
-    ).write.mode("append").parquet(quarantine_path)
-    return {"good": good_seen.get["n"], "quarantined": bad_seen.get["n"]}
+    )
+    bad.write.mode("append").parquet(quarantine_path)
+    totals = classified.agg(
+        F.count(F.when(is_good, F.lit(1))).alias("good"), F.count(F.when(~is_good, F.lit(1))).alias("quarantined")
+    ).first()
+    return {"good": totals["good"], "quarantined": totals["quarantined"]}
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
