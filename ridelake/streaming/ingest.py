@@ -55,6 +55,7 @@ def start_ingest(
     exactly_once: bool = True,
     query_name: str | None = None,
     schema: StructType = TRIP_SCHEMA,
+    max_records_per_file: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest and return its running query.
 
@@ -63,6 +64,7 @@ def start_ingest(
     ``exactly_once=False`` appends each batch with a plain batch writer
     instead of the file sink, for directories that other batch jobs also
     append to; a retried batch may then be written twice.
+    ``max_records_per_file`` caps the size of each written file.
     """
     rows = stored_trip_rows(decoded_trip_stream(spark, source, topics, schema=schema), schema)
     if exactly_once:
@@ -72,8 +74,12 @@ def start_ingest(
             .option("path", table_path)
             .outputMode("append")
         )
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
     else:
-        writer = rows.writeStream.foreachBatch(lambda batch, _epoch: append_trips(batch, table_path, partition_key))
+        writer = rows.writeStream.foreachBatch(
+            lambda batch, _epoch: append_trips(batch, table_path, partition_key, max_records_per_file)
+        )
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

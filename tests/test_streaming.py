@@ -149,7 +149,11 @@ def test_stream_dedupe_and_reports(spark, sf001):
     assert_same_rows(got, per_minute.collect())
     late = stream_jobs.stream_late_message_report(spark, sf001)
     decoded = _batch_decoded(spark, sf001, keep=("topic", "timestamp")).where("dropoff_datetime IS NOT NULL")
-    assert late.agg(F.sum("messages")).first()[0] == decoded.count()
+    lateness = (F.unix_micros(F.col("timestamp").cast("timestamp")) - F.unix_micros(F.col("dropoff_datetime").cast("timestamp"))) / 1e6
+    expected = decoded.groupBy("topic", F.to_date("dropoff_datetime")).agg(
+        F.count(F.lit(1)), F.count(F.when(lateness > 3600, 1)), F.max(lateness)
+    )
+    assert_same_rows(late.collect(), expected.collect())
 
 
 def test_live_dropoff_counts_and_tip_means_equal_batch(spark, odd):
