@@ -78,8 +78,17 @@ def time_from_element(element: Column) -> Column:
     )
 
 
+# White space that may precede a JSON document.
+_JSON_SPACE = " \t\n\r"
+
+
+def first_char(text: Column) -> Column:
+    """First character of a payload after leading JSON white space ('' if none)."""
+    return F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1)
+
+
 def _is_array_text(text: Column) -> Column:
-    return F.ltrim(text).startswith("[")
+    return first_char(text) == F.lit("[")
 
 
 def decode_trips(
@@ -144,8 +153,11 @@ def payload_class(value: str | Column = "value") -> Column:
     """
     col = F.col(value) if isinstance(value, str) else value
     text = payload_text(col)
-    keys = F.json_object_keys(text)
-    array_length = F.json_array_length(text)
+    # The first character picks the one parser worth running; the full
+    # validity parse only runs for payloads that are neither.
+    lead = first_char(text)
+    keys = F.when(lead == F.lit("{"), F.json_object_keys(text))
+    array_length = F.when(lead == F.lit("["), F.json_array_length(text))
     is_json = keys.isNotNull() | array_length.isNotNull() | F.try_parse_json(text).isNotNull()
     declared = F.array(*[F.lit(n) for n in TRIP_FIELDS])
     return (

@@ -29,8 +29,12 @@ ZONE_COUNT_COLUMNS = ("LocationID", "Hvfhs_license_num", "trip_count", *ZONE_DET
 
 
 def write_zone_counts(counts: DataFrame, table_path: str) -> None:
-    """Store a zone count table, one directory per ``LocationID``."""
-    counts.write.mode("overwrite").partitionBy("LocationID").parquet(table_path)
+    """Store a zone count table, one directory per ``LocationID``.
+
+    The table holds at most (licenses x zones) rows, so it is clustered by
+    zone first and each zone directory gets a single file.
+    """
+    counts.repartition("LocationID").write.mode("overwrite").partitionBy("LocationID").parquet(table_path)
 
 
 def read_zone_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -68,7 +72,7 @@ def merge_zone_counts(spark: SparkSession, table_path: str, batch_trips: DataFra
         ).alias("trip_count"),
         *[F.coalesce(F.col(f"old.{c}"), F.col(f"new.{c}")).alias(c) for c in ZONE_DETAIL_COLUMNS],
     )
-    merged = merged.checkpoint(eager=True)
+    merged = merged.repartition("LocationID").checkpoint(eager=True)
     rewritten = merged.select("LocationID").distinct().count()
     (
         merged.select(*[c for c in ZONE_COUNT_COLUMNS if c != "LocationID"], "LocationID")

@@ -70,9 +70,9 @@ def test_positional_payloads_decode_by_position(spark):
 
 def test_any_layout_takes_each_payload_by_shape(spark):
     values = ["HV0105"] + [None] * 23
-    texts = ['{"hvfhs_license_num":"HV0103"}', _positional(values), "[]", "null"]
+    texts = ['{"hvfhs_license_num":"HV0103"}', _positional(values), "[]", "null", "\n\t" + _positional(values)]
     rows = decode_trips(_payloads(spark, texts), layout="any").collect()
-    assert [r.hvfhs_license_num for r in rows] == ["HV0103", "HV0105", None, None]
+    assert [r.hvfhs_license_num for r in rows] == ["HV0103", "HV0105", None, None, "HV0105"]
 
 
 @pytest.mark.parametrize("layout", ["object", "positional"])
@@ -94,7 +94,7 @@ def test_encoded_object_has_declared_keys_in_order(spark, sf001):
 def test_payload_classes(spark):
     # Made-up payloads covering each validity class.
     texts = [None, "", "  \n", "oops", '{"a":', "null", "[1,2]", "{}", '{"unit":"u1"}',
-             '{"hvfhs_license_num":"HV0103"}', _positional([None] * 24)]
+             '\n {"hvfhs_license_num":"HV0103"}', "\t" + _positional([None] * 24)]
     got = [r.c for r in _payloads(spark, texts).select(payload_class("value").alias("c")).collect()]
     assert got == ["null_value", "empty", "empty", "not_json", "not_json", "wrong_shape", "wrong_shape",
                    "no_fields", "no_fields", "object_layout", "array_layout"]
