@@ -96,6 +96,92 @@ def avg_tip_by_trip_speed(trips: DataFrame) -> DataFrame:
     return grouped.select(F.col("trip_speed").cast("double").alias("trip_speed"), "avg_tips")
 
 
+# Key columns of the one-pass aggregate, in grouping-set order.
+_ONE_PASS_SETS = {
+    "pickup": ("lic", "pu"),
+    "dropoff": ("lic", "do"),
+    "hour": ("lic", "hour"),
+    "miles": ("miles",),
+    "seconds": ("seconds",),
+    "speed": ("speed",),
+}
+_ONE_PASS_KEYS = ("lic", "pu", "do", "hour", "miles", "seconds", "speed")
+
+
+def _grouping_id(keys: tuple[str, ...]) -> int:
+    """Spark's ``grouping_id()`` of a set: one bit per key, set when the key is absent."""
+    bits = 0
+    for position, key in enumerate(_ONE_PASS_KEYS):
+        if key not in keys:
+            bits |= 1 << (len(_ONE_PASS_KEYS) - 1 - position)
+    return bits
+
+
+def one_pass_aggregate(trips: DataFrame) -> DataFrame:
+    """Counts and exact tip sums for all six metrics from a single scan.
+
+    Six grouping sets share one scan and one shuffle; every task first
+    reduces its rows for all six sets. The result is small (groups, not
+    trips); :func:`metrics_from_aggregate` turns it into the six tables.
+    """
+    keyed = trips.select(
+        F.col("hvfhs_license_num").alias("lic"),
+        F.col("PULocationID").alias("pu"),
+        F.col("DOLocationID").alias("do"),
+        wall_clock_hour("dropoff_datetime").alias("hour"),
+        F.col("trip_miles").alias("miles"),
+        F.col("trip_time").alias("seconds"),
+        exact_speed_mph("trip_miles", "trip_time").alias("speed"),
+        "tips",
+    )
+    return keyed.groupingSets([list(keys) for keys in _ONE_PASS_SETS.values()], *_ONE_PASS_KEYS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("tips").alias("tip_sum"),
+        F.count("tips").alias("tip_count"),
+    )
+
+
+def metrics_from_aggregate(
+    aggregate: DataFrame, zones: DataFrame, licenses: DataFrame, count_offset: int = ZONE_COUNT_OFFSET
+) -> dict[str, DataFrame]:
+    """The six metric tables from :func:`one_pass_aggregate`, same rows as the
+    per-metric functions."""
+
+    def part(name: str) -> DataFrame:
+        return aggregate.where(F.col("gid") == F.lit(_grouping_id(_ONE_PASS_SETS[name])))
+
+    keyed_zones = broadcast_if_small(zone_keys(zones))
+
+    def zone_counts(name: str, key: str) -> DataFrame:
+        counts = part(name).select(
+            F.col(key).alias("LocationID"),
+            F.col("lic").alias("Hvfhs_license_num"),
+            (F.col("n") + F.lit(count_offset)).alias("trip_count"),
+        )
+        return counts.join(keyed_zones, "LocationID", "inner").select(
+            "LocationID", "Hvfhs_license_num", "trip_count", *ZONE_DETAIL_COLUMNS
+        )
+
+    def mean_tip() -> Column:
+        return F.try_divide(F.col("tip_sum").cast("double"), F.col("tip_count")).alias("avg_tips")
+
+    hourly = part("hour").select(
+        F.col("lic").alias("Hvfhs_license_num"), F.col("hour").alias("dropoff_hour"), F.col("n").alias("count")
+    )
+    ranked = with_license(rank_licenses_by_hour(hourly), licenses, "Hvfhs_license_num")
+    return {
+        "trips_by_pickup_locations": zone_counts("pickup", "pu"),
+        "trips_by_dropoff_locations": zone_counts("dropoff", "do"),
+        "top_licenses_by_hour": ranked.select("Hvfhs_license_num", "dropoff_hour", "count", "rank", "license"),
+        "avg_tip_by_trip_distance": part("miles").select(F.col("miles").alias("trip_miles"), mean_tip()),
+        "avg_tip_by_trip_duration": part("seconds").select(
+            (F.col("seconds").cast("double") / F.lit(60.0)).alias("trip_time"), mean_tip()
+        ),
+        "avg_tip_by_trip_speed": part("speed").select(F.col("speed").cast("double").alias("trip_speed"), mean_tip()),
+    }
+
+
 # Reference SQL (DuckDB, over views named after the tables) for the metrics.
 TRIPS_BY_PICKUP_LOCATIONS_SQL = """
 SELECT t.id AS LocationID, t.lic AS Hvfhs_license_num, t.trip_count, z.Borough, z.Zone, z.service_zone

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,13 +143,20 @@ def refresh_metrics(
 ) -> DataFrame:
     """Recompute and publish the six metric tables; one row per table with its row count.
 
-    Each metric reads only the columns it needs from the trip table, so the
-    six scans are narrow; they run one after another as in a scheduled job.
+    The trip table is read once: all six aggregations run as grouping sets
+    of one scan. The aggregate holds groups, not trips, so it is kept on the
+    executors (memory, then disk) while the six tables are derived from it
+    and published in order; a lost executor recomputes its share from the
+    one scan.
     """
-    rows = []
-    for name, frame in metric_frames(trips, zones, licenses).items():
-        publish_table(frame, name, target, mode)
-        rows.append((name, read_table(spark, name, target).count()))
+    aggregate = metrics.one_pass_aggregate(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = []
+        for name, frame in metrics.metrics_from_aggregate(aggregate, zones, licenses).items():
+            publish_table(frame, name, target, mode)
+            rows.append((name, read_table(spark, name, target).count()))
+    finally:
+        aggregate.unpersist()
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

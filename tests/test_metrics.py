@@ -90,3 +90,34 @@ def test_metrics_plan_prunes_columns_and_broadcasts(spark, sf001):
     plan = plan_text(jobs.trips_by_pickup_locations(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "ReadSchema: struct<hvfhs_license_num:string,PULocationID:int>" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_one_pass_metrics_equal_per_metric_results(spark, request, folder):
+    from ridelake.plans.data import TripData
+
+    data = TripData(spark, request.getfixturevalue(folder))
+    trips, zones, licenses = data.trips(), data.zones(), data.licenses()
+    together = m.metrics_from_aggregate(m.one_pass_aggregate(trips), zones, licenses)
+    separate = {
+        "trips_by_pickup_locations": m.trips_by_pickup_locations(trips, zones),
+        "trips_by_dropoff_locations": m.trips_by_dropoff_locations(trips, zones),
+        "top_licenses_by_hour": m.top_licenses_by_hour(trips, licenses),
+        "avg_tip_by_trip_distance": m.avg_tip_by_trip_distance(trips),
+        "avg_tip_by_trip_duration": m.avg_tip_by_trip_duration(trips),
+        "avg_tip_by_trip_speed": m.avg_tip_by_trip_speed(trips),
+    }
+    assert list(together) == list(separate)
+    for name, frame in separate.items():
+        assert together[name].schema == frame.schema, name
+        assert_same_rows(together[name].collect(), frame.collect())
+
+
+def test_one_pass_reads_the_trip_table_once(spark, sf001):
+    from ridelake.plans.data import TripData
+
+    plan = plan_text(m.one_pass_aggregate(TripData(spark, sf001).trips()))
+    import re
+
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert "Expand" in plan
