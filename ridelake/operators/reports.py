@@ -212,40 +212,26 @@ def hourly_rank_change(trips: DataFrame) -> DataFrame:
 def trip_null_profile(trips: DataFrame) -> DataFrame:
     """Nulls, non-nulls and exact distinct non-null values of each declared column.
 
-    Null counts come from one plain aggregation. Distinct counts come from
-    one de-duplication of (column, value) pairs, each value written as its
-    exact text form (one-to-one within a column's type); every task removes
-    its local repeats before the shuffle, so a column with few values costs
-    almost nothing and the 24 columns share a single pass.
+    One scan emits a (column, value) pair per cell, each value written as its
+    exact text form (one-to-one within a column's type) and nulls kept as a
+    group of their own. Counting the pairs per (column, value) runs with a
+    map-side pass, so a column with few values costs almost nothing; a
+    second, tiny aggregation then sums per column.
     """
-    counts = trips.agg(
-        _count().alias("_rows"), *[F.count(F.col(name)).alias(f"n{i}") for i, name in enumerate(TRIP_FIELDS)]
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.col(n).cast("string").alias("v")) for i, n in enumerate(TRIP_FIELDS)])
+    per_value = trips.select(F.inline(cells)).groupBy("i", "v").agg(_count().alias("c"))
+    per_column = per_value.groupBy("i").agg(
+        F.sum(F.when(F.col("v").isNull(), F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("null_count"),
+        F.sum(F.when(F.col("v").isNotNull(), F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("non_null_count"),
+        F.count("v").alias("distinct_count"),
     )
-    nulls = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"),
-                        F.lit(name).alias("column_name"),
-                        (F.col("_rows") - F.col(f"n{i}")).alias("null_count"),
-                        F.col(f"n{i}").alias("non_null_count"),
-                    )
-                    for i, name in enumerate(TRIP_FIELDS)
-                ]
-            )
-        )
-    )
-    pairs = trips.select(
-        F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(n).cast("string").alias("v")) for i, n in enumerate(TRIP_FIELDS)]))
-    ).where(F.col("v").isNotNull())
-    distinct = pairs.distinct().groupBy("i").agg(_count().alias("distinct_count"))
-    joined = nulls.join(distinct, "i", "left")
+    # Every declared column gets a row, also when the table is empty.
+    columns = trips.sparkSession.createDataFrame(list(enumerate(TRIP_FIELDS)), "i int, column_name string")
+    joined = columns.join(F.broadcast(per_column), "i", "left").orderBy("i")
+    zero = F.lit(0).cast("bigint")
     return joined.select(
         "column_name",
-        "null_count",
-        "non_null_count",
-        F.coalesce(F.col("distinct_count"), F.lit(0).cast("bigint")).alias("distinct_count"),
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("null_count", "non_null_count", "distinct_count")],
     )
 
 

@@ -110,3 +110,10 @@ def test_metric_plans_read_only_needed_columns(spark, sf001):
     plan = plan_text(jobs.fare_totals_by_license(spark, sf001))
     assert "dispatching_base_num" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_null_profile_of_an_empty_table_lists_every_column(spark, sf001):
+    empty = jobs.scan_trip_table(spark, sf001).limit(0)
+    rows = reports.trip_null_profile(empty).collect()
+    assert [r.column_name for r in rows] == list(reports.TRIP_FIELDS)
+    assert all((r.null_count, r.non_null_count, r.distinct_count) == (0, 0, 0) for r in rows)
