@@ -15,6 +15,7 @@ from ridelake.plans.data import TRIP_TOPICS, TripData
 from ridelake.sources.tables import read_stored_trips
 from ridelake.sources.topics import read_topics
 from ridelake.streaming import live_metrics as live
+from ridelake.streaming import sessions
 from ridelake.streaming.ingest import decoded_trip_stream, run_to_completion, start_ingest
 from ridelake.workspace import new_work_dir
 
@@ -122,8 +123,8 @@ def stream_zone_counts_watermarked(spark: SparkSession, folder: str) -> DataFram
 
 def stream_base_sessions(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _paths(spark, "live-sessions")
-    live.start_base_sessions(_trips(spark, folder), out, checkpoint).awaitTermination()
-    return live.read_base_sessions(spark, out)
+    sessions.start_base_sessions(_trips(spark, folder), out, checkpoint).awaitTermination()
+    return sessions.read_base_sessions(spark, out)
 
 
 def stream_dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,6 @@ from ridelake.streaming.live_tables import batch_writer, current_rows, latest_sn
 from ridelake.workspace import broadcast_if_small
 
 WINDOW = "15 minutes"
-SESSION_GAP = "30 minutes"
 LATE_AFTER_SECONDS = 3600
 
 
@@ -242,36 +241,6 @@ def read_zone_counts_watermarked(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Base activity sessions -----------------------------------------------------------
-
-
-def start_base_sessions(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
-    """Sessions of pickups per dispatching base with gaps under 30 minutes.
-
-    Late pickups may bridge or extend earlier sessions, so the sessions are
-    kept whole in state and each batch publishes a new snapshot.
-    """
-    sessions = (
-        trips.where(F.col("dispatching_base_num").isNotNull() & F.col("pickup_datetime").isNotNull())
-        .groupBy("dispatching_base_num", F.session_window("pickup_datetime", SESSION_GAP).alias("s"))
-        .agg(_count().alias("trips"))
-    )
-
-    def publish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "dispatching_base_num",
-            F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
-            "trips",
-        )
-
-    return _start(sessions, "complete", batch_writer(out, publish), checkpoint, once, interval)
-
-
-def read_base_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return latest_snapshot(spark, out)
-
-
 # Broker-side reports --------------------------------------------------------------
 
 

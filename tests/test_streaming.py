@@ -170,3 +170,44 @@ def test_at_least_once_ingest_appends_batches(spark, sf001):
     root = tempfile.mkdtemp(prefix="ingest-batch-")
     start_ingest(spark, data.topic_source(), TRIP_TOPICS, f"{root}/out", f"{root}/ckpt", once=True, exactly_once=False).awaitTermination()
     assert _rows(read_stored_trips(spark, f"{root}/out")) == _rows(calendar_trips(_batch_decoded(spark, sf001)))
+
+
+def test_late_pickup_bridges_sessions_across_batches(spark):
+    from ridelake.streaming.sessions import read_base_sessions, start_base_sessions
+
+    # Made-up pickups: the second batch's 10:25 joins two earlier sessions into one.
+    root = tempfile.mkdtemp(prefix="sessions-")
+    schema = "dispatching_base_num string, pickup_datetime timestamp_ntz"
+    first = [("B1", "2026-03-01 10:00:00"), ("B1", "2026-03-01 10:50:00"), ("B2", "2026-03-01 09:00:00")]
+    second = [("B1", "2026-03-01 10:25:00")]
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, "b string, p string").selectExpr(
+            "b AS dispatching_base_num", "CAST(p AS TIMESTAMP_NTZ) AS pickup_datetime"
+        ).write.parquet(f"{root}/in/part{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        start_base_sessions(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = sorted((r.dispatching_base_num, str(r.session_start), str(r.session_end), r.trips)
+                 for r in read_base_sessions(spark, f"{root}/out").collect())
+    assert got == [
+        ("B1", "2026-03-01 10:00:00", "2026-03-01 11:20:00", 3),
+        ("B2", "2026-03-01 09:00:00", "2026-03-01 09:30:00", 1),
+    ]
+
+
+def test_merge_sessions_matches_a_sequential_sweep():
+    import numpy as np
+
+    from ridelake.streaming.sessions import GAP_MICROS, merge_sessions
+
+    rng = np.random.default_rng(5)
+    starts = rng.integers(0, 40 * GAP_MICROS, 500)
+    lasts = starts + rng.integers(0, 2 * GAP_MICROS, 500)
+    counts = rng.integers(1, 5, 500)
+    got = merge_sessions(starts, lasts, counts)
+    expected = []
+    for s, l, n in sorted(zip(starts, lasts, counts)):
+        if expected and s - expected[-1][1] < GAP_MICROS:
+            expected[-1] = [expected[-1][0], max(expected[-1][1], l), expected[-1][2] + n]
+        else:
+            expected.append([s, l, n])
+    assert [list(map(int, t)) for t in zip(*got)] == [list(map(int, e)) for e in expected]
