@@ -82,14 +82,13 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lookup(df: DataFrame, path: str) -> None:
-    """Write a lookup as one quoted CSV file with a header line, text verbatim.
+    """Write a lookup as quoted CSV with a header line, text verbatim.
 
-    Lookups are bounded by what they describe (zones, companies), so one
-    file is written.
+    Each task writes its own part file into the folder ``path``;
+    :func:`read_lookup` reads the folder back.
     """
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
