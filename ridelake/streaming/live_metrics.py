@@ -17,7 +17,7 @@ from ridelake.operators.lookups import ZONE_DETAIL_COLUMNS, zone_keys
 from ridelake.operators.metrics import ZONE_COUNT_OFFSET, rank_licenses_by_hour
 from ridelake.operators.lookups import with_license
 from ridelake.functions.trip_math import exact_speed_mph
-from ridelake.streaming.live_tables import batch_writer, current_rows, latest_snapshot
+from ridelake.streaming.live_tables import batch_writer, changelog_writer, current_rows, latest_snapshot
 from ridelake.workspace import broadcast_if_small
 
 WINDOW = "15 minutes"
@@ -61,7 +61,8 @@ def start_trips_by_zone(
             *ZONE_DETAIL_COLUMNS,
         )
 
-    return _start(counts, "update", batch_writer(out, publish), checkpoint, once, interval)
+    sink = changelog_writer(out, ["LocationID", "Hvfhs_license_num"], publish)
+    return _start(counts, "update", sink, checkpoint, once, interval)
 
 
 def start_trips_by_pickup_locations(
@@ -99,7 +100,8 @@ def _license_hour_counts(trips: DataFrame) -> DataFrame:
 
 def start_license_hour_counts(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     """Running trip counts per exact license code and dropoff hour."""
-    return _start(_license_hour_counts(trips), "update", batch_writer(out), checkpoint, once, interval)
+    sink = changelog_writer(out, ["Hvfhs_license_num", "dropoff_hour"])
+    return _start(_license_hour_counts(trips), "update", sink, checkpoint, once, interval)
 
 
 def read_license_hour_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -140,7 +142,7 @@ def _start_mean_tip(keyed: DataFrame, out: str, checkpoint: str, once: bool, int
     def publish(batch: DataFrame) -> DataFrame:
         return batch.select("key", F.try_divide(F.col("tip_sum").cast("double"), F.col("tip_count")).alias("avg_tips"))
 
-    return _start(sums, "update", batch_writer(out, publish), checkpoint, once, interval)
+    return _start(sums, "update", changelog_writer(out, ["key"], publish), checkpoint, once, interval)
 
 
 def start_avg_tip_by_trip_distance(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
@@ -189,7 +191,8 @@ def start_zone_counts_15min(trips: DataFrame, out: str, checkpoint: str, once: b
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "PULocationID", "trips"
         )
 
-    return _start(windowed, "update", batch_writer(out, publish), checkpoint, once, interval)
+    sink = changelog_writer(out, ["window_start", "PULocationID"], publish)
+    return _start(windowed, "update", sink, checkpoint, once, interval)
 
 
 def read_zone_counts_15min(spark: SparkSession, out: str) -> DataFrame:
@@ -249,7 +252,7 @@ def start_dedupe_messages(records: DataFrame, out: str, checkpoint: str, once: b
     per_value = records.groupBy("value").agg(
         _count().alias("copies"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")
     )
-    return _start(per_value, "update", batch_writer(out), checkpoint, once, interval)
+    return _start(per_value, "update", changelog_writer(out, ["value"]), checkpoint, once, interval)
 
 
 def read_dedupe_messages(spark: SparkSession, out: str) -> DataFrame:
@@ -270,7 +273,7 @@ def start_late_message_report(trips: DataFrame, out: str, checkpoint: str, once:
         F.count(F.when(F.col("lateness") > LATE_AFTER_SECONDS, F.lit(1))).alias("late"),
         F.max("lateness").alias("max_lateness_seconds"),
     )
-    return _start(report, "update", batch_writer(out), checkpoint, once, interval)
+    return _start(report, "update", changelog_writer(out, ["topic", "dropoff_date"]), checkpoint, once, interval)
 
 
 def read_late_message_report(spark: SparkSession, out: str) -> DataFrame:
@@ -284,7 +287,8 @@ def start_topic_partition_throughput(records: DataFrame, out: str, checkpoint: s
     per_minute = records.groupBy("topic", "partition", floor_wall_clock("timestamp", 60).alias("minute")).agg(
         _count().alias("records"), F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("payload_bytes")
     )
-    return _start(per_minute, "update", batch_writer(out), checkpoint, once, interval)
+    sink = changelog_writer(out, ["topic", "partition", "minute"])
+    return _start(per_minute, "update", sink, checkpoint, once, interval)
 
 
 def read_topic_partition_throughput(spark: SparkSession, out: str) -> DataFrame:

@@ -5,8 +5,11 @@ by the micro-batch id, so a batch that Spark re-runs after a failure simply
 overwrites its own folder (idempotent):
 
 * a *changelog* (``update`` output mode): each batch writes only the groups it
-  changed; the current table is the latest row of every key. Writes stay
-  proportional to what changed, not to the table.
+  changed (``kind=delta``); the current table is the latest row of every key.
+  Writes stay proportional to what changed, not to the table. Every
+  ``full_every`` batches the whole current table is written instead
+  (``kind=full``), so readers start from the newest full table and read at
+  most ``full_every`` folders, however long the stream has run.
 * a *snapshot* (``complete`` output mode): each batch writes the whole result,
   for results that must be recomputed as a whole, such as rankings. Readers
   take the latest batch.
@@ -18,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch"
 
@@ -32,10 +36,67 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key in a changelog (null keys are keys too)."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+KIND_COLUMN = "kind"
+DEFAULT_FULL_EVERY = 20
+
+
+def _log_schema(rows: StructType) -> StructType:
+    return StructType(list(rows.fields) + [StructField(BATCH_COLUMN, LongType()), StructField(KIND_COLUMN, StringType())])
+
+
+def changelog_writer(
+    path: str,
+    keys: Sequence[str],
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    full_every: int | None = None,
+):
+    """A ``foreachBatch`` function keeping a changelog of ``keys`` under ``path``.
+
+    Batch ``n`` writes ``path/batch=n/kind=delta``; when ``n`` is a positive
+    multiple of ``full_every`` it writes the merged current table to
+    ``path/batch=n/kind=full`` instead. Both choices depend only on ``n``, so
+    a replayed batch overwrites the same folder.
+    """
+    root = path.rstrip("/")
+    every = full_every or DEFAULT_FULL_EVERY
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch) if transform else batch
+        if batch_id > 0 and batch_id % every == 0:
+            before = current_rows(out.sparkSession, root, keys, schema=out.schema, before=batch_id)
+            matches = [before[k].eqNullSafe(out[k]) for k in keys]
+            condition = matches[0]
+            for match in matches[1:]:
+                condition = condition & match
+            kept = before.join(out, condition, "left_anti")
+            kept.unionByName(out).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=full")
+        else:
+            out.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=delta")
+
+    return write
+
+
+def current_rows(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    schema: StructType | None = None,
+    before: int | None = None,
+) -> DataFrame:
+    """The latest row of every key in a changelog (null keys are keys too).
+
+    Only folders from the newest full table on are read. ``schema`` gives the
+    row columns (otherwise read from the files); ``before`` ignores batches
+    from that id on.
+    """
+    reader = spark.read if schema is None else spark.read.schema(_log_schema(schema))
+    log = reader.parquet(path)
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < F.lit(before))
+    newest_full = log.where(F.col(KIND_COLUMN) == F.lit("full")).agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest_full is not None:
+        log = log.where(F.col(BATCH_COLUMN) >= F.lit(newest_full))
+    values = [c for c in log.columns if c not in keys and c not in (BATCH_COLUMN, KIND_COLUMN)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 

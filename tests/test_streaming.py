@@ -211,3 +211,24 @@ def test_merge_sessions_matches_a_sequential_sweep():
         else:
             expected.append([s, l, n])
     assert [list(map(int, t)) for t in zip(*got)] == [list(map(int, e)) for e in expected]
+
+
+def test_changelog_with_full_tables_over_many_batches(spark, sf001, monkeypatch):
+    from ridelake.streaming import live_tables
+
+    monkeypatch.setattr(live_tables, "DEFAULT_FULL_EVERY", 2)
+    records = TripData(spark, sf001).messages().select(*RECORD_COLUMNS)
+    root = tempfile.mkdtemp(prefix="changelog-")
+    for part in range(5):
+        records.where(F.pmod(F.col("offset"), F.lit(5)) == part).write.parquet(f"{root}/topic/part{part}")
+    source = TopicSource(path=f"{root}/topic", options={"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
+    from ridelake.sources.topics import read_topics
+
+    stream = drop_null_payloads(read_topics(spark, source, TRIP_TOPICS, stream=True))
+    live.start_dedupe_messages(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    kinds = {r.kind for r in spark.read.parquet(f"{root}/out").select("kind").distinct().collect()}
+    assert kinds == {"delta", "full"}
+    expected = drop_null_payloads(on_topics(records, TRIP_TOPICS)).groupBy("value").agg(
+        F.count(F.lit(1)), F.min("timestamp"), F.max("timestamp")
+    )
+    assert_same_rows(live.read_dedupe_messages(spark, f"{root}/out").collect(), expected.collect())
