@@ -27,6 +27,7 @@ def _positional(values):
 
 
 def test_object_payloads_decode_by_exact_key(spark):
+    # Made-up payloads, including broken and truncated ones.
     texts = [
         '{"hvfhs_license_num":"HV0103","PULocationID":23,"trip_miles":2.755,"trip_time":"840 sec",'
         '"tips":"3.10","pickup_datetime":"2026-03-20T16:35:48.123456Z","dropoff_datetime":"2026-03-20 16:49:09",'
@@ -51,6 +52,7 @@ def test_object_payloads_decode_by_exact_key(spark):
 
 
 def test_positional_payloads_decode_by_position(spark):
+    # A made-up array-layout trip with wrapped dates in both forms.
     values = ["HV0105", "B00001", None, {"$date": "2026-04-14T01:19:22Z"}, {"$date": 1776129562000},
               "2026-04-14T01:21:50.5", {"$date": "2026-04-14T01:32:29.000001Z"}, 224, 165, 2.555, 639, 14.64,
               0.0, 0.4, 1.3, 2.75, 0.0, 0.0, 11.06, "N", "N", "N", "N", "Y"]
@@ -69,6 +71,7 @@ def test_positional_payloads_decode_by_position(spark):
 
 
 def test_any_layout_takes_each_payload_by_shape(spark):
+    # Made-up payloads of each shape.
     values = ["HV0105"] + [None] * 23
     texts = ['{"hvfhs_license_num":"HV0103"}', _positional(values), "[]", "null", "\n\t" + _positional(values)]
     rows = decode_trips(_payloads(spark, texts), layout="any").collect()
@@ -109,6 +112,7 @@ def test_quarantine_and_good_messages_cover_all(spark, odd):
 
 
 def test_dedupe_keeps_earliest_copy(spark):
+    # Made-up broker records: three copies of one payload and one other.
     rows = [
         (bytearray(b"k"), bytearray(b"same"), "ride-trips", 1, 5, dt.datetime(2026, 3, 2), 0),
         (None, bytearray(b"same"), "ride-trips-replay", 0, 1, dt.datetime(2026, 3, 1), 0),
