@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.json_codec import GOOD_CLASSES, decode_trips, encode_trips, raw_text
-from ridelake.operators import messages, metrics
+from ridelake.operators import enrich, messages, metrics
 from ridelake.operators.enrich import calendar_trips
 from ridelake.operators.reshape import conform_legacy_trips, take
 from ridelake.plans.data import MAIN_TOPIC, TRIP_TOPICS, TripData
@@ -175,3 +175,27 @@ def publish_metric_table(spark: SparkSession, folder: str) -> DataFrame:
     publish_table(frame, "avg_tip_by_trip_distance", target, "overwrite")
     publish_table(frame, "avg_tip_by_trip_distance", target, "overwrite")
     return read_table(spark, "avg_tip_by_trip_distance", target)
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql.strip()}) t"
+
+
+# Reference SQL: the row count of each published table, in publication order.
+REFRESH_ALL_METRICS_SQL = "\nUNION ALL\n".join(
+    _count_sql(name, sql)
+    for name, sql in (
+        ("trips_by_pickup_locations", metrics.TRIPS_BY_PICKUP_LOCATIONS_SQL),
+        ("trips_by_dropoff_locations", metrics.TRIPS_BY_DROPOFF_LOCATIONS_SQL),
+        ("top_licenses_by_hour", metrics.TOP_LICENSES_BY_HOUR_SQL),
+        ("avg_tip_by_trip_distance", metrics.AVG_TIP_BY_TRIP_DISTANCE_SQL),
+        ("avg_tip_by_trip_duration", metrics.AVG_TIP_BY_TRIP_DURATION_SQL),
+        ("avg_tip_by_trip_speed", metrics.AVG_TIP_BY_TRIP_SPEED_SQL),
+    )
+)
+
+# Reference SQL: the partitioned table read back holds every trip with calendar columns.
+WRITE_TRIPS_PARTITIONED_SQL = enrich.ADD_CALENDAR_COLUMNS_SQL
+
+# Reference SQL: the published mean tip per distance, read back.
+PUBLISH_METRIC_TABLE_SQL = metrics.AVG_TIP_BY_TRIP_DISTANCE_SQL

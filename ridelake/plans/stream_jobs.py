@@ -145,3 +145,7 @@ def stream_topic_partition_throughput(spark: SparkSession, folder: str) -> DataF
     records = _records(spark, folder, topics=None, drop_nulls=False)
     live.start_topic_partition_throughput(records, out, checkpoint).awaitTermination()
     return live.read_topic_partition_throughput(spark, out)
+
+
+# Reference SQL: raw records of the two trip topics.
+READ_TRIP_TOPICS_SQL = "SELECT * FROM trip_messages WHERE topic IN ('ride-trips', 'ride-trips-replay')"
