@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +36,40 @@ def read_trip_table(spark: SparkSession, path: str, rename_legacy: bool = False)
     return conform(df, TRIP_SCHEMA)
 
 
-def read_stored_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Read the partitioned trip table written by :func:`append_trips`.
+def read_stored_trips(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
+    """Read the partitioned trip table (and any backfill tables) as one frame.
 
     The explicit schema keeps license codes as text (partition discovery would
     otherwise turn a code like ``01`` into a number); columns come back in
-    stored order.
+    stored order. Each path is read on its own, so a table kept by the
+    streaming ingest (read through its commit log) and batch-written backfill
+    tables are all seen whole.
     """
-    df = spark.read.schema(STORED_TRIP_SCHEMA).parquet(path)
-    return df.select(*[F.col(c) for c in STORED_TRIP_COLUMNS])
+    frames = [
+        spark.read.schema(STORED_TRIP_SCHEMA).parquet(p).select(*[F.col(c) for c in STORED_TRIP_COLUMNS])
+        for p in (path, *more_paths)
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+# Commit log that Spark's streaming file sink keeps inside its output folder.
+STREAM_LOG = "_spark_metadata"
+
+
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is the output folder of a streaming file sink.
+
+    Readers of such a folder list only the files in its commit log, so files
+    a batch job appends there would be silently skipped.
+    """
+    try:
+        spark.read.format("text").load(f"{path.rstrip('/')}/{STREAM_LOG}")
+    except AnalysisException:
+        return False
+    return True
 
 
 def append_trips(df: DataFrame, path: str, partition_key: str = PARTITION_KEY, max_records_per_file: int | None = None) -> None:
@@ -52,7 +78,16 @@ def append_trips(df: DataFrame, path: str, partition_key: str = PARTITION_KEY, m
     No shuffle is added: each task writes one file per key value it holds, so
     a license holding half of all trips is still written by every task in
     parallel rather than by one. A null key gets its own default directory.
+
+    A table kept by the streaming ingest is refused: its readers would skip
+    the appended files. Backfills go to their own table, read together with
+    the stream's via :func:`read_stored_trips`.
     """
+    if written_by_stream(df.sparkSession, path):
+        raise ValueError(
+            f"{path} is written by a streaming file sink; batch-appended files would be invisible to its readers. "
+            "Append to a separate backfill table and read both with read_stored_trips(spark, stream_path, backfill_path)."
+        )
     writer = df.write.mode("append").partitionBy(partition_key)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

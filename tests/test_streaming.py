@@ -232,3 +232,20 @@ def test_changelog_with_full_tables_over_many_batches(spark, sf001, monkeypatch)
         F.count(F.lit(1)), F.min("timestamp"), F.max("timestamp")
     )
     assert_same_rows(live.read_dedupe_messages(spark, f"{root}/out").collect(), expected.collect())
+
+
+def test_backfill_beside_a_streamed_table(spark, sf001):
+    import pytest
+
+    from ridelake.sources.tables import append_trips
+
+    data = TripData(spark, sf001)
+    root = tempfile.mkdtemp(prefix="backfill-")
+    stream_table, backfill = f"{root}/trips", f"{root}/backfill"
+    start_ingest(spark, data.topic_source(), TRIP_TOPICS, stream_table, f"{root}/ckpt", once=True).awaitTermination()
+    legacy = calendar_trips(data.trips())
+    with pytest.raises(ValueError, match="streaming file sink"):
+        append_trips(legacy, stream_table)
+    append_trips(legacy, backfill)
+    both = read_stored_trips(spark, stream_table, backfill)
+    assert both.count() == read_stored_trips(spark, stream_table).count() + legacy.count()
