@@ -1,7 +1,8 @@
-"""Command line: ``python -m ridelake {ingest,refresh,replay} --config settings.yaml``.
+"""Command line: ``python -m ridelake {ingest,import,refresh,replay} --config settings.yaml``.
 
 * ``ingest``: stream the trip topics into the stored table; ``--once`` drains
   what is available and stops, otherwise a micro-batch runs every 60 seconds.
+* ``import``: append trips of another layout (``--source``) to the backfill table.
 * ``refresh``: recompute and publish the six metric tables from the stored
   table and the two lookups (``--mode overwrite`` or ``append``).
 * ``replay``: publish ``--n`` trips of a Parquet file to the first topic.
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from ridelake.functions.calendar import add_calendar_columns
 from ridelake.operators.reshape import take
-from ridelake.plans.publish_jobs import publish_trips, refresh_metrics
+from ridelake.plans.publish_jobs import import_legacy_trips, publish_trips, refresh_metrics
 from ridelake.schema import TRIP_SCHEMA, conform
 from ridelake.settings import load_settings
 from ridelake.sources.tables import read_lookup, read_stored_trips
@@ -27,11 +28,11 @@ log = logging.getLogger("ridelake")
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=("ingest", "refresh", "replay"))
+    parser.add_argument("job", choices=("ingest", "import", "refresh", "replay"))
     parser.add_argument("--config", required=True)
     parser.add_argument("--once", action="store_true", help="ingest: drain available messages, then stop")
     parser.add_argument("--mode", default="overwrite", choices=("overwrite", "append"), help="refresh: table write mode")
-    parser.add_argument("--source", help="replay: Parquet file of trips to replay")
+    parser.add_argument("--source", help="import, replay: Parquet trips to import or replay")
     parser.add_argument("--n", type=int, default=20, help="replay: number of trips")
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", level=logging.INFO)
@@ -49,8 +50,12 @@ def main(argv: list[str] | None = None) -> int:
             schema=settings.schema,
         )
         query.awaitTermination()
+    elif args.job == "import":
+        if not args.source or not settings.backfill_table:
+            parser.error("import needs --source and a backfill_table setting")
+        import_legacy_trips(spark.read.parquet(args.source), settings.path(settings.backfill_table))
     elif args.job == "refresh":
-        trips = add_calendar_columns(read_stored_trips(spark, settings.path(settings.output_table)))
+        trips = add_calendar_columns(read_stored_trips(spark, *settings.trip_tables()))
         zones = read_lookup(spark, settings.path(settings.zones_table))
         licenses = read_lookup(spark, settings.path(settings.licences_table))
         for row in refresh_metrics(spark, trips, zones, licenses, settings.metrics_target(), args.mode).collect():

@@ -3,7 +3,8 @@
 Keys: ``kafka_brokers`` (list) or ``topic_folder`` (a folder of Parquet broker
 records), ``topics`` (list), ``root`` (storage root), ``checkpoint_location``,
 ``output_table`` (stored trip table under ``root``), ``licences_table`` and
-``zones_table`` (lookup CSVs under ``root``), ``partition_key``, ``schema``
+``zones_table`` (lookup CSVs under ``root``), ``backfill_table`` (batch
+imports, kept apart from the streamed table), ``partition_key``, ``schema``
 (``[{field_name, type}]``), and for publishing either ``db_url`` (a complete
 JDBC URL) with ``db_user`` and ``db_password_env`` (the name of the
 environment variable holding the password), or ``metrics_folder``.
@@ -32,6 +33,7 @@ class Settings:
     output_table: str = "trips_data.parquet"
     licences_table: str = "licenses.csv"
     zones_table: str = "zones.csv"
+    backfill_table: str | None = None
     partition_key: str = PARTITION_KEY
     kafka_brokers: tuple[str, ...] = ()
     topic_folder: str | None = None
@@ -44,6 +46,13 @@ class Settings:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def trip_tables(self) -> list[str]:
+        """Paths of the stored trip tables: the streamed one, then the backfill."""
+        tables = [self.path(self.output_table)]
+        if self.backfill_table:
+            tables.append(self.path(self.backfill_table))
+        return tables
+
     def topic_source(self) -> TopicSource:
         if self.kafka_brokers:
             return TopicSource(brokers=tuple(self.kafka_brokers))

@@ -22,13 +22,15 @@ def test_replay_ingest_refresh(spark, sf001):
     with open(config, "w", encoding="utf-8") as handle:
         handle.write(
             f"topics: [ride-trips]\nroot: {root}\ncheckpoint_location: {root}/checkpoint\n"
-            f"topic_folder: {root}/topic\nmetrics_folder: {root}/db\n"
+            f"topic_folder: {root}/topic\nmetrics_folder: {root}/db\nbackfill_table: backfill\n"
             "schema:\n" + "".join(f"  - {{field_name: {name}, type: {kind}}}\n" for name, kind in TRIP_FIELD_TYPES)
         )
     assert main(["replay", "--config", config, "--source", data.path("trip_records"), "--n", "50"]) == 0
     assert main(["ingest", "--config", config, "--once"]) == 0
     stored = read_stored_trips(spark, f"{root}/trips_data.parquet")
     assert stored.count() == 50
+    assert main(["import", "--config", config, "--source", data.path("legacy_trips")]) == 0
+    assert read_stored_trips(spark, f"{root}/backfill").count() == data.legacy().count()
     assert main(["refresh", "--config", config]) == 0
     target = FolderTarget(f"{root}/db")
     assert read_table(spark, "top_licenses_by_hour", target).count() > 0
