@@ -117,3 +117,10 @@ def test_null_profile_of_an_empty_table_lists_every_column(spark, sf001):
     rows = reports.trip_null_profile(empty).collect()
     assert [r.column_name for r in rows] == list(reports.TRIP_FIELDS)
     assert all((r.null_count, r.non_null_count, r.distinct_count) == (0, 0, 0) for r in rows)
+
+
+def test_trip_table_reader_applies_legacy_names(spark, odd):
+    from ridelake.sources.tables import read_trip_table
+
+    via_reader = read_trip_table(spark, f"{odd}/legacy_trips.parquet", rename_legacy=True)
+    assert via_reader.collect() == jobs.conform_to_trip_schema(spark, odd).collect()
