@@ -87,8 +87,17 @@ def first_char(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1)
 
 
+def last_char(text: Column) -> Column:
+    """Last character of a payload before trailing JSON white space ('' if none)."""
+    return F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)
+
+
 def _is_array_text(text: Column) -> Column:
-    return first_char(text) == F.lit("[")
+    return (first_char(text) == F.lit("[")) & (last_char(text) == F.lit("]"))
+
+
+def _is_object_text(text: Column) -> Column:
+    return (first_char(text) == F.lit("{")) & (last_char(text) == F.lit("}"))
 
 
 def decode_trips(
@@ -113,17 +122,16 @@ def decode_trips(
     text = payload_text(value)
     kept = [F.col(c) for c in keep]
     object_schema = parse_schema(schema)
-    as_object = F.from_json(text, object_schema)
-    as_array = F.from_json(text, "array<string>")
+    # A document must open and close with the same bracket: JSON functions
+    # would otherwise accept text trailing a complete object or array.
+    as_object = F.when(_is_object_text(text), F.from_json(text, object_schema))
+    as_array = F.when(_is_array_text(text), F.from_json(text, "array<string>"))
     if layout == "object":
         parsed = [as_object.alias("_object"), F.lit(None).cast("array<string>").alias("_elements")]
     elif layout == "positional":
         parsed = [F.lit(None).cast(object_schema).alias("_object"), as_array.alias("_elements")]
     else:
-        parsed = [
-            F.when(~_is_array_text(text), as_object).alias("_object"),
-            F.when(_is_array_text(text), as_array).alias("_elements"),
-        ]
+        parsed = [as_object.alias("_object"), as_array.alias("_elements")]
     staged = df.select(*kept, *parsed)
     full = F.when(F.size("_elements") == len(schema.fields), F.col("_elements"))
     fields = []
@@ -155,10 +163,13 @@ def payload_class(value: str | Column = "value") -> Column:
     text = payload_text(col)
     # The first character picks the one parser worth running; the full
     # validity parse only runs for payloads that are neither.
-    lead = first_char(text)
-    keys = F.when(lead == F.lit("{"), F.json_object_keys(text))
-    array_length = F.when(lead == F.lit("["), F.json_array_length(text))
-    is_json = keys.isNotNull() | array_length.isNotNull() | F.try_parse_json(text).isNotNull()
+    lead, tail = first_char(text), last_char(text)
+    keys = F.when(_is_object_text(text), F.json_object_keys(text))
+    array_length = F.when(_is_array_text(text), F.json_array_length(text))
+    # Text opening a bracket it does not close (trailing text, truncation) is not JSON.
+    bracketed = lead.isin("{", "[")
+    scalar = F.when(~bracketed, F.try_parse_json(text))
+    is_json = keys.isNotNull() | array_length.isNotNull() | scalar.isNotNull()
     declared = F.array(*[F.lit(n) for n in TRIP_FIELDS])
     return (
         F.when(col.isNull(), F.lit(CLASS_NULL))

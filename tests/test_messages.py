@@ -37,6 +37,7 @@ def test_object_payloads_decode_by_exact_key(spark):
         "{}",
         "[1,2]",
         '{"hvfhs_license_num":"HV0103","disp',
+        '{"hvfhs_license_num":"HV0103"} junk',
     ]
     rows = decode_trips(_payloads(spark, texts), layout="object").collect()
     first = rows[0]
@@ -97,10 +98,12 @@ def test_encoded_object_has_declared_keys_in_order(spark, sf001):
 def test_payload_classes(spark):
     # Made-up payloads covering each validity class.
     texts = [None, "", "  \n", "oops", '{"a":', "null", "[1,2]", "{}", '{"unit":"u1"}',
-             '\n {"hvfhs_license_num":"HV0103"}', "\t" + _positional([None] * 24)]
+             '\n {"hvfhs_license_num":"HV0103"}', "\t" + _positional([None] * 24),
+             '{"hvfhs_license_num":"HV0103"} junk', "42", '"text"']
     got = [r.c for r in _payloads(spark, texts).select(payload_class("value").alias("c")).collect()]
     assert got == ["null_value", "empty", "empty", "not_json", "not_json", "wrong_shape", "wrong_shape",
-                   "no_fields", "no_fields", "object_layout", "array_layout"]
+                   "no_fields", "no_fields", "object_layout", "array_layout", "not_json", "wrong_shape",
+                   "wrong_shape"]
 
 
 def test_quarantine_and_good_messages_cover_all(spark, odd):
