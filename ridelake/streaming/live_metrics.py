@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.calendar import floor_wall_clock, micros_since_epoch, pickup_date, wall_clock_hour
-from ridelake.operators.lookups import ZONE_DETAIL_COLUMNS, zone_keys
-from ridelake.operators.metrics import ZONE_COUNT_OFFSET, rank_licenses_by_hour
-from ridelake.operators.lookups import with_license
 from ridelake.functions.trip_math import exact_speed_mph
+from ridelake.operators.lookups import ZONE_DETAIL_COLUMNS, with_license, zone_keys
+from ridelake.operators.metrics import ZONE_COUNT_OFFSET, rank_licenses_by_hour
 from ridelake.streaming.live_tables import batch_writer, changelog_writer, current_rows, latest_snapshot
 from ridelake.workspace import broadcast_if_small
 
