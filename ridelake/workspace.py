@@ -26,11 +26,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` (set when the cluster starts the application) or
     a directory already given to ``SparkContext.setCheckpointDir`` is used as
-    is.
+    is. Only a local-mode session may fall back to a private temporary folder;
+    on a cluster a missing setting is an error.
     """
     context = spark.sparkContext
     root = context.getCheckpointDir() or context.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_DIR_KEY} to shared storage (for example s3a:// or hdfs://); "
+                "a machine-local folder would be lost with its executor"
+            )
         root = tempfile.mkdtemp(prefix="ridelake-checkpoints-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
