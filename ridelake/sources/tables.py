@@ -94,6 +94,37 @@ def append_trips(df: DataFrame, path: str, partition_key: str = PARTITION_KEY, m
     writer.parquet(path)
 
 
+def rewrite_trip_table(
+    spark: SparkSession, source: str, target: str, rows_per_file: int = 5_000_000, partition_key: str = PARTITION_KEY
+) -> int:
+    """Copy a stored trip table to ``target`` with files of about ``rows_per_file`` rows.
+
+    Streaming appends and per-task writes leave many small files; this writes
+    a compacted copy (the source is left untouched). Each license value gets
+    ``ceil(rows / rows_per_file)`` files: rows are hashed into that many
+    buckets, so a license holding half the trips is written by many tasks
+    and the others by few. Only the per-license row counts (one row per
+    license value) reach the driver. Returns the number of files planned.
+    """
+    trips = read_stored_trips(spark, source)
+    sizes = trips.groupBy(partition_key).agg(F.count(F.lit(1)).alias("n")).collect()
+    files = {row[partition_key]: max(1, -(-row["n"] // rows_per_file)) for row in sizes}
+    if not files:
+        return 0
+    known = {k: v for k, v in files.items() if k is not None}
+    per_key = F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))]) if known else None
+    buckets = F.coalesce(per_key[F.col(partition_key)] if per_key is not None else F.lit(None), F.lit(files.get(None, 1)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in STORED_TRIP_COLUMNS]), buckets)
+    total = sum(files.values())
+    (
+        trips.repartition(total, F.col(partition_key), salt)
+        .write.mode("errorifexists")
+        .partitionBy(partition_key)
+        .parquet(target)
+    )
+    return total
+
+
 def with_calendar(df: DataFrame) -> DataFrame:
     """Trips in declared order with the calendar columns appended."""
     return add_calendar_columns(conform(df, TRIP_SCHEMA)).select(*STORED_TRIP_COLUMNS)

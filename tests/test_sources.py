@@ -113,3 +113,18 @@ def test_replay_publishes_a_sub_multiset(spark, sf001):
 def test_import_of_nothing_is_an_error():
     with pytest.raises(ValueError):
         publish_jobs.import_trip_tables([], "/unused")
+
+
+def test_rewrite_keeps_every_row_in_fewer_files(spark, odd):
+    import glob
+
+    from ridelake.sources.tables import rewrite_trip_table
+
+    trips = calendar_trips(TripData(spark, odd).trips())
+    root = tempfile.mkdtemp(prefix="rewrite-")
+    for part in range(4):
+        append_trips(trips.where(F.pmod(F.hash("tips"), F.lit(4)) == part), f"{root}/small")
+    planned = rewrite_trip_table(spark, f"{root}/small", f"{root}/compact", rows_per_file=5000)
+    assert _rows(read_stored_trips(spark, f"{root}/compact")) == _rows(read_stored_trips(spark, f"{root}/small"))
+    written = glob.glob(f"{root}/compact/*/*.parquet")
+    assert len(written) <= planned < len(glob.glob(f"{root}/small/*/*.parquet"))
