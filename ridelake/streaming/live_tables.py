@@ -101,6 +101,54 @@ def current_rows(
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def group_changelog_writer(path: str, group_keys: Sequence[str], full_every: int | None = None):
+    """Like :func:`changelog_writer`, for results emitted whole per group.
+
+    Each batch writes all current rows of the groups it touched; a group's
+    rows are those of the latest batch that wrote it. Every ``full_every``
+    batches the whole current table is written instead.
+    """
+    root = path.rstrip("/")
+    every = full_every or DEFAULT_FULL_EVERY
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % every == 0:
+            before = current_groups(batch.sparkSession, root, group_keys, schema=batch.schema, before=batch_id)
+            matches = [before[k].eqNullSafe(batch[k]) for k in group_keys]
+            condition = matches[0]
+            for match in matches[1:]:
+                condition = condition & match
+            kept = before.join(batch.select(*group_keys).distinct(), condition, "left_anti")
+            kept.unionByName(batch).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=full")
+        else:
+            batch.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=delta")
+
+    return write
+
+
+def current_groups(
+    spark: SparkSession,
+    path: str,
+    group_keys: Sequence[str],
+    schema: StructType | None = None,
+    before: int | None = None,
+) -> DataFrame:
+    """Rows of each group from the latest batch that wrote the group."""
+    reader = spark.read if schema is None else spark.read.schema(_log_schema(schema))
+    log = reader.parquet(path)
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < F.lit(before))
+    newest_full = log.where(F.col(KIND_COLUMN) == F.lit("full")).agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest_full is not None:
+        log = log.where(F.col(BATCH_COLUMN) >= F.lit(newest_full))
+    latest = log.groupBy(*group_keys).agg(F.max(BATCH_COLUMN).alias("_latest"))
+    matches = [log[k].eqNullSafe(latest[k]) for k in group_keys] + [log[BATCH_COLUMN] == latest["_latest"]]
+    condition = matches[0]
+    for match in matches[1:]:
+        condition = condition & match
+    return log.join(latest, condition, "left_semi").drop(BATCH_COLUMN, KIND_COLUMN)
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the newest complete snapshot."""
     log = spark.read.parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridelake.streaming.live_tables import BATCH_COLUMN, batch_writer
+from ridelake.streaming.live_tables import current_groups, group_changelog_writer
 
 # Pickups less than this far apart belong to one session (30 minutes).
 GAP_MICROS = 30 * 60 * 1_000_000
@@ -87,13 +87,12 @@ def start_base_sessions(
     sessions = pickups.groupBy("dispatching_base_num").applyInPandasWithState(
         _update_base, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    writer = sessions.writeStream.outputMode("update").foreachBatch(batch_writer(out)).option("checkpointLocation", checkpoint)
+    sink = group_changelog_writer(out, ["dispatching_base_num"])
+    writer = sessions.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def read_base_sessions(spark: SparkSession, out: str) -> DataFrame:
     """Sessions of each base from the latest batch that touched the base."""
-    log = spark.read.parquet(out)
-    latest = log.groupBy("dispatching_base_num").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return log.join(latest, ["dispatching_base_num", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+    return current_groups(spark, out, ["dispatching_base_num"])

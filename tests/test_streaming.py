@@ -172,9 +172,12 @@ def test_at_least_once_ingest_appends_batches(spark, sf001):
     assert _rows(read_stored_trips(spark, f"{root}/out")) == _rows(calendar_trips(_batch_decoded(spark, sf001)))
 
 
-def test_late_pickup_bridges_sessions_across_batches(spark):
+def test_late_pickup_bridges_sessions_across_batches(spark, monkeypatch):
+    from ridelake.streaming import live_tables
     from ridelake.streaming.sessions import read_base_sessions, start_base_sessions
 
+    monkeypatch.setattr(live_tables, "DEFAULT_FULL_EVERY", 1)
+
     # Made-up pickups: the second batch's 10:25 joins two earlier sessions into one.
     root = tempfile.mkdtemp(prefix="sessions-")
     schema = "dispatching_base_num string, pickup_datetime timestamp_ntz"
