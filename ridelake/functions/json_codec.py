@@ -78,26 +78,36 @@ def time_from_element(element: Column) -> Column:
     )
 
 
-# White space that may precede a JSON document.
+# White space that may surround a JSON document.
 _JSON_SPACE = " \t\n\r"
+_SPACES = tuple(_JSON_SPACE)
 
 
 def first_char(text: Column) -> Column:
-    """First character of a payload after leading JSON white space ('' if none)."""
-    return F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1)
+    """First character of a payload after leading JSON white space ('' if none).
+
+    The trim only runs for the rare payload that starts with white space.
+    """
+    head = F.substring(text, 1, 1)
+    return F.when(head.isin(*_SPACES), F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1)).otherwise(head)
 
 
 def last_char(text: Column) -> Column:
     """Last character of a payload before trailing JSON white space ('' if none)."""
-    return F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)
+    end = F.substring(text, -1, 1)
+    return F.when(end.isin(*_SPACES), F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)).otherwise(end)
+
+
+def _brackets(lead: Column, tail: Column, opening: str, closing: str) -> Column:
+    return (lead == F.lit(opening)) & (tail == F.lit(closing))
 
 
 def _is_array_text(text: Column) -> Column:
-    return (first_char(text) == F.lit("[")) & (last_char(text) == F.lit("]"))
+    return _brackets(first_char(text), last_char(text), "[", "]")
 
 
 def _is_object_text(text: Column) -> Column:
-    return (first_char(text) == F.lit("{")) & (last_char(text) == F.lit("}"))
+    return _brackets(first_char(text), last_char(text), "{", "}")
 
 
 def decode_trips(
@@ -119,13 +129,16 @@ def decode_trips(
     """
     if layout not in (*LAYOUTS, "any"):
         raise ValueError(f"unknown layout {layout!r}; expected 'object', 'positional' or 'any'")
-    text = payload_text(value)
     kept = [F.col(c) for c in keep]
     object_schema = parse_schema(schema)
+    # The text and its bracket characters are computed once, as columns.
+    df = df.select(*kept, payload_text(value).alias("_text"))
+    df = df.select(*kept, "_text", first_char(F.col("_text")).alias("_lead"), last_char(F.col("_text")).alias("_tail"))
+    text, lead, tail = F.col("_text"), F.col("_lead"), F.col("_tail")
     # A document must open and close with the same bracket: JSON functions
     # would otherwise accept text trailing a complete object or array.
-    as_object = F.when(_is_object_text(text), F.from_json(text, object_schema))
-    as_array = F.when(_is_array_text(text), F.from_json(text, "array<string>"))
+    as_object = F.when(_brackets(lead, tail, "{", "}"), F.from_json(text, object_schema))
+    as_array = F.when(_brackets(lead, tail, "[", "]"), F.from_json(text, "array<string>"))
     if layout == "object":
         parsed = [as_object.alias("_object"), F.lit(None).cast("array<string>").alias("_elements")]
     elif layout == "positional":
@@ -161,19 +174,33 @@ def payload_class(value: str | Column = "value") -> Column:
     """
     col = F.col(value) if isinstance(value, str) else value
     text = payload_text(col)
-    # The first character picks the one parser worth running; the full
-    # validity parse only runs for payloads that are neither.
     lead, tail = first_char(text), last_char(text)
-    keys = F.when(_is_object_text(text), F.json_object_keys(text))
-    array_length = F.when(_is_array_text(text), F.json_array_length(text))
+    return _class_of(col, text, lead, _object_keys(text, lead, tail), _array_length(text, lead, tail))
+
+
+def _object_keys(text: Column, lead: Column, tail: Column) -> Column:
+    """Top-level keys of an object payload; null for any other payload."""
+    return F.when(_brackets(lead, tail, "{", "}"), F.json_object_keys(text))
+
+
+def _array_length(text: Column, lead: Column, tail: Column) -> Column:
+    """Length of an array payload; null for any other payload."""
+    return F.when(_brackets(lead, tail, "[", "]"), F.json_array_length(text))
+
+
+def _class_of(col: Column, text: Column, lead: Column, keys: Column, array_length: Column) -> Column:
+    # The bracket characters picked the one parser worth running; the full
+    # validity parse only runs for payloads that are neither.
     # Text opening a bracket it does not close (trailing text, truncation) is not JSON.
     bracketed = lead.isin("{", "[")
     scalar = F.when(~bracketed, F.try_parse_json(text))
     is_json = keys.isNotNull() | array_length.isNotNull() | scalar.isNotNull()
     declared = F.array(*[F.lit(n) for n in TRIP_FIELDS])
+    # Blank: nothing left after JSON white space, or other white space only.
+    blank = (lead == F.lit("")) | (lead.isin("\f", "\x0b") & text.rlike(r"^\s*$"))
     return (
         F.when(col.isNull(), F.lit(CLASS_NULL))
-        .when(text.rlike(r"^\s*$"), F.lit(CLASS_EMPTY))
+        .when(blank, F.lit(CLASS_EMPTY))
         .when(~is_json, F.lit(CLASS_NOT_JSON))
         .when(keys.isNotNull(), F.when(F.arrays_overlap(keys, declared), F.lit(CLASS_OBJECT)).otherwise(F.lit(CLASS_NO_FIELDS)))
         .when(array_length == len(TRIP_FIELDS), F.lit(CLASS_ARRAY))
@@ -181,6 +208,20 @@ def payload_class(value: str | Column = "value") -> Column:
     )
 
 
+def classify_payloads(df: DataFrame, value: str = "value", output: str = "class") -> DataFrame:
+    """``df`` plus column ``output``: the payload's validity class (see :func:`payload_class`).
+
+    The text and its bracket characters are computed once, in their own
+    projection, and each parser runs only for payloads of its shape.
+    """
+    text, lead, tail = F.col("_text"), F.col("_lead"), F.col("_tail")
+    staged = df.withColumn("_text", payload_text(value))
+    staged = staged.withColumns({"_lead": first_char(text), "_tail": last_char(text)})
+    staged = staged.withColumns({"_keys": _object_keys(text, lead, tail), "_length": _array_length(text, lead, tail)})
+    classified = staged.withColumn(output, _class_of(F.col(value), text, lead, F.col("_keys"), F.col("_length")))
+    return classified.drop("_text", "_lead", "_tail", "_keys", "_length")
+
+
 def raw_text(value: str | Column = "value") -> Column:
     """Payload as UTF-8 text with invalid bytes replaced; null stays null."""
     return F.make_valid_utf8(payload_text(value))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.json_codec import BAD_CLASSES, GOOD_CLASSES, decode_trips, payload_class, raw_text
+from ridelake.functions.json_codec import BAD_CLASSES, GOOD_CLASSES, classify_payloads, decode_trips, raw_text
 from ridelake.schema import RECORD_COLUMNS, TRIP_FIELDS
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -46,7 +46,7 @@ def dedupe_redelivered(records: DataFrame) -> DataFrame:
 
 def classify(records: DataFrame) -> DataFrame:
     """Records with column ``class``: their validity class or payload layout."""
-    return records.withColumn("class", payload_class("value"))
+    return classify_payloads(records, "value", "class")
 
 
 def validation_report(records: DataFrame) -> DataFrame:
