@@ -147,3 +147,16 @@ def test_approximate_median_duration_within_rank_bound(spark, odd):
         assert r.trips == n
         ranks = [i + 1 for i, v in enumerate(values) if v == r.median_seconds]
         assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
+
+
+def test_clusters_explain_hourly_profiles(spark, sf001):
+    rows = model_jobs.zone_demand_clusters(spark, sf001).toPandas()
+    shares = rows[[f"share_h{h:02d}" for h in range(24)]].to_numpy()
+    total = ((shares - shares.mean(axis=0)) ** 2).sum()
+    columns = [f"share_h{h:02d}" for h in range(24)]
+    within = sum(
+        float(((group.to_numpy() - group.to_numpy().mean(axis=0)) ** 2).sum())
+        for _, group in rows.groupby("cluster")[columns]
+    )
+    assert within < 0.8 * total
+    assert (rows["peak_hour"].between(0, 23)).all()

@@ -252,3 +252,15 @@ def test_backfill_beside_a_streamed_table(spark, sf001):
     append_trips(legacy, backfill)
     both = read_stored_trips(spark, stream_table, backfill)
     assert both.count() == read_stored_trips(spark, stream_table).count() + legacy.count()
+
+
+def test_watermarked_windows_are_exactly_the_finished_ones(spark, sf001):
+    decoded = _batch_decoded(spark, sf001).where(F.col("pickup_datetime").isNotNull())
+    newest = decoded.agg(F.max("pickup_datetime")).first()[0]
+    windows = decoded.groupBy(F.window("pickup_datetime", "15 minutes").alias("w"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    cutoff = F.lit(newest).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR")
+    expected = windows.where(F.col("w.end") <= cutoff).select("w.start", "w.end", "PULocationID", "trips")
+    got = stream_jobs.stream_zone_counts_watermarked(spark, sf001)
+    assert_same_rows(got.collect(), expected.collect())
