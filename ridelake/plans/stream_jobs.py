@@ -16,7 +16,7 @@ from ridelake.sources.tables import read_stored_trips
 from ridelake.sources.topics import read_topics
 from ridelake.streaming import live_metrics as live
 from ridelake.streaming import sessions
-from ridelake.streaming.ingest import decoded_trip_stream, run_to_completion, start_ingest
+from ridelake.streaming.ingest import decoded_trip_stream, run_to_completion, start_ingest, start_ingest_with_quarantine
 from ridelake.workspace import new_work_dir
 
 
@@ -42,6 +42,18 @@ def ingest_trip_stream_once(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored_trips(spark, out)
 
 
+def stream_quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest with quarantine, drained; the quarantined records."""
+    data = TripData(spark, folder)
+    root = new_work_dir(spark, "ingest-quarantine")
+    trips_query, bad_query = start_ingest_with_quarantine(
+        spark, data.topic_source(), TRIP_TOPICS, f"{root}/trips", f"{root}/quarantine", f"{root}/checkpoint", once=True
+    )
+    trips_query.awaitTermination()
+    bad_query.awaitTermination()
+    return spark.read.parquet(f"{root}/quarantine")
+
+
 def read_trip_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records of the trip topics, collected by a drained stream into Parquet."""
     data = TripData(spark, folder)

@@ -13,11 +13,12 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridelake.functions.calendar import add_calendar_columns
-from ridelake.functions.json_codec import decode_trips
+from ridelake.functions.json_codec import GOOD_CLASSES, classify_payloads, decode_trips, raw_text
 from ridelake.operators.messages import drop_null_payloads
 from ridelake.schema import CALENDAR_COLUMNS, PARTITION_KEY, TRIP_SCHEMA
 from ridelake.sources.tables import append_trips
@@ -113,3 +114,43 @@ def run_to_completion(query: StreamingQuery, rate_limited: bool = False, poll_se
         query.stop()
     query.awaitTermination()
     return query
+
+
+def start_ingest_with_quarantine(
+    spark: SparkSession,
+    source: TopicSource,
+    topics: Sequence[str],
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    once: bool = False,
+    interval: str = DEFAULT_INTERVAL,
+    partition_key: str = PARTITION_KEY,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Ingest decodable trip messages and quarantine the rest, both exactly once.
+
+    Two queries read the same topics: one appends decoded trips to the trip
+    table, the other appends bad records (``topic, partition, offset,
+    reason, raw``) to ``quarantine_path``. Both classify records with the
+    same deterministic expression, so every record lands in exactly one
+    output; each query has its own checkpoint under ``checkpoint``.
+    """
+    records = read_topics(spark, source, topics, stream=True)
+    classified = classify_payloads(records)
+    is_good = F.col("class").isin(list(GOOD_CLASSES))
+    trips = stored_trip_rows(decode_trips(classified.where(is_good), layout="any"))
+    bad = classified.where(~is_good).select(
+        "topic", "partition", "offset", F.col("class").alias("reason"), raw_text("value").alias("raw")
+    )
+    queries = []
+    for frame, path, name, partitions in (
+        (trips, table_path, "trips", [partition_key]),
+        (bad, quarantine_path, "quarantine", []),
+    ):
+        writer = frame.writeStream.format("parquet").option("path", path).outputMode("append")
+        if partitions:
+            writer = writer.partitionBy(*partitions)
+        writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
+        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+        queries.append(writer.start())
+    return queries[0], queries[1]

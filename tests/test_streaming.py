@@ -264,3 +264,20 @@ def test_watermarked_windows_are_exactly_the_finished_ones(spark, sf001):
     expected = windows.where(F.col("w.end") <= cutoff).select("w.start", "w.end", "PULocationID", "trips")
     got = stream_jobs.stream_zone_counts_watermarked(spark, sf001)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_streaming_quarantine_splits_every_record_once(spark, odd):
+    from ridelake.operators.messages import quarantined
+    from ridelake.streaming.ingest import start_ingest_with_quarantine
+
+    data = TripData(spark, odd)
+    root = tempfile.mkdtemp(prefix="quarantine-")
+    queries = start_ingest_with_quarantine(
+        spark, data.topic_source(), TRIP_TOPICS, f"{root}/trips", f"{root}/bad", f"{root}/ckpt", once=True
+    )
+    for query in queries:
+        query.awaitTermination()
+    records = on_topics(data.messages(), TRIP_TOPICS)
+    assert_same_rows(spark.read.parquet(f"{root}/bad").collect(), quarantined(records).collect())
+    stored = read_stored_trips(spark, f"{root}/trips").count()
+    assert stored + spark.read.parquet(f"{root}/bad").count() == records.count()
