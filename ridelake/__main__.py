@@ -21,7 +21,7 @@ from ridelake.plans.publish_jobs import import_legacy_trips, publish_trips, refr
 from ridelake.schema import TRIP_SCHEMA, conform
 from ridelake.settings import load_settings
 from ridelake.sources.tables import read_lookup, read_stored_trips
-from ridelake.streaming.ingest import start_ingest
+from ridelake.streaming.ingest import start_ingest, start_ingest_with_quarantine
 
 log = logging.getLogger("ridelake")
 
@@ -38,7 +38,20 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", level=logging.INFO)
     settings = load_settings(args.config)
     spark = SparkSession.builder.appName(f"ridelake-{args.job}").getOrCreate()
-    if args.job == "ingest":
+    if args.job == "ingest" and settings.quarantine_table:
+        queries = start_ingest_with_quarantine(
+            spark,
+            settings.topic_source(),
+            settings.topics,
+            settings.path(settings.output_table),
+            settings.path(settings.quarantine_table),
+            settings.checkpoint_location,
+            once=args.once,
+            partition_key=settings.partition_key,
+        )
+        for query in queries:
+            query.awaitTermination()
+    elif args.job == "ingest":
         query = start_ingest(
             spark,
             settings.topic_source(),

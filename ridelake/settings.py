@@ -1,10 +1,13 @@
 """Job settings read from a YAML file.
 
 Keys: ``kafka_brokers`` (list) or ``topic_folder`` (a folder of Parquet broker
-records), ``topics`` (list), ``root`` (storage root), ``checkpoint_location``,
+records, optionally narrowed to file names matching ``topic_files``),
+``topics`` (list), ``root`` (storage root), ``checkpoint_location``,
 ``output_table`` (stored trip table under ``root``), ``licences_table`` and
 ``zones_table`` (lookup CSVs under ``root``), ``backfill_table`` (batch
-imports, kept apart from the streamed table), ``partition_key``, ``schema``
+imports, kept apart from the streamed table), ``quarantine_table`` (when set,
+the ingest stores only decodable messages and quarantines the rest there),
+``partition_key``, ``schema``
 (``[{field_name, type}]``), and for publishing either ``db_url`` (a complete
 JDBC URL) with ``db_user`` and ``db_password_env`` (the name of the
 environment variable holding the password), or ``metrics_folder``.
@@ -34,9 +37,11 @@ class Settings:
     licences_table: str = "licenses.csv"
     zones_table: str = "zones.csv"
     backfill_table: str | None = None
+    quarantine_table: str | None = None
     partition_key: str = PARTITION_KEY
     kafka_brokers: tuple[str, ...] = ()
     topic_folder: str | None = None
+    topic_files: str | None = None
     schema: StructType = field(default=TRIP_SCHEMA)
     db_url: str | None = None
     db_user: str | None = None
@@ -57,7 +62,7 @@ class Settings:
         if self.kafka_brokers:
             return TopicSource(brokers=tuple(self.kafka_brokers))
         if self.topic_folder:
-            return TopicSource(path=self.topic_folder)
+            return TopicSource(path=self.topic_folder, files=self.topic_files)
         raise ValueError("settings need kafka_brokers or topic_folder")
 
     def metrics_target(self) -> JdbcTarget | FolderTarget:

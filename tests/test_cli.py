@@ -36,3 +36,19 @@ def test_replay_ingest_refresh(spark, sf001):
     assert read_table(spark, "top_licenses_by_hour", target).count() > 0
     assert load_settings(config).schema.fieldNames()[0] == "hvfhs_license_num"
 
+
+
+def test_ingest_with_quarantine_setting(spark, sf001):
+    from ridelake.plans.data import TRIP_TOPICS
+
+    root = tempfile.mkdtemp(prefix="cli-q-")
+    config = os.path.join(root, "settings.yaml")
+    with open(config, "w", encoding="utf-8") as handle:
+        handle.write(
+            f"topics: [{', '.join(TRIP_TOPICS)}]\nroot: {root}\ncheckpoint_location: {root}/checkpoint\n"
+            f"topic_folder: {sf001}\ntopic_files: trip_messages.parquet\nquarantine_table: quarantine\n"
+        )
+    assert main(["ingest", "--config", config, "--once"]) == 0
+    stored = read_stored_trips(spark, f"{root}/trips_data.parquet").count()
+    bad = spark.read.parquet(f"{root}/quarantine").count()
+    assert stored > 0 and bad > 0
