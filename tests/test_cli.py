@@ -52,3 +52,18 @@ def test_ingest_with_quarantine_setting(spark, sf001):
     stored = read_stored_trips(spark, f"{root}/trips_data.parquet").count()
     bad = spark.read.parquet(f"{root}/quarantine").count()
     assert stored > 0 and bad > 0
+
+
+def test_settings_reject_unknown_keys_and_bad_types(tmp_path):
+    import pytest
+
+    bad_key = tmp_path / "a.yaml"
+    bad_key.write_text("topics: [t]\nroot: /r\ncheckpoint_location: /c\ndb_pass: secret\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="unknown settings"):
+        load_settings(str(bad_key))
+    bad_type = tmp_path / "b.yaml"
+    bad_type.write_text(
+        "topics: [t]\nroot: /r\ncheckpoint_location: /c\nschema:\n  - {field_name: x, type: float}\n", encoding="utf-8"
+    )
+    with pytest.raises(ValueError, match="unknown type name"):
+        load_settings(str(bad_type))
