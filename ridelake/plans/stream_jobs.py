@@ -141,7 +141,8 @@ def stream_base_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _paths(spark, "live-dedupe")
-    live.start_dedupe_messages(_records(spark, folder), out, checkpoint).awaitTermination()
+    for query in live.start_dedupe_messages(_records(spark, folder), out, checkpoint):
+        query.awaitTermination()
     return live.read_dedupe_messages(spark, out)
 
 

@@ -246,16 +246,39 @@ def read_zone_counts_watermarked(spark: SparkSession, out: str) -> DataFrame:
 # Broker-side reports --------------------------------------------------------------
 
 
-def start_dedupe_messages(records: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
-    """One row per distinct payload: copies, first and last broker time."""
-    per_value = records.groupBy("value").agg(
+def start_dedupe_messages(
+    records: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds"
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """One row per distinct payload: copies, first and last broker time.
+
+    Payloads are keyed by their SHA-256 digest, so streaming state holds 32
+    bytes per payload instead of the payload. One query keeps the counts per
+    digest (a changelog under ``out/counts``); the other writes each distinct
+    payload once (``out/payloads``, de-duplicated on the digest, exactly-once
+    file sink). :func:`read_dedupe_messages` joins the two.
+    """
+    keyed = records.select(F.sha2(F.col("value"), 256).alias("digest"), "value", "timestamp")
+    counts = keyed.groupBy("digest").agg(
         _count().alias("copies"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")
     )
-    return _start(per_value, "update", changelog_writer(out, ["value"]), checkpoint, once, interval)
+    root = out.rstrip("/")
+    counting = _start(counts, "update", changelog_writer(f"{root}/counts", ["digest"]), f"{checkpoint}/counts", once, interval)
+    payloads = keyed.select("digest", "value").dropDuplicates(["digest"])
+    writer = (
+        payloads.writeStream.format("parquet")
+        .option("path", f"{root}/payloads")
+        .option("checkpointLocation", f"{checkpoint}/payloads")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    return counting, writer.start()
 
 
 def read_dedupe_messages(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, ["value"]).select("value", "copies", "first_timestamp", "last_timestamp")
+    root = out.rstrip("/")
+    counts = current_rows(spark, f"{root}/counts", ["digest"])
+    payloads = spark.read.parquet(f"{root}/payloads")
+    return counts.join(payloads, "digest").select("value", "copies", "first_timestamp", "last_timestamp")
 
 
 def start_late_message_report(trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds") -> StreamingQuery:

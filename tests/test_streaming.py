@@ -228,8 +228,9 @@ def test_changelog_with_full_tables_over_many_batches(spark, sf001, monkeypatch)
     from ridelake.sources.topics import read_topics
 
     stream = drop_null_payloads(read_topics(spark, source, TRIP_TOPICS, stream=True))
-    live.start_dedupe_messages(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
-    kinds = {r.kind for r in spark.read.parquet(f"{root}/out").select("kind").distinct().collect()}
+    for query in live.start_dedupe_messages(stream, f"{root}/out", f"{root}/ckpt"):
+        query.awaitTermination()
+    kinds = {r.kind for r in spark.read.parquet(f"{root}/out/counts").select("kind").distinct().collect()}
     assert kinds == {"delta", "full"}
     expected = drop_null_payloads(on_topics(records, TRIP_TOPICS)).groupBy("value").agg(
         F.count(F.lit(1)), F.min("timestamp"), F.max("timestamp")
