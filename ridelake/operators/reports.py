@@ -30,9 +30,9 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def _seconds_between(start: str, end: str) -> Column:
-    """``end - start`` in seconds with microseconds, as ``double``."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)).cast("double") / F.lit(1e6)
+def _micros_between(start: str, end: str) -> Column:
+    """``end - start`` in microseconds (``bigint``)."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
 
 
 def unmatched_license_trips(trips: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -67,12 +67,21 @@ def zone_activity(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _exact_mean(column: Column) -> Column:
+    """Exact sum (decimal or integer) over the count of non-null values, as ``double``.
+
+    Exact sums do not depend on the order rows are added in, so the mean is
+    the same whatever the partitioning.
+    """
+    return F.try_divide(F.sum(column).cast("double"), F.count(column))
+
+
 def trips_by_zone_pair(trips: DataFrame) -> DataFrame:
     """Origin-destination matrix on raw ids: trips, mean miles, mean minutes."""
     return trips.groupBy("PULocationID", "DOLocationID").agg(
         _count().alias("trips"),
-        F.avg(F.col("trip_miles").cast("double")).alias("avg_miles"),
-        (F.avg(F.col("trip_time").cast("double")) / F.lit(60.0)).alias("avg_minutes"),
+        _exact_mean(F.col("trip_miles")).alias("avg_miles"),
+        (_exact_mean(F.col("trip_time")) / F.lit(60.0)).alias("avg_minutes"),
     )
 
 
@@ -159,10 +168,12 @@ def wav_request_match_rate(trips: DataFrame) -> DataFrame:
 def pickup_wait_by_zone(trips: DataFrame) -> DataFrame:
     """Request-to-pickup wait per raw pickup zone: count, mean and maximum seconds."""
     waits = trips.where(F.col("request_datetime").isNotNull() & F.col("pickup_datetime").isNotNull()).select(
-        "PULocationID", _seconds_between("request_datetime", "pickup_datetime").alias("wait")
+        "PULocationID", _micros_between("request_datetime", "pickup_datetime").alias("wait")
     )
     return waits.groupBy("PULocationID").agg(
-        _count().alias("trips"), F.avg("wait").alias("avg_wait_seconds"), F.max("wait").alias("max_wait_seconds")
+        _count().alias("trips"),
+        (_exact_mean(F.col("wait")) / F.lit(1e6)).alias("avg_wait_seconds"),
+        (F.max("wait").cast("double") / F.lit(1e6)).alias("max_wait_seconds"),
     )
 
 
@@ -340,8 +351,9 @@ FROM zones z
 """
 
 TRIPS_BY_ZONE_PAIR_SQL = """
-SELECT PULocationID, DOLocationID, count(*) AS trips, avg(CAST(trip_miles AS DOUBLE)) AS avg_miles,
-       avg(CAST(trip_time AS DOUBLE)) / 60 AS avg_minutes
+SELECT PULocationID, DOLocationID, count(*) AS trips,
+       CAST(sum(trip_miles) AS DOUBLE) / nullif(count(trip_miles), 0) AS avg_miles,
+       CAST(sum(trip_time) AS DOUBLE) / nullif(count(trip_time), 0) / 60 AS avg_minutes
 FROM trip_records GROUP BY 1, 2
 """
 
@@ -404,8 +416,8 @@ FROM trip_records GROUP BY 1
 
 PICKUP_WAIT_BY_ZONE_SQL = """
 SELECT PULocationID, count(*) AS trips,
-       avg(CAST(epoch_us(pickup_datetime) - epoch_us(request_datetime) AS DOUBLE) / 1e6) AS avg_wait_seconds,
-       max(CAST(epoch_us(pickup_datetime) - epoch_us(request_datetime) AS DOUBLE) / 1e6) AS max_wait_seconds
+       CAST(sum(epoch_us(pickup_datetime) - epoch_us(request_datetime)) AS DOUBLE) / count(*) / 1e6 AS avg_wait_seconds,
+       CAST(max(epoch_us(pickup_datetime) - epoch_us(request_datetime)) AS DOUBLE) / 1e6 AS max_wait_seconds
 FROM trip_records WHERE request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY 1
 """
 

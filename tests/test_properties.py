@@ -15,6 +15,7 @@ JOBS = [
     batch_jobs.weekday_hour_demand,
     batch_jobs.daily_trips_by_license,
     batch_jobs.pickup_wait_by_zone,
+    batch_jobs.trips_by_zone_pair,
     batch_jobs.base_dispatch_gaps,
     batch_jobs.cumulative_daily_trips,
     batch_jobs.decode_json_trips,
