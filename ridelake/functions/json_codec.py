@@ -80,34 +80,44 @@ def time_from_element(element: Column) -> Column:
 
 # White space that may surround a JSON document.
 _JSON_SPACE = " \t\n\r"
-_SPACES = tuple(_JSON_SPACE)
+# The same characters, and the brackets, as hex of their single UTF-8 byte.
+_SPACE_HEX = ("20", "09", "0A", "0D")
+OPEN_OBJECT, CLOSE_OBJECT, OPEN_ARRAY, CLOSE_ARRAY = "7B", "7D", "5B", "5D"
 
 
-def first_char(text: Column) -> Column:
-    """First character of a payload after leading JSON white space ('' if none).
+def _char_hex(text: Column) -> Column:
+    return F.hex(F.encode(text, "UTF-8"))
 
-    The trim only runs for the rare payload that starts with white space.
+
+def first_char(payload: Column) -> Column:
+    """Hex of the payload's first byte after leading JSON white space ('' if none).
+
+    Brackets and JSON white space are single bytes in UTF-8, so the common
+    case reads one byte; only a payload that starts with white space is
+    trimmed as text.
     """
-    head = F.substring(text, 1, 1)
-    return F.when(head.isin(*_SPACES), F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1)).otherwise(head)
+    head = F.hex(F.substring(payload, 1, 1))
+    trimmed = _char_hex(F.substring(F.ltrim(payload.cast("string"), F.lit(_JSON_SPACE)), 1, 1))
+    return F.when(head.isin(*_SPACE_HEX), trimmed).otherwise(head)
 
 
-def last_char(text: Column) -> Column:
-    """Last character of a payload before trailing JSON white space ('' if none)."""
-    end = F.substring(text, -1, 1)
-    return F.when(end.isin(*_SPACES), F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)).otherwise(end)
+def last_char(payload: Column) -> Column:
+    """Hex of the payload's last byte before trailing JSON white space ('' if none)."""
+    end = F.hex(F.substring(payload, -1, 1))
+    trimmed = _char_hex(F.substring(F.rtrim(payload.cast("string"), F.lit(_JSON_SPACE)), -1, 1))
+    return F.when(end.isin(*_SPACE_HEX), trimmed).otherwise(end)
 
 
 def _brackets(lead: Column, tail: Column, opening: str, closing: str) -> Column:
     return (lead == F.lit(opening)) & (tail == F.lit(closing))
 
 
-def _is_array_text(text: Column) -> Column:
-    return _brackets(first_char(text), last_char(text), "[", "]")
+def _is_array_text(payload: Column) -> Column:
+    return _brackets(first_char(payload), last_char(payload), OPEN_ARRAY, CLOSE_ARRAY)
 
 
-def _is_object_text(text: Column) -> Column:
-    return _brackets(first_char(text), last_char(text), "{", "}")
+def _is_object_text(payload: Column) -> Column:
+    return _brackets(first_char(payload), last_char(payload), OPEN_OBJECT, CLOSE_OBJECT)
 
 
 def decode_trips(
@@ -131,14 +141,14 @@ def decode_trips(
         raise ValueError(f"unknown layout {layout!r}; expected 'object', 'positional' or 'any'")
     kept = [F.col(c) for c in keep]
     object_schema = parse_schema(schema)
-    # The text and its bracket characters are computed once, as columns.
-    df = df.select(*kept, payload_text(value).alias("_text"))
-    df = df.select(*kept, "_text", first_char(F.col("_text")).alias("_lead"), last_char(F.col("_text")).alias("_tail"))
+    # The payload's edge bytes are computed once, as columns.
+    raw = F.col(value)
+    df = df.select(*kept, payload_text(value).alias("_text"), first_char(raw).alias("_lead"), last_char(raw).alias("_tail"))
     text, lead, tail = F.col("_text"), F.col("_lead"), F.col("_tail")
     # A document must open and close with the same bracket: JSON functions
     # would otherwise accept text trailing a complete object or array.
-    as_object = F.when(_brackets(lead, tail, "{", "}"), F.from_json(text, object_schema))
-    as_array = F.when(_brackets(lead, tail, "[", "]"), F.from_json(text, "array<string>"))
+    as_object = F.when(_brackets(lead, tail, OPEN_OBJECT, CLOSE_OBJECT), F.from_json(text, object_schema))
+    as_array = F.when(_brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY), F.from_json(text, "array<string>"))
     if layout == "object":
         parsed = [as_object.alias("_object"), F.lit(None).cast("array<string>").alias("_elements")]
     elif layout == "positional":
@@ -174,30 +184,30 @@ def payload_class(value: str | Column = "value") -> Column:
     """
     col = F.col(value) if isinstance(value, str) else value
     text = payload_text(col)
-    lead, tail = first_char(text), last_char(text)
+    lead, tail = first_char(col), last_char(col)
     return _class_of(col, text, lead, _object_keys(text, lead, tail), _array_length(text, lead, tail))
 
 
 def _object_keys(text: Column, lead: Column, tail: Column) -> Column:
     """Top-level keys of an object payload; null for any other payload."""
-    return F.when(_brackets(lead, tail, "{", "}"), F.json_object_keys(text))
+    return F.when(_brackets(lead, tail, OPEN_OBJECT, CLOSE_OBJECT), F.json_object_keys(text))
 
 
 def _array_length(text: Column, lead: Column, tail: Column) -> Column:
     """Length of an array payload; null for any other payload."""
-    return F.when(_brackets(lead, tail, "[", "]"), F.json_array_length(text))
+    return F.when(_brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY), F.json_array_length(text))
 
 
 def _class_of(col: Column, text: Column, lead: Column, keys: Column, array_length: Column) -> Column:
     # The bracket characters picked the one parser worth running; the full
     # validity parse only runs for payloads that are neither.
     # Text opening a bracket it does not close (trailing text, truncation) is not JSON.
-    bracketed = lead.isin("{", "[")
+    bracketed = lead.isin(OPEN_OBJECT, OPEN_ARRAY)
     scalar = F.when(~bracketed, F.try_parse_json(text))
     is_json = keys.isNotNull() | array_length.isNotNull() | scalar.isNotNull()
     declared = F.array(*[F.lit(n) for n in TRIP_FIELDS])
     # Blank: nothing left after JSON white space, or other white space only.
-    blank = (lead == F.lit("")) | (lead.isin("\f", "\x0b") & text.rlike(r"^\s*$"))
+    blank = (lead == F.lit("")) | (lead.isin("0C", "0B") & text.rlike(r"^\s*$"))
     return (
         F.when(col.isNull(), F.lit(CLASS_NULL))
         .when(blank, F.lit(CLASS_EMPTY))
@@ -216,7 +226,7 @@ def classify_payloads(df: DataFrame, value: str = "value", output: str = "class"
     """
     text, lead, tail = F.col("_text"), F.col("_lead"), F.col("_tail")
     staged = df.withColumn("_text", payload_text(value))
-    staged = staged.withColumns({"_lead": first_char(text), "_tail": last_char(text)})
+    staged = staged.withColumns({"_lead": first_char(F.col(value)), "_tail": last_char(F.col(value))})
     staged = staged.withColumns({"_keys": _object_keys(text, lead, tail), "_length": _array_length(text, lead, tail)})
     classified = staged.withColumn(output, _class_of(F.col(value), text, lead, F.col("_keys"), F.col("_length")))
     return classified.drop("_text", "_lead", "_tail", "_keys", "_length")
