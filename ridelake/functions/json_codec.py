@@ -155,7 +155,7 @@ def decode_trips(
         parsed = [F.lit(None).cast(object_schema).alias("_object"), as_array.alias("_elements")]
     else:
         parsed = [as_object.alias("_object"), as_array.alias("_elements")]
-    staged = df.select(*kept, *parsed)
+    staged = df.select(*kept, *parsed, _brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY).alias("_is_array"))
     full = F.when(F.size("_elements") == len(schema.fields), F.col("_elements"))
     fields = []
     for index, field in enumerate(schema.fields):
@@ -170,7 +170,14 @@ def decode_trips(
             from_array = element
         else:
             from_array = element.try_cast(field.dataType)
-        fields.append(F.coalesce(from_object, from_array).alias(field.name))
+        if layout == "object":
+            chosen = from_object
+        elif layout == "positional":
+            chosen = from_array
+        else:
+            # Only the branch of the payload's own layout is evaluated.
+            chosen = F.when(F.col("_is_array"), from_array).otherwise(from_object)
+        fields.append(chosen.alias(field.name))
     return staged.select(*kept, *fields)
 
 
