@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, TimestampNTZType
 
 from ridelake.functions.calendar import micros_since_epoch, pickup_date, wall_clock_hour
 from ridelake.functions.trip_math import flag_is_yes
@@ -220,21 +221,45 @@ def hourly_rank_change(trips: DataFrame) -> DataFrame:
     )
 
 
+def _profile_forms(column: str, data_type) -> tuple[Column, Column]:
+    """A value as (text, integer), exactly one set unless null; one-to-one per column.
+
+    Times become microseconds and decimals their unscaled integer, so only
+    text columns are compared as text.
+    """
+    col = F.col(column)
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    if isinstance(data_type, StringType):
+        return col, no_number
+    if isinstance(data_type, TimestampNTZType):
+        return no_text, micros_since_epoch(col)
+    if isinstance(data_type, DecimalType) and data_type.precision <= 18:
+        return no_text, (col * F.lit(10**data_type.scale)).cast("bigint")
+    if isinstance(data_type, (IntegerType, LongType)):
+        return no_text, col.cast("bigint")
+    return col.cast("string"), no_number
+
+
 def trip_null_profile(trips: DataFrame) -> DataFrame:
     """Nulls, non-nulls and exact distinct non-null values of each declared column.
 
-    One scan emits a (column, value) pair per cell, each value written as its
-    exact text form (one-to-one within a column's type) and nulls kept as a
-    group of their own. Counting the pairs per (column, value) runs with a
-    map-side pass, so a column with few values costs almost nothing; a
+    One scan emits a (column, value) pair per cell, each value in an exact
+    form (text for text columns, an integer for numbers and times) and nulls
+    kept as a group of their own. Counting the pairs per (column, value) runs
+    with a map-side pass, so a column with few values costs almost nothing; a
     second, tiny aggregation then sums per column.
     """
-    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.col(n).cast("string").alias("v")) for i, n in enumerate(TRIP_FIELDS)])
-    per_value = trips.select(F.inline(cells)).groupBy("i", "v").agg(_count().alias("c"))
+    types = {f.name: f.dataType for f in trips.schema.fields}
+    cells = []
+    for i, name in enumerate(TRIP_FIELDS):
+        text, number = _profile_forms(name, types[name])
+        cells.append(F.struct(F.lit(i).alias("i"), text.alias("s"), number.alias("n")))
+    per_value = trips.select(F.inline(F.array(*cells))).groupBy("i", "s", "n").agg(_count().alias("c"))
+    present = F.col("s").isNotNull() | F.col("n").isNotNull()
     per_column = per_value.groupBy("i").agg(
-        F.sum(F.when(F.col("v").isNull(), F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("null_count"),
-        F.sum(F.when(F.col("v").isNotNull(), F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("non_null_count"),
-        F.count("v").alias("distinct_count"),
+        F.sum(F.when(~present, F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("null_count"),
+        F.sum(F.when(present, F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("non_null_count"),
+        F.count(F.when(present, F.lit(1))).alias("distinct_count"),
     )
     # Every declared column gets a row, also when the table is empty.
     columns = trips.sparkSession.createDataFrame(list(enumerate(TRIP_FIELDS)), "i int, column_name string")
