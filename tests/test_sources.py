@@ -128,3 +128,23 @@ def test_rewrite_keeps_every_row_in_fewer_files(spark, odd):
     assert _rows(read_stored_trips(spark, f"{root}/compact")) == _rows(read_stored_trips(spark, f"{root}/small"))
     written = glob.glob(f"{root}/compact/*/*.parquet")
     assert len(written) <= planned < len(glob.glob(f"{root}/small/*/*.parquet"))
+
+
+def test_topic_source_needs_exactly_one_transport():
+    with pytest.raises(ValueError):
+        TopicSource()
+    with pytest.raises(ValueError):
+        TopicSource(brokers=("broker:9092",), path="/topics")
+    assert TopicSource(brokers=("broker:9092",)).brokers == ("broker:9092",)
+
+
+def test_read_topics_needs_a_topic(spark):
+    with pytest.raises(ValueError):
+        read_topics(spark, TopicSource(path="/unused"), [], stream=False)
+
+
+def test_take_rejects_negative_counts(spark, sf001):
+    from ridelake.operators.reshape import take
+
+    with pytest.raises(ValueError):
+        take(TripData(spark, sf001).trips(), -1)
