@@ -29,52 +29,65 @@ OUTPUT_SCHEMA = (
 )
 
 
-def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_micros: int = GAP_MICROS):
-    """Merge intervals given as microsecond integers (any order).
+def _session_functions(gap_micros: int):
+    """The merge step and the per-base state function, built as closures.
 
-    Sorted by start, an interval joins the running session when it starts
-    less than ``gap_micros`` after the latest end so far; vectorized with a
-    running maximum and ``reduceat``. Returns merged starts, ends and counts.
+    Closures are shipped to executors by value, so workers need only NumPy
+    and pandas, not this package.
     """
-    if len(starts) == 0:
-        return starts, lasts, counts
-    order = np.argsort(starts, kind="stable")
-    starts, lasts, counts = starts[order], lasts[order], counts[order]
-    running_end = np.maximum.accumulate(lasts)
-    breaks = np.ones(len(starts), dtype=bool)
-    breaks[1:] = (starts[1:] - running_end[:-1]) >= gap_micros
-    heads = np.flatnonzero(breaks)
-    return starts[heads], np.maximum.reduceat(lasts, heads), np.add.reduceat(counts, heads)
-
-
-def _micros(values) -> np.ndarray:
-    return np.asarray(values, dtype="datetime64[us]").astype(np.int64)
-
-
-def _times(micros: np.ndarray) -> pd.Series:
-    return pd.Series(micros.astype("datetime64[us]"))
-
-
-def _update_base(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (base,) = key
-    new = np.concatenate([_micros(batch["pickup_datetime"]) for batch in batches] or [np.array([], dtype=np.int64)])
-    if state.exists:
-        starts, lasts, counts = state.get
-        old_s, old_l, old_n = _micros(list(starts)), _micros(list(lasts)), np.asarray(counts, dtype=np.int64)
-    else:
-        old_s = old_l = old_n = np.array([], dtype=np.int64)
-    merged_s, merged_l, merged_n = merge_sessions(
-        np.concatenate([old_s, new]), np.concatenate([old_l, new]), np.concatenate([old_n, np.ones(len(new), np.int64)])
-    )
-    state.update((list(_times(merged_s)), list(_times(merged_l)), [int(n) for n in merged_n]))
-    yield pd.DataFrame(
-        {
-            "dispatching_base_num": [base] * len(merged_s),
-            "session_start": _times(merged_s),
-            "session_end": _times(merged_l + GAP_MICROS),
-            "trips": merged_n.astype(np.int64),
-        }
-    )
+
+    def merge(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray):
+        """Merge intervals given as microsecond integers (any order).
+
+        Sorted by start, an interval joins the running session when it starts
+        less than the gap after the latest end so far; vectorized with a
+        running maximum and ``reduceat``. Returns merged starts, ends, counts.
+        """
+        if len(starts) == 0:
+            return starts, lasts, counts
+        order = np.argsort(starts, kind="stable")
+        starts, lasts, counts = starts[order], lasts[order], counts[order]
+        running_end = np.maximum.accumulate(lasts)
+        breaks = np.ones(len(starts), dtype=bool)
+        breaks[1:] = (starts[1:] - running_end[:-1]) >= gap_micros
+        heads = np.flatnonzero(breaks)
+        return starts[heads], np.maximum.reduceat(lasts, heads), np.add.reduceat(counts, heads)
+
+    def micros(values) -> np.ndarray:
+        return np.asarray(values, dtype="datetime64[us]").astype(np.int64)
+
+    def times(values: np.ndarray) -> pd.Series:
+        return pd.Series(values.astype("datetime64[us]"))
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (base,) = key
+        empty = np.array([], dtype=np.int64)
+        new = np.concatenate([micros(batch["pickup_datetime"]) for batch in batches] or [empty])
+        if state.exists:
+            starts, lasts, counts = state.get
+            old_s, old_l, old_n = micros(list(starts)), micros(list(lasts)), np.asarray(counts, dtype=np.int64)
+        else:
+            old_s = old_l = old_n = empty
+        merged_s, merged_l, merged_n = merge(
+            np.concatenate([old_s, new]), np.concatenate([old_l, new]), np.concatenate([old_n, np.ones(len(new), np.int64)])
+        )
+        state.update((list(times(merged_s)), list(times(merged_l)), [int(n) for n in merged_n]))
+        yield pd.DataFrame(
+            {
+                "dispatching_base_num": [base] * len(merged_s),
+                "session_start": times(merged_s),
+                "session_end": times(merged_l + gap_micros),
+                "trips": merged_n.astype(np.int64),
+            }
+        )
+
+    return merge, update
+
+
+def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_micros: int = GAP_MICROS):
+    """Merge session intervals given as microsecond integers (see :func:`_session_functions`)."""
+    merge, _ = _session_functions(gap_micros)
+    return merge(starts, lasts, counts)
 
 
 def start_base_sessions(
@@ -84,8 +97,9 @@ def start_base_sessions(
     pickups = trips.where(F.col("dispatching_base_num").isNotNull() & F.col("pickup_datetime").isNotNull()).select(
         "dispatching_base_num", "pickup_datetime"
     )
+    _, update = _session_functions(GAP_MICROS)
     sessions = pickups.groupBy("dispatching_base_num").applyInPandasWithState(
-        _update_base, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     sink = group_changelog_writer(out, ["dispatching_base_num"])
     writer = sessions.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
