@@ -1,4 +1,4 @@
-"""Command line: ``python -m ridelake {ingest,import,refresh,replay} --config settings.yaml``.
+"""Command line: ``python -m ridelake {ingest,import,refresh,replay,compact} --config settings.yaml``.
 
 * ``ingest``: stream the trip topics into the stored table; ``--once`` drains
   what is available and stops, otherwise a micro-batch runs every 60 seconds.
@@ -6,6 +6,8 @@
 * ``refresh``: recompute and publish the six metric tables from the stored
   table and the two lookups (``--mode overwrite`` or ``append``).
 * ``replay``: publish ``--n`` trips of a Parquet file to the first topic.
+* ``compact``: copy the stored trip table to ``--target`` in files of about
+  ``--rows-per-file`` rows (the source is left as it is).
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from ridelake.operators.reshape import take
 from ridelake.plans.publish_jobs import import_legacy_trips, publish_trips, refresh_metrics
 from ridelake.schema import TRIP_SCHEMA, conform
 from ridelake.settings import load_settings
-from ridelake.sources.tables import read_lookup, read_stored_trips
+from ridelake.sources.tables import read_lookup, read_stored_trips, rewrite_trip_table
 from ridelake.streaming.ingest import start_ingest, start_ingest_with_quarantine
 
 log = logging.getLogger("ridelake")
@@ -28,12 +30,14 @@ log = logging.getLogger("ridelake")
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=("ingest", "import", "refresh", "replay"))
+    parser.add_argument("job", choices=("ingest", "import", "refresh", "replay", "compact"))
     parser.add_argument("--config", required=True)
     parser.add_argument("--once", action="store_true", help="ingest: drain available messages, then stop")
     parser.add_argument("--mode", default="overwrite", choices=("overwrite", "append"), help="refresh: table write mode")
     parser.add_argument("--source", help="import, replay: Parquet trips to import or replay")
     parser.add_argument("--n", type=int, default=20, help="replay: number of trips")
+    parser.add_argument("--target", help="compact: folder for the compacted copy")
+    parser.add_argument("--rows-per-file", type=int, default=5_000_000, help="compact: rows per written file")
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", level=logging.INFO)
     settings = load_settings(args.config)
@@ -73,6 +77,11 @@ def main(argv: list[str] | None = None) -> int:
         licenses = read_lookup(spark, settings.path(settings.licences_table))
         for row in refresh_metrics(spark, trips, zones, licenses, settings.metrics_target(), args.mode).collect():
             log.info("published %s: %d rows", row.table_name, row.row_count)
+    elif args.job == "compact":
+        if not args.target:
+            parser.error("compact needs --target")
+        files = rewrite_trip_table(spark, settings.path(settings.output_table), args.target, args.rows_per_file)
+        log.info("compacted copy written to %s in at most %d files", args.target, files)
     else:
         if not args.source:
             parser.error("replay needs --source")

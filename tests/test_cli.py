@@ -32,6 +32,8 @@ def test_replay_ingest_refresh(spark, sf001):
     assert main(["import", "--config", config, "--source", data.path("legacy_trips")]) == 0
     assert read_stored_trips(spark, f"{root}/backfill").count() == data.legacy().count()
     assert main(["refresh", "--config", config]) == 0
+    assert main(["compact", "--config", config, "--target", f"{root}/compact", "--rows-per-file", "10"]) == 0
+    assert read_stored_trips(spark, f"{root}/compact").count() == 50
     target = FolderTarget(f"{root}/db")
     assert read_table(spark, "top_licenses_by_hour", target).count() > 0
     assert load_settings(config).schema.fieldNames()[0] == "hvfhs_license_num"
