@@ -282,3 +282,39 @@ def test_streaming_quarantine_splits_every_record_once(spark, odd):
     assert_same_rows(spark.read.parquet(f"{root}/bad").collect(), quarantined(records).collect())
     stored = read_stored_trips(spark, f"{root}/trips").count()
     assert stored + spark.read.parquet(f"{root}/bad").count() == records.count()
+
+
+def test_live_tables_over_many_batches_equal_batch_results(spark, odd, monkeypatch):
+    from ridelake.sources.topics import read_topics
+    from ridelake.streaming import live_tables
+
+    monkeypatch.setattr(live_tables, "DEFAULT_FULL_EVERY", 2)
+    data = TripData(spark, odd)
+    records = data.messages().select(*RECORD_COLUMNS)
+    root = tempfile.mkdtemp(prefix="batches-")
+    for part in range(4):
+        records.where(F.pmod(F.col("offset"), F.lit(4)) == part).coalesce(1).write.parquet(f"{root}/topic/part{part}")
+    source = TopicSource(path=f"{root}/topic", options={"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
+
+    def stream():
+        return decode_trips(drop_null_payloads(read_topics(spark, source, TRIP_TOPICS, stream=True)), layout="any")
+
+    live.start_trips_by_pickup_locations(stream(), data.zones(), f"{root}/pick", f"{root}/c1").awaitTermination()
+    live.start_top_licenses_by_hour(stream(), data.licenses(), f"{root}/rank", f"{root}/c2").awaitTermination()
+    live.start_zone_counts_15min(stream(), f"{root}/win", f"{root}/c3").awaitTermination()
+    assert spark.read.parquet(f"{root}/pick").select("batch").distinct().count() >= 4
+    decoded = _batch_decoded(spark, odd)
+    expected_pick = metrics.trips_by_pickup_locations(decoded, data.zones())
+    got_pick = live.read_trips_by_pickup_locations(spark, f"{root}/pick")
+    assert_same_rows(got_pick.collect(), expected_pick.select(*got_pick.columns).collect())
+    assert_same_rows(
+        live.read_top_licenses_by_hour(spark, f"{root}/rank").collect(),
+        metrics.top_licenses_by_hour(decoded, data.licenses()).collect(),
+    )
+    windows = decoded.where(F.col("pickup_datetime").isNotNull()).groupBy(
+        F.window("pickup_datetime", "15 minutes").alias("w"), "PULocationID"
+    ).agg(F.count(F.lit(1)))
+    assert_same_rows(
+        live.read_zone_counts_15min(spark, f"{root}/win").collect(),
+        windows.select("w.start", "w.end", "PULocationID", "count(1)").collect(),
+    )
