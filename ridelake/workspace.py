@@ -18,7 +18,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Lookups at or below this many rows are broadcast to every task; larger ones
 # take a shuffle join instead.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
