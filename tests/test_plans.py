@@ -68,3 +68,19 @@ def test_unmatched_zones_never_shuffle_trips(spark, sf001):
     tree = plan.split("\n\n")[0]
     assert tree.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in tree
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from ridelake.workspace import broadcast_if_small
+
+    left = spark.range(1000).withColumnRenamed("id", "k")
+    lookup = spark.range(50).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan_text(left.join(broadcast_if_small(lookup, max_rows=100), "k"))
+        unhinted = plan_text(left.join(broadcast_if_small(lookup, max_rows=10), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in unhinted and "SortMergeJoin" in unhinted
