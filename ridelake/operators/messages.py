@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.json_codec import BAD_CLASSES, GOOD_CLASSES, classify_payloads, decode_trips, raw_text
-from ridelake.schema import RECORD_COLUMNS, TRIP_FIELDS
+from ridelake.schema import RECORD_COLUMNS, TRIP_FIELD_TYPES, TRIP_FIELDS
 
 RECORD_ID = ("topic", "partition", "offset")
 
@@ -114,3 +114,97 @@ SELECT key, value, topic, partition, "offset", timestamp, timestampType FROM (
   FROM trip_messages WHERE topic IN ('ride-trips', 'ride-trips-replay') AND value IS NOT NULL
 ) WHERE rn = 1
 """
+
+
+# Reference SQL for decoding, built per declared field. Times drop any zone
+# suffix before the cast; wrapped epoch milliseconds are read as UTC.
+_ZONE_SUFFIX_SQL = "'(Z|[+-][0-9][0-9]:?[0-9][0-9])$'"
+_TRIP_PAYLOADS_SQL = """
+  SELECT topic, partition, "offset", try(decode(value)) AS raw FROM trip_messages
+  WHERE topic IN ('ride-trips', 'ride-trips-replay') AND value IS NOT NULL"""
+
+
+def _time_sql(text: str) -> str:
+    return f"TRY_CAST(regexp_replace({text}, {_ZONE_SUFFIX_SQL}, '') AS TIMESTAMP)"
+
+
+def _object_field_sql(name: str, kind: str, doc: str = "t", alias: bool = True) -> str:
+    sql = _object_value_sql(name, kind, doc)
+    return f"{sql} AS {name}" if alias else sql
+
+
+def _object_value_sql(name: str, kind: str, t: str) -> str:
+    path = f"'$.\"{name}\"'"
+    text, json_kind = f"json_extract_string({t}, {path})", f"json_type({t}, {path})"
+    if kind == "str":
+        return text
+    if kind == "timestamp":
+        return f"CASE WHEN {json_kind} = 'VARCHAR' THEN {_time_sql(text)} END"
+    if kind == "int":
+        return f"CASE WHEN {json_kind} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({text} AS INTEGER) END"
+    numeric = "('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')"
+    return f"CASE WHEN {json_kind} IN {numeric} THEN TRY_CAST({text} AS DECIMAL(11,2)) END"
+
+
+def _array_field_sql(index: int, name: str, kind: str, doc: str = "t", alias: bool = True) -> str:
+    sql = _array_value_sql(index, kind, doc)
+    return f"{sql} AS {name}" if alias else sql
+
+
+def _array_value_sql(index: int, kind: str, t: str) -> str:
+    text, json_kind = f"json_extract_string({t}, '$[{index}]')", f"json_type({t}, '$[{index}]')"
+    if kind == "str":
+        return text
+    if kind == "timestamp":
+        wrapped = f"json_extract_string({t}, '$[{index}].\"$date\"')"
+        wrapped_kind = f"json_type({t}, '$[{index}].\"$date\"')"
+        return (
+            f"CASE WHEN {json_kind} = 'OBJECT' AND {wrapped_kind} IN ('UBIGINT', 'BIGINT') "
+            f"THEN make_timestamp(CAST({wrapped} AS BIGINT) * 1000) "
+            f"WHEN {json_kind} = 'OBJECT' AND {wrapped_kind} = 'VARCHAR' THEN {_time_sql(wrapped)} "
+            f"WHEN {json_kind} = 'VARCHAR' THEN {_time_sql(text)} END"
+        )
+    target = "INTEGER" if kind == "int" else "DECIMAL(11,2)"
+    return f"TRY_CAST({text} AS {target})"
+
+
+DECODE_TRIP_MESSAGES_SQL = f"""
+WITH m AS ({_TRIP_PAYLOADS_SQL}
+), o AS (
+  SELECT *, CASE WHEN trim(raw, ' \t\n\r') LIKE '{{%}}' AND json_valid(raw) AND json_type(raw) = 'OBJECT'
+                 THEN raw END AS t FROM m
+)
+SELECT topic, partition, "offset",
+       {", ".join(_object_field_sql(n, k) for n, k in TRIP_FIELD_TYPES)}
+FROM o
+"""
+
+DECODE_POSITIONAL_MESSAGES_SQL = f"""
+WITH m AS ({_TRIP_PAYLOADS_SQL}
+), a AS (
+  SELECT *, CASE WHEN trim(raw, ' \t\n\r') LIKE '[%]' AND json_valid(raw) AND json_type(raw) = 'ARRAY'
+                  AND json_array_length(raw) = 24 THEN raw END AS t FROM m
+)
+SELECT topic, partition, "offset",
+       {", ".join(_array_field_sql(i, n, k) for i, (n, k) in enumerate(TRIP_FIELD_TYPES))}
+FROM a
+"""
+
+DECODE_JSON_TRIPS_SQL = f"""
+WITH m AS ({_TRIP_PAYLOADS_SQL}
+), d AS (
+  SELECT *,
+         CASE WHEN trim(raw, ' \t\n\r') LIKE '{{%}}' AND json_valid(raw) AND json_type(raw) = 'OBJECT'
+              THEN raw END AS obj,
+         CASE WHEN trim(raw, ' \t\n\r') LIKE '[%]' AND json_valid(raw) AND json_type(raw) = 'ARRAY'
+                   AND json_array_length(raw) = 24 THEN raw END AS arr
+  FROM m
+)
+SELECT topic, partition, "offset",
+       {", ".join(
+           f"CASE WHEN arr IS NOT NULL THEN {_array_field_sql(i, n, k, 'arr', False)} "
+           f"ELSE {_object_field_sql(n, k, 'obj', False)} END AS {n}"
+           for i, (n, k) in enumerate(TRIP_FIELD_TYPES)
+       )}
+FROM d
+"""

@@ -22,6 +22,9 @@ CASES = [
     (jobs.union_trips_by_name, reshape.UNION_TRIPS_BY_NAME_SQL),
     (jobs.filter_null_payloads, messages.FILTER_NULL_PAYLOADS_SQL),
     (jobs.dedupe_redelivered_messages, messages.DEDUPE_REDELIVERED_MESSAGES_SQL),
+    (jobs.decode_trip_messages, messages.DECODE_TRIP_MESSAGES_SQL),
+    (jobs.decode_positional_messages, messages.DECODE_POSITIONAL_MESSAGES_SQL),
+    (jobs.decode_json_trips, messages.DECODE_JSON_TRIPS_SQL),
     (jobs.message_validation_report, messages.MESSAGE_VALIDATION_REPORT_SQL),
     (jobs.unmatched_license_trips, reports.UNMATCHED_LICENSE_TRIPS_SQL),
     (jobs.zone_activity, reports.ZONE_ACTIVITY_SQL),
