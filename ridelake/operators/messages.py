@@ -208,3 +208,22 @@ SELECT topic, partition, "offset",
        )}
 FROM d
 """
+
+# Reference SQL: trips as the ingest stores them (decoded, with calendar columns).
+INGEST_TRIP_STREAM_SQL = f"""
+SELECT {", ".join(n for n, _ in TRIP_FIELD_TYPES)},
+       CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS pickup_day_of_week,
+       CAST(day(pickup_datetime) AS INTEGER) AS pickup_day, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       CAST(dayofweek(dropoff_datetime) + 1 AS INTEGER) AS dropoff_day_of_week,
+       CAST(day(dropoff_datetime) AS INTEGER) AS dropoff_day, CAST(hour(dropoff_datetime) AS INTEGER) AS dropoff_hour
+FROM ({DECODE_JSON_TRIPS_SQL}) decoded
+"""
+
+
+def over_decoded_messages(sql: str) -> str:
+    """Run trip-table SQL over the decoded trip messages instead of the stored table."""
+    decoded = f"trip_records AS ({DECODE_JSON_TRIPS_SQL})"
+    body = sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {decoded}, {body[5:]}"
+    return f"WITH {decoded}\n{body}"

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators.messages import drop_null_payloads
+from ridelake.operators import metrics
+from ridelake.operators.messages import INGEST_TRIP_STREAM_SQL, drop_null_payloads, over_decoded_messages
 from ridelake.plans.data import TRIP_TOPICS, TripData
 from ridelake.sources.tables import read_stored_trips
 from ridelake.sources.topics import read_topics
@@ -162,3 +163,12 @@ def stream_topic_partition_throughput(spark: SparkSession, folder: str) -> DataF
 
 # Reference SQL: raw records of the two trip topics.
 READ_TRIP_TOPICS_SQL = "SELECT * FROM trip_messages WHERE topic IN ('ride-trips', 'ride-trips-replay')"
+
+# Reference SQL for the live tables: the batch metric over the decoded messages.
+STREAM_TRIPS_BY_PICKUP_LOCATIONS_SQL = over_decoded_messages(metrics.TRIPS_BY_PICKUP_LOCATIONS_SQL)
+STREAM_TRIPS_BY_DROPOFF_LOCATIONS_SQL = over_decoded_messages(metrics.TRIPS_BY_DROPOFF_LOCATIONS_SQL)
+STREAM_TOP_LICENSES_BY_HOUR_SQL = over_decoded_messages(metrics.TOP_LICENSES_BY_HOUR_SQL)
+STREAM_LICENSE_HOUR_COUNTS_SQL = over_decoded_messages(metrics.TRIPS_BY_LICENSE_HOUR_SQL)
+STREAM_AVG_TIP_BY_TRIP_DISTANCE_SQL = over_decoded_messages(metrics.AVG_TIP_BY_TRIP_DISTANCE_SQL)
+STREAM_AVG_TIP_BY_TRIP_DURATION_SQL = over_decoded_messages(metrics.AVG_TIP_BY_TRIP_DURATION_SQL)
+STREAM_AVG_TIP_BY_TRIP_SPEED_SQL = over_decoded_messages(metrics.AVG_TIP_BY_TRIP_SPEED_SQL)

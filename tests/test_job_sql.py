@@ -1,9 +1,10 @@
-"""Writing and reading jobs against reference SQL."""
+"""Writing, reading and streaming jobs against reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
+from ridelake.operators import messages
 from ridelake.plans import publish_jobs, stream_jobs
 from tests.conftest import assert_same_rows, duck
 
@@ -12,6 +13,15 @@ CASES = [
     (publish_jobs.write_trips_partitioned, publish_jobs.WRITE_TRIPS_PARTITIONED_SQL),
     (publish_jobs.publish_metric_table, publish_jobs.PUBLISH_METRIC_TABLE_SQL),
     (stream_jobs.read_trip_topics, stream_jobs.READ_TRIP_TOPICS_SQL),
+    (stream_jobs.ingest_trip_stream_once, messages.INGEST_TRIP_STREAM_SQL),
+    (stream_jobs.ingest_trip_stream, messages.INGEST_TRIP_STREAM_SQL),
+    (stream_jobs.stream_trips_by_pickup_locations, stream_jobs.STREAM_TRIPS_BY_PICKUP_LOCATIONS_SQL),
+    (stream_jobs.stream_trips_by_dropoff_locations, stream_jobs.STREAM_TRIPS_BY_DROPOFF_LOCATIONS_SQL),
+    (stream_jobs.stream_top_licenses_by_hour, stream_jobs.STREAM_TOP_LICENSES_BY_HOUR_SQL),
+    (stream_jobs.stream_license_hour_counts, stream_jobs.STREAM_LICENSE_HOUR_COUNTS_SQL),
+    (stream_jobs.stream_avg_tip_by_trip_distance, stream_jobs.STREAM_AVG_TIP_BY_TRIP_DISTANCE_SQL),
+    (stream_jobs.stream_avg_tip_by_trip_duration, stream_jobs.STREAM_AVG_TIP_BY_TRIP_DURATION_SQL),
+    (stream_jobs.stream_avg_tip_by_trip_speed, stream_jobs.STREAM_AVG_TIP_BY_TRIP_SPEED_SQL),
 ]
 
 
