@@ -172,3 +172,41 @@ STREAM_LICENSE_HOUR_COUNTS_SQL = over_decoded_messages(metrics.TRIPS_BY_LICENSE_
 STREAM_AVG_TIP_BY_TRIP_DISTANCE_SQL = over_decoded_messages(metrics.AVG_TIP_BY_TRIP_DISTANCE_SQL)
 STREAM_AVG_TIP_BY_TRIP_DURATION_SQL = over_decoded_messages(metrics.AVG_TIP_BY_TRIP_DURATION_SQL)
 STREAM_AVG_TIP_BY_TRIP_SPEED_SQL = over_decoded_messages(metrics.AVG_TIP_BY_TRIP_SPEED_SQL)
+
+STREAM_ZONE_COUNTS_15MIN_SQL = over_decoded_messages("""
+SELECT time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE AS window_end,
+       PULocationID, count(*) AS trips
+FROM trip_records WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+STREAM_DEDUPE_MESSAGES_SQL = """
+SELECT value, count(*) AS copies, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM trip_messages WHERE topic IN ('ride-trips', 'ride-trips-replay') AND value IS NOT NULL
+GROUP BY value
+"""
+
+STREAM_TOPIC_PARTITION_THROUGHPUT_SQL = """
+SELECT topic, partition, date_trunc('minute', timestamp) AS minute, count(*) AS records,
+       coalesce(sum(octet_length(value)), 0) AS payload_bytes
+FROM trip_messages GROUP BY 1, 2, 3
+"""
+
+# Sessions as gaps and islands: a pickup 30 minutes or more after the
+# previous one of its base starts a new session.
+STREAM_BASE_SESSIONS_SQL = over_decoded_messages("""
+WITH p AS (
+  SELECT dispatching_base_num AS base, pickup_datetime AS t,
+         CASE WHEN lag(pickup_datetime) OVER (PARTITION BY dispatching_base_num ORDER BY pickup_datetime) IS NULL
+                OR pickup_datetime - lag(pickup_datetime) OVER (PARTITION BY dispatching_base_num ORDER BY pickup_datetime)
+                   >= INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM trip_records WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY base ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM p
+)
+SELECT base AS dispatching_base_num, min(t) AS session_start, max(t) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS trips
+FROM s GROUP BY base, n
+""")

@@ -22,6 +22,10 @@ CASES = [
     (stream_jobs.stream_avg_tip_by_trip_distance, stream_jobs.STREAM_AVG_TIP_BY_TRIP_DISTANCE_SQL),
     (stream_jobs.stream_avg_tip_by_trip_duration, stream_jobs.STREAM_AVG_TIP_BY_TRIP_DURATION_SQL),
     (stream_jobs.stream_avg_tip_by_trip_speed, stream_jobs.STREAM_AVG_TIP_BY_TRIP_SPEED_SQL),
+    (stream_jobs.stream_zone_counts_15min, stream_jobs.STREAM_ZONE_COUNTS_15MIN_SQL),
+    (stream_jobs.stream_dedupe_messages, stream_jobs.STREAM_DEDUPE_MESSAGES_SQL),
+    (stream_jobs.stream_topic_partition_throughput, stream_jobs.STREAM_TOPIC_PARTITION_THROUGHPUT_SQL),
+    (stream_jobs.stream_base_sessions, stream_jobs.STREAM_BASE_SESSIONS_SQL),
 ]
 
 
