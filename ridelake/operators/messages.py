@@ -190,8 +190,17 @@ SELECT topic, partition, "offset",
 FROM a
 """
 
-DECODE_JSON_TRIPS_SQL = f"""
-WITH m AS ({_TRIP_PAYLOADS_SQL}
+def decoded_messages_sql(extra: str = "") -> str:
+    """SQL decoding trip-topic payloads by their own layout; ``extra`` adds record columns."""
+    carried = f", {extra}" if extra else ""
+    payloads = _TRIP_PAYLOADS_SQL.replace('"offset", try(decode(value))', f'"offset"{carried}, try(decode(value))')
+    fields = ", ".join(
+        f"CASE WHEN arr IS NOT NULL THEN {_array_field_sql(i, n, k, 'arr', False)} "
+        f"ELSE {_object_field_sql(n, k, 'obj', False)} END AS {n}"
+        for i, (n, k) in enumerate(TRIP_FIELD_TYPES)
+    )
+    return f"""
+WITH m AS ({payloads}
 ), d AS (
   SELECT *,
          CASE WHEN trim(raw, ' \t\n\r') LIKE '{{%}}' AND json_valid(raw) AND json_type(raw) = 'OBJECT'
@@ -200,15 +209,13 @@ WITH m AS ({_TRIP_PAYLOADS_SQL}
                    AND json_array_length(raw) = 24 THEN raw END AS arr
   FROM m
 )
-SELECT topic, partition, "offset",
-       {", ".join(
-           f"CASE WHEN arr IS NOT NULL THEN {_array_field_sql(i, n, k, 'arr', False)} "
-           f"ELSE {_object_field_sql(n, k, 'obj', False)} END AS {n}"
-           for i, (n, k) in enumerate(TRIP_FIELD_TYPES)
-       )}
+SELECT topic, partition, "offset"{carried}, {fields}
 FROM d
 """
 
+
+DECODE_JSON_TRIPS_SQL = decoded_messages_sql()
+
 # Reference SQL: trips as the ingest stores them (decoded, with calendar columns).
 INGEST_TRIP_STREAM_SQL = f"""
 SELECT {", ".join(n for n, _ in TRIP_FIELD_TYPES)},

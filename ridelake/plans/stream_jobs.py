@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import metrics
-from ridelake.operators.messages import INGEST_TRIP_STREAM_SQL, drop_null_payloads, over_decoded_messages
+from ridelake.operators.messages import (
+    INGEST_TRIP_STREAM_SQL,
+    decoded_messages_sql,
+    drop_null_payloads,
+    over_decoded_messages,
+)
 from ridelake.plans.data import TRIP_TOPICS, TripData
 from ridelake.sources.tables import read_stored_trips
 from ridelake.sources.topics import read_topics
@@ -210,3 +215,11 @@ SELECT base AS dispatching_base_num, min(t) AS session_start, max(t) + INTERVAL
        count(*) AS trips
 FROM s GROUP BY base, n
 """)
+
+STREAM_LATE_MESSAGE_REPORT_SQL = f"""
+WITH r AS ({decoded_messages_sql("timestamp")})
+SELECT topic, CAST(dropoff_datetime AS DATE) AS dropoff_date, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(timestamp) - epoch_us(dropoff_datetime) > 3600000000) AS late,
+       max(CAST(epoch_us(timestamp) - epoch_us(dropoff_datetime) AS DOUBLE) / 1e6) AS max_lateness_seconds
+FROM r WHERE dropoff_datetime IS NOT NULL GROUP BY 1, 2
+"""

@@ -26,6 +26,7 @@ CASES = [
     (stream_jobs.stream_dedupe_messages, stream_jobs.STREAM_DEDUPE_MESSAGES_SQL),
     (stream_jobs.stream_topic_partition_throughput, stream_jobs.STREAM_TOPIC_PARTITION_THROUGHPUT_SQL),
     (stream_jobs.stream_base_sessions, stream_jobs.STREAM_BASE_SESSIONS_SQL),
+    (stream_jobs.stream_late_message_report, stream_jobs.STREAM_LATE_MESSAGE_REPORT_SQL),
 ]
 
 
