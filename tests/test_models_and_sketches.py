@@ -160,3 +160,10 @@ def test_clusters_explain_hourly_profiles(spark, sf001):
     )
     assert within < 0.8 * total
     assert (rows["peak_hour"].between(0, 23)).all()
+
+
+def test_forecast_matches_reference_sql(spark, odd):
+    from tests.conftest import assert_same_rows, duck
+
+    got = model_jobs.zone_hourly_demand_forecast(spark, odd).collect()
+    assert_same_rows(got, duck(odd).execute(learning.ZONE_HOURLY_DEMAND_FORECAST_SQL).fetchall())
