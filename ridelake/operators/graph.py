@@ -153,3 +153,27 @@ def zone_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     return labels.join(sizes, "comp").select(
         F.col("node").cast("int").alias("zone_id"), F.col("comp").cast("int").alias("component"), "size"
     )
+
+
+# Reference SQL (DuckDB): reachability over links of at least five trips, each
+# zone labelled with the smallest zone it reaches.
+ZONE_CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT PULocationID AS node FROM trip_records WHERE PULocationID IS NOT NULL
+  UNION SELECT DOLocationID FROM trip_records WHERE DOLocationID IS NOT NULL
+), links AS (
+  SELECT least(PULocationID, DOLocationID) AS a, greatest(PULocationID, DOLocationID) AS b
+  FROM trip_records
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND PULocationID <> DOLocationID
+  GROUP BY 1, 2 HAVING count(*) >= 5
+), edges AS (
+  SELECT a AS src, b AS dst FROM links UNION ALL SELECT b, a FROM links
+), reach(node, label) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node
+), labelled AS (
+  SELECT node, min(label) AS component FROM reach GROUP BY node
+)
+SELECT node AS zone_id, component, count(*) OVER (PARTITION BY component) AS size FROM labelled
+"""

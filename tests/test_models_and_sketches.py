@@ -167,3 +167,11 @@ def test_forecast_matches_reference_sql(spark, odd):
 
     got = model_jobs.zone_hourly_demand_forecast(spark, odd).collect()
     assert_same_rows(got, duck(odd).execute(learning.ZONE_HOURLY_DEMAND_FORECAST_SQL).fetchall())
+
+
+def test_components_match_reference_sql(spark, odd):
+    from ridelake.operators import graph
+    from tests.conftest import assert_same_rows, duck
+
+    got = model_jobs.zone_connected_components(spark, odd).collect()
+    assert_same_rows(got, duck(odd).execute(graph.ZONE_CONNECTED_COMPONENTS_SQL).fetchall())
