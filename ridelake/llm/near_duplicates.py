@@ -169,7 +169,9 @@ def _group_buckets(spark: SparkSession, buckets: DataFrame, sets: DataFrame, per
     found, turn = 0, 0
     while True:
         here = f"{folder}/turn-{turn}"
-        placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = buckets.withColumn("component", F.col("node"))
+        if turn:
+            placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("many"))
         sizes = (
             parts.groupBy("bucket")
