@@ -20,10 +20,7 @@ MIN_LANGUAGE_SCORE = 0.25
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules. Null, empty and very short texts go."""
-    judged = quality.judge_quality(docs, quality.language_histograms(docs))
-    # Repeating a row once or not at all, instead of filtering, keeps Spark from
-    # moving the whole chain of measurements into one filter condition.
-    return judged.select(F.explode(F.array_repeat("row", F.col("kept").cast("int"))).alias("row")).select("row.*")
+    return quality.judge_quality(docs).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,9 +56,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and quality verdict for every document."""
-    docs = _table(spark, folder, "documents")
-    judged = quality.judge_quality(docs, quality.language_histograms(docs))
-    return judged.select("row.doc_id", *(c for c in judged.columns if c != "row"))
+    judged = quality.judge_quality(_table(spark, folder, "documents"), "doc_id")
+    return judged.select("row.doc_id", *judged.columns[1:])
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.workspace import new_work_dir
+
 GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words
@@ -62,37 +64,14 @@ def _word_shares(words: Column, n_words: Column) -> Column:
     return F.concat(shares, F.array((n_words - F.size(words)) / whole))
 
 
-def _with_histograms(docs: DataFrame, *keep: str) -> DataFrame:
-    """Words, their number and characters, and both histograms, next to the columns ``keep``."""
-    words = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("words", split_words(F.col("text")))
-    sized = words.withColumns(
-        {
-            "n_words": F.size("words"),
-            "word_chars": F.length(F.array_join("words", "")),
-            "common": F.filter("words", lambda w: F.lower(w).isin(*COMMON_WORDS)),
-        }
-    ).withColumn("common", F.transform("common", F.lower))
-    return sized.select(
-        *keep,
-        "text",
-        "words",
-        "n_words",
-        "word_chars",
-        _char_shares(F.col("text"), F.col("word_chars")).alias("char_shares"),
-        _word_shares(F.col("common"), F.col("n_words")).alias("word_shares"),
-    )
-
-
-def language_histograms(docs: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+def language_histograms(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Mean character and common-word histogram of the documents of each ``lang``.
 
-    Learned from all documents of at least ``MIN_JUDGED_WORDS`` words.
+    Learned from all measured documents of at least ``MIN_JUDGED_WORDS`` words.
     Languages with under one percent of those are left out, so at most a
     hundred remain however many labels occur.
     """
-    long = _with_histograms(docs.select("lang", "text").where(F.col("lang").isNotNull()), "lang").where(
-        F.col("n_words") >= MIN_JUDGED_WORDS
-    )
+    long = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= MIN_JUDGED_WORDS))
     shares = long.select("lang", F.posexplode(F.concat("char_shares", "word_shares")).alias("place", "share"))
     means = shares.groupBy("lang", "place").agg(F.avg("share").alias("share"), F.count("*").alias("documents")).collect()
     histograms: dict[str, dict[int, float]] = {}
@@ -117,21 +96,21 @@ def _distance(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t), F.lit(0.0)))
 
 
-def judge_quality(docs: DataFrame, histograms: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
-    """Every row of ``docs`` as the struct ``row``, with its measurements and verdict.
-
-    Adds ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
-    ``n_dup_lines``, lines with a word that equal an earlier line;
-    ``n_repeat_words``, words inside a five-word window that occurs more than
-    once; ``base_failed``; ``distance``, the mean of both histogram distances
-    to the nearest language; and ``kept``. A null text counts as empty and
-    fails. With no histograms to compare with, the base rules decide alone.
-    """
-    measured = _with_histograms(docs.select(F.struct("*").alias("row"), "text"), "row")
+def measure_quality(docs: DataFrame, *keep: str) -> DataFrame:
+    """Columns ``keep`` (default all) of ``docs`` as the struct ``row``, with ``lang``, counts and histograms."""
+    texts = docs.select(F.struct(*(keep or "*")).alias("row"), F.col("lang").alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    split = texts.withColumn("words", split_words(F.col("text")))
+    sized = split.withColumns(
+        {
+            "n_words": F.size("words"),
+            "word_chars": F.length(F.array_join("words", "")),
+            "common": F.transform(F.filter("words", lambda w: F.lower(w).isin(*COMMON_WORDS)), F.lower),
+        }
+    )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     shifted = F.arrays_zip("words", *(F.slice("words", F.lit(i + 1), F.size("words")) for i in range(1, WINDOW)))
     windows = F.slice(shifted, F.lit(1), F.greatest(F.col("n_words") - (WINDOW - 1), F.lit(0)))
-    counted = measured.withColumns({"lines": lines, "windows": F.transform(windows, lambda w: F.xxhash64(w))})
+    counted = sized.withColumns({"lines": lines, "windows": F.transform(windows, lambda w: F.xxhash64(w))})
     # Windows sorted by content put equal ones side by side. Only texts that
     # have equal windows go through this.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
@@ -146,19 +125,40 @@ def judge_quality(docs: DataFrame, histograms: dict[str, tuple[list[float], list
     covered = F.transform(
         "places", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("places", i + 1) - p, F.lit(WINDOW)))
     )
-    distances = [
-        (_distance(F.col("char_shares"), chars) + _distance(F.col("word_shares"), words)) / 2
-        for chars, words in histograms.values()
-    ]
-    results = places.select(
+    return places.select(
         "row",
+        "lang",
         F.col("n_words").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, n: a + n), F.lit(0)).cast("long").alias("n_repeat_words"),
-        (F.array_min(F.array(*distances)) if distances else F.lit(0.0)).alias("distance"),
+        _char_shares(F.col("text"), F.col("word_chars")).alias("char_shares"),
+        _word_shares(F.col("common"), F.col("n_words")).alias("word_shares"),
     )
+
+
+def judge_quality(docs: DataFrame, *keep: str) -> DataFrame:
+    """Every row of ``docs`` (its columns ``keep``, default all) as the struct ``row``, with its measurements and verdict.
+
+    Adds ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
+    ``n_dup_lines``, lines with a word that equal an earlier line;
+    ``n_repeat_words``, words inside a five-word window that occurs more than
+    once; ``distance``, the mean of both histogram distances to the nearest
+    language; ``base_failed``; and ``kept``. A null text counts as empty and
+    fails. Where no document has a language, the base rules decide alone.
+    The measurements are stored once, then serve the references and the verdict.
+    """
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "quality")
+    measured = measure_quality(docs, *keep)
+    measured.write.parquet(folder)
+    measured = spark.read.schema(measured.schema).parquet(folder)
+    distances = [
+        (_distance(F.col("char_shares"), chars) + _distance(F.col("word_shares"), words)) / 2
+        for chars, words in language_histograms(measured).values()
+    ]
+    nearest = F.array_min(F.array(*distances)) if distances else F.lit(0.0)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    judged = measured.withColumn("distance", nearest).withColumn("base_failed", failed)
     alike = (F.col("n_words") < MIN_JUDGED_WORDS) | (F.col("distance") <= MAX_DISTANCE)
-    return results.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & alike)
+    return judged.withColumn("kept", ~F.col("base_failed") & alike).drop("lang", "char_shares", "word_shares")
