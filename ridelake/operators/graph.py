@@ -9,7 +9,6 @@ iterations.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,26 +31,6 @@ def trip_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-class _Lineage:
-    """Keeps the newest iterate persisted and checkpoints it every few iterations."""
-
-    def __init__(self, spark):
-        checkpoint_root(spark)
-        self.previous: DataFrame | None = None
-        self.iterations = 0
-
-    def keep(self, frame: DataFrame) -> DataFrame:
-        self.iterations += 1
-        if self.iterations % CHECKPOINT_EVERY == 0:
-            frame = frame.checkpoint(eager=True)
-        else:
-            frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        if self.previous is not None:
-            self.previous.unpersist()
-        self.previous = frame
-        return frame
-
-
 def zone_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 1000) -> DataFrame:
     """Weighted PageRank of zones: ``zone_id, pagerank``; ranks sum to 1.
 
@@ -106,6 +85,8 @@ def zone_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e
         ).first()["d"]
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iterations} iterations")
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("node").cast("int").alias("zone_id"), (F.col("r") / F.lit(total)).alias("pagerank"))
 
@@ -118,7 +99,7 @@ def zone_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     min-label propagation; isolated zones are their own component.
     """
     spark = trips.sparkSession
-    lineage = _Lineage(spark)
+    checkpoint_root(spark)
     pairs = trips.where(
         F.col("PULocationID").isNotNull()
         & F.col("DOLocationID").isNotNull()
@@ -130,8 +111,8 @@ def zone_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     both_ways = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    both_ways = both_ways.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = lineage.keep(zone_nodes(trips).select("node", F.col("node").alias("comp")))
+    both_ways = both_ways.checkpoint(eager=True)
+    labels = zone_nodes(trips).select("node", F.col("node").alias("comp")).checkpoint(eager=True)
     while True:
         offers = (
             labels.join(both_ways, labels["node"] == both_ways["src"])
@@ -143,12 +124,12 @@ def zone_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
             F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("comp"),
             F.col("comp").alias("_old"),
         )
-        updated = lineage.keep(updated)
+        # Each step uses the labels twice: without a checkpoint the plan would double every time.
+        updated = updated.checkpoint(eager=True)
         changed = updated.where(F.col("comp") != F.col("_old")).count()
         labels = updated.drop("_old")
         if changed == 0:
             break
-    both_ways.unpersist()
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "comp").select(
         F.col("node").cast("int").alias("zone_id"), F.col("comp").cast("int").alias("component"), "size"
