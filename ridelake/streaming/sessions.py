@@ -1,112 +1,57 @@
-"""Activity sessions of dispatching bases, kept per base in streaming state.
+"""Activity sessions of dispatching bases, kept as counts per quarter of an hour.
 
 A session is a run of pickups in which each pickup is less than the gap after
-the previous one. Late pickups may extend, bridge or split nothing but join
-existing runs, so each base keeps its sessions as (first, last, count)
-intervals in state; a micro-batch merges its new pickups into the intervals
-of the bases it touches and re-emits only those bases' sessions.
+the previous one. Pickups within one quarter of an hour always share a
+session, so the stream keeps only the first, last and number of pickups per
+base and quarter hour, a built-in aggregation that tasks combine before the
+shuffle however busy a base is. Reading joins neighbouring quarters into
+sessions; late pickups just change their quarter and may bridge two runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridelake.streaming.live_tables import current_groups, group_changelog_writer
+from ridelake.functions.calendar import floor_wall_clock, micros_since_epoch
+from ridelake.streaming.live_tables import changelog_writer, current_rows
 
 # Pickups less than this far apart belong to one session (30 minutes).
 GAP_MICROS = 30 * 60 * 1_000_000
-
-STATE_SCHEMA = "starts array<timestamp_ntz>, lasts array<timestamp_ntz>, counts array<bigint>"
-OUTPUT_SCHEMA = (
-    "dispatching_base_num string, session_start timestamp_ntz, session_end timestamp_ntz, trips bigint"
-)
-
-
-def _session_functions(gap_micros: int):
-    """The merge step and the per-base state function, built as closures.
-
-    Closures are shipped to executors by value, so workers need only NumPy
-    and pandas, not this package.
-    """
-
-    def merge(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray):
-        """Merge intervals given as microsecond integers (any order).
-
-        Sorted by start, an interval joins the running session when it starts
-        less than the gap after the latest end so far; vectorized with a
-        running maximum and ``reduceat``. Returns merged starts, ends, counts.
-        """
-        if len(starts) == 0:
-            return starts, lasts, counts
-        order = np.argsort(starts, kind="stable")
-        starts, lasts, counts = starts[order], lasts[order], counts[order]
-        running_end = np.maximum.accumulate(lasts)
-        breaks = np.ones(len(starts), dtype=bool)
-        breaks[1:] = (starts[1:] - running_end[:-1]) >= gap_micros
-        heads = np.flatnonzero(breaks)
-        return starts[heads], np.maximum.reduceat(lasts, heads), np.add.reduceat(counts, heads)
-
-    def micros(values) -> np.ndarray:
-        return np.asarray(values, dtype="datetime64[us]").astype(np.int64)
-
-    def times(values: np.ndarray) -> pd.Series:
-        return pd.Series(values.astype("datetime64[us]"))
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (base,) = key
-        empty = np.array([], dtype=np.int64)
-        new = np.concatenate([micros(batch["pickup_datetime"]) for batch in batches] or [empty])
-        if state.exists:
-            starts, lasts, counts = state.get
-            old_s, old_l, old_n = micros(list(starts)), micros(list(lasts)), np.asarray(counts, dtype=np.int64)
-        else:
-            old_s = old_l = old_n = empty
-        merged_s, merged_l, merged_n = merge(
-            np.concatenate([old_s, new]), np.concatenate([old_l, new]), np.concatenate([old_n, np.ones(len(new), np.int64)])
-        )
-        state.update((list(times(merged_s)), list(times(merged_l)), [int(n) for n in merged_n]))
-        yield pd.DataFrame(
-            {
-                "dispatching_base_num": [base] * len(merged_s),
-                "session_start": times(merged_s),
-                "session_end": times(merged_l + gap_micros),
-                "trips": merged_n.astype(np.int64),
-            }
-        )
-
-    return merge, update
-
-
-def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_micros: int = GAP_MICROS):
-    """Merge session intervals given as microsecond integers (see :func:`_session_functions`)."""
-    merge, _ = _session_functions(gap_micros)
-    return merge(starts, lasts, counts)
+# Must stay below the gap, so that a bucket never spans two sessions.
+BUCKET_SECONDS = 15 * 60
+KEYS = ("dispatching_base_num", "bucket")
 
 
 def start_base_sessions(
     trips: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = "60 seconds"
 ) -> StreamingQuery:
-    """Keep every base's sessions current; each batch writes the touched bases' sessions."""
-    pickups = trips.where(F.col("dispatching_base_num").isNotNull() & F.col("pickup_datetime").isNotNull()).select(
-        "dispatching_base_num", "pickup_datetime"
-    )
-    _, update = _session_functions(GAP_MICROS)
-    sessions = pickups.groupBy("dispatching_base_num").applyInPandasWithState(
-        update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    sink = group_changelog_writer(out, ["dispatching_base_num"])
-    writer = sessions.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    """Keep every base's pickup buckets current; each batch writes the buckets it changed."""
+    pickups = trips.where(F.col("dispatching_base_num").isNotNull() & F.col("pickup_datetime").isNotNull())
+    buckets = pickups.groupBy(
+        "dispatching_base_num", floor_wall_clock("pickup_datetime", BUCKET_SECONDS).alias("bucket")
+    ).agg(F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last"), F.count(F.lit(1)).alias("trips"))
+    writer = buckets.writeStream.outputMode("update").foreachBatch(changelog_writer(out, KEYS))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
+def join_buckets(buckets: DataFrame) -> DataFrame:
+    """Sessions from pickup buckets: ``dispatching_base_num, session_start, session_end, trips``."""
+    in_order = Window.partitionBy("dispatching_base_num").orderBy("bucket")
+    wait = micros_since_epoch("first") - micros_since_epoch(F.lag("last").over(in_order))
+    starts = buckets.withColumn("starts", F.coalesce(wait >= GAP_MICROS, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("session", F.sum("starts").over(in_order))
+    sessions = numbered.groupBy("dispatching_base_num", "session").agg(
+        F.min("first").alias("session_start"),
+        F.timestamp_add("MICROSECOND", F.lit(GAP_MICROS), F.max("last")).alias("session_end"),
+        F.sum("trips").alias("trips"),
+    )
+    return sessions.drop("session")
+
+
 def read_base_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """Sessions of each base from the latest batch that touched the base."""
-    return current_groups(spark, out, ["dispatching_base_num"])
+    """Sessions of each base from the newest state of its buckets."""
+    return join_buckets(current_rows(spark, out, KEYS))

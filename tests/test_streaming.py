@@ -197,23 +197,31 @@ def test_late_pickup_bridges_sessions_across_batches(spark, monkeypatch):
     ]
 
 
-def test_merge_sessions_matches_a_sequential_sweep():
-    import numpy as np
-
-    from ridelake.streaming.sessions import GAP_MICROS, merge_sessions
-
-    rng = np.random.default_rng(5)
-    starts = rng.integers(0, 40 * GAP_MICROS, 500)
-    lasts = starts + rng.integers(0, 2 * GAP_MICROS, 500)
-    counts = rng.integers(1, 5, 500)
-    got = merge_sessions(starts, lasts, counts)
+def test_bucket_sessions_match_a_sequential_sweep(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    from ridelake.functions.calendar import floor_wall_clock
+    from ridelake.streaming.sessions import BUCKET_SECONDS, join_buckets
+
+    # One base holds most pickups; gaps of exactly 30 minutes end a session.
+    draw = random.Random(5)
+    day = datetime(2026, 3, 1)
+    pickups = [("B1" if draw.random() < 0.9 else "B2", day + timedelta(minutes=15 * draw.randrange(1500))) for _ in range(600)]
+    made = spark.createDataFrame(pickups, "dispatching_base_num string, at timestamp_ntz")
+    buckets = made.groupBy("dispatching_base_num", floor_wall_clock("at", BUCKET_SECONDS).alias("bucket")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("trips")
+    )
+    got = sorted(tuple(r) for r in join_buckets(buckets).select("dispatching_base_num", "session_start", "session_end", "trips").collect())
     expected = []
-    for s, l, n in sorted(zip(starts, lasts, counts)):
-        if expected and s - expected[-1][1] < GAP_MICROS:
-            expected[-1] = [expected[-1][0], max(expected[-1][1], l), expected[-1][2] + n]
+    for base, at in sorted(pickups):
+        if expected and expected[-1][0] == base and at < expected[-1][2]:
+            expected[-1] = (base, expected[-1][1], at + timedelta(minutes=30), expected[-1][3] + 1)
         else:
-            expected.append([s, l, n])
-    assert [list(map(int, t)) for t in zip(*got)] == [list(map(int, e)) for e in expected]
+            expected.append((base, at, at + timedelta(minutes=30), 1))
+    assert got == expected
 
 
 def test_changelog_with_full_tables_over_many_batches(spark, sf001, monkeypatch):
