@@ -53,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
             once=args.once,
             partition_key=settings.partition_key,
         )
+        # If one of the two fails, awaiting any of them raises its error at once.
+        while any(query.isActive for query in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
         for query in queries:
             query.awaitTermination()
     elif args.job == "ingest":

@@ -60,7 +60,8 @@ def payload_text(value: str | Column = "value") -> Column:
 
 def time_from_text(text: Column) -> Column:
     """ISO date-time text (``T`` or space, optional fraction and zone) to wall clock."""
-    return text.try_cast(TimestampNTZType())
+    # A bare number would be read as a year.
+    return F.when(text.rlike(r"^\s*\d{4}-\d"), text.try_cast(TimestampNTZType()))
 
 
 def time_from_element(element: Column) -> Column:
@@ -85,6 +86,24 @@ _SPACE_HEX = ("20", "09", "0A", "0D")
 OPEN_OBJECT, CLOSE_OBJECT, OPEN_ARRAY, CLOSE_ARRAY = "7B", "7D", "5B", "5D"
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_document(text: Column) -> Column:
+    """Whether ``text`` is exactly one complete JSON document.
+
+    JSON functions stop reading where a first document ends. Put inside
+    brackets, text that holds more or less than one document gives another
+    number of elements or none; put inside an object, text that closes the
+    brackets itself is found out.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    wrapped = F.from_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, bad string", _STRICT | {"columnNameOfCorruptRecord": "bad"}
+    )
+    return F.coalesce((F.size(elements) == 1) & wrapped["bad"].isNull(), F.lit(False))
+
+
 def _char_hex(text: Column) -> Column:
     return F.hex(F.encode(text, "UTF-8"))
 
@@ -144,11 +163,10 @@ def decode_trips(
     # The payload's edge bytes are computed once, as columns.
     raw = F.col(value)
     df = df.select(*kept, payload_text(value).alias("_text"), first_char(raw).alias("_lead"), last_char(raw).alias("_tail"))
-    text, lead, tail = F.col("_text"), F.col("_lead"), F.col("_tail")
-    # A document must open and close with the same bracket: JSON functions
-    # would otherwise accept text trailing a complete object or array.
-    as_object = F.when(_brackets(lead, tail, OPEN_OBJECT, CLOSE_OBJECT), F.from_json(text, object_schema))
-    as_array = F.when(_brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY), F.from_json(text, "array<string>"))
+    df = df.withColumn("_whole", is_one_document(F.col("_text")))
+    text, lead, tail, whole = F.col("_text"), F.col("_lead"), F.col("_tail"), F.col("_whole")
+    as_object = F.when(whole & _brackets(lead, tail, OPEN_OBJECT, CLOSE_OBJECT), F.from_json(text, object_schema))
+    as_array = F.when(whole & _brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY), F.from_json(text, "array<string>"))
     if layout == "object":
         parsed = [as_object.alias("_object"), F.lit(None).cast("array<string>").alias("_elements")]
     elif layout == "positional":
@@ -192,7 +210,7 @@ def payload_class(value: str | Column = "value") -> Column:
     col = F.col(value) if isinstance(value, str) else value
     text = payload_text(col)
     lead, tail = first_char(col), last_char(col)
-    return _class_of(col, text, lead, _object_keys(text, lead, tail), _array_length(text, lead, tail))
+    return _class_of(col, text, lead, is_one_document(text), _object_keys(text, lead, tail), _array_length(text, lead, tail))
 
 
 def _object_keys(text: Column, lead: Column, tail: Column) -> Column:
@@ -205,20 +223,14 @@ def _array_length(text: Column, lead: Column, tail: Column) -> Column:
     return F.when(_brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY), F.json_array_length(text))
 
 
-def _class_of(col: Column, text: Column, lead: Column, keys: Column, array_length: Column) -> Column:
-    # The bracket characters picked the one parser worth running; the full
-    # validity parse only runs for payloads that are neither.
-    # Text opening a bracket it does not close (trailing text, truncation) is not JSON.
-    bracketed = lead.isin(OPEN_OBJECT, OPEN_ARRAY)
-    scalar = F.when(~bracketed, F.try_parse_json(text))
-    is_json = keys.isNotNull() | array_length.isNotNull() | scalar.isNotNull()
+def _class_of(col: Column, text: Column, lead: Column, whole: Column, keys: Column, array_length: Column) -> Column:
     declared = F.array(*[F.lit(n) for n in TRIP_FIELDS])
     # Blank: nothing left after JSON white space, or other white space only.
     blank = (lead == F.lit("")) | (lead.isin("0C", "0B") & text.rlike(r"^\s*$"))
     return (
         F.when(col.isNull(), F.lit(CLASS_NULL))
         .when(blank, F.lit(CLASS_EMPTY))
-        .when(~is_json, F.lit(CLASS_NOT_JSON))
+        .when(~whole, F.lit(CLASS_NOT_JSON))
         .when(keys.isNotNull(), F.when(F.arrays_overlap(keys, declared), F.lit(CLASS_OBJECT)).otherwise(F.lit(CLASS_NO_FIELDS)))
         .when(array_length == len(TRIP_FIELDS), F.lit(CLASS_ARRAY))
         .otherwise(F.lit(CLASS_WRONG_SHAPE))
@@ -234,9 +246,10 @@ def classify_payloads(df: DataFrame, value: str = "value", output: str = "class"
     text, lead, tail = F.col("_text"), F.col("_lead"), F.col("_tail")
     staged = df.withColumn("_text", payload_text(value))
     staged = staged.withColumns({"_lead": first_char(F.col(value)), "_tail": last_char(F.col(value))})
+    staged = staged.withColumn("_whole", is_one_document(text))
     staged = staged.withColumns({"_keys": _object_keys(text, lead, tail), "_length": _array_length(text, lead, tail)})
-    classified = staged.withColumn(output, _class_of(F.col(value), text, lead, F.col("_keys"), F.col("_length")))
-    return classified.drop("_text", "_lead", "_tail", "_keys", "_length")
+    classified = staged.withColumn(output, _class_of(F.col(value), text, lead, F.col("_whole"), F.col("_keys"), F.col("_length")))
+    return classified.drop("_text", "_lead", "_tail", "_whole", "_keys", "_length")
 
 
 def raw_text(value: str | Column = "value") -> Column:

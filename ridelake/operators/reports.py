@@ -173,7 +173,7 @@ def pickup_wait_by_zone(trips: DataFrame) -> DataFrame:
     )
     return waits.groupBy("PULocationID").agg(
         _count().alias("trips"),
-        (_exact_mean(F.col("wait")) / F.lit(1e6)).alias("avg_wait_seconds"),
+        (_exact_mean(F.col("wait").cast("decimal(38,0)")) / F.lit(1e6)).alias("avg_wait_seconds"),
         (F.max("wait").cast("double") / F.lit(1e6)).alias("max_wait_seconds"),
     )
 

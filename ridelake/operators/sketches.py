@@ -61,7 +61,10 @@ def frequent_zone_pairs(trips: DataFrame, share: float = 0.005) -> DataFrame:
 def sample_trips(trips: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    Every license code is therefore sampled at the same rate. The same seed
-    over the same input files gives the same sample.
+    Every license code is therefore sampled at the same rate. The draw depends
+    on the seed and the row's place in its Parquet file, so the same files give
+    the same sample however Spark splits them, and repeated rows are drawn
+    one by one. ``trips`` must come straight from files.
     """
-    return trips.where(F.rand(seed) < F.lit(fraction))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return trips.where(F.shiftrightunsigned(place, 11) < F.lit(int(fraction * 2**53)))

@@ -94,7 +94,7 @@ def split_messages(records: DataFrame, table_path: str, quarantine_path: str) ->
     appended to ``quarantine_path`` with their reason and payload text. Both
     writes classify the records with the same deterministic expression, so
     every record lands in exactly one of them. The two counts come from one
-    more aggregation over the classes (no payload is parsed for it).
+    more pass over the classes.
     """
     classified = messages.classify(records)
     is_good = F.col("class").isin(list(GOOD_CLASSES))

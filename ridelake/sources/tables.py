@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ridelake.functions.calendar import add_calendar_columns
 from ridelake.schema import (
@@ -15,6 +16,7 @@ from ridelake.schema import (
     TRIP_SCHEMA,
     conform,
 )
+from ridelake.workspace import broadcast_if_small
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -36,6 +38,16 @@ def read_trip_table(spark: SparkSession, path: str, rename_legacy: bool = False)
     return conform(df, TRIP_SCHEMA)
 
 
+# Spark stores a null and an empty partition value in the same directory. This
+# column of the stored files tells them apart.
+EMPTY_KEY = "partition_key_is_empty"
+
+
+def mark_empty_key(df: DataFrame, partition_key: str = PARTITION_KEY) -> DataFrame:
+    """``df`` with the column that lets an empty partition value be read back as such."""
+    return df.withColumn(EMPTY_KEY, F.col(partition_key) == "")
+
+
 def read_stored_trips(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """Read the partitioned trip table (and any backfill tables) as one frame.
 
@@ -45,10 +57,10 @@ def read_stored_trips(spark: SparkSession, path: str, *more_paths: str) -> DataF
     streaming ingest (read through its commit log) and batch-written backfill
     tables are all seen whole.
     """
-    frames = [
-        spark.read.schema(STORED_TRIP_SCHEMA).parquet(p).select(*[F.col(c) for c in STORED_TRIP_COLUMNS])
-        for p in (path, *more_paths)
-    ]
+    schema = StructType([*STORED_TRIP_SCHEMA.fields, StructField(EMPTY_KEY, BooleanType())])
+    key = F.when(F.col(EMPTY_KEY), F.lit("")).otherwise(F.col(PARTITION_KEY)).alias(PARTITION_KEY)
+    columns = [key if c == PARTITION_KEY else F.col(c) for c in STORED_TRIP_COLUMNS]
+    frames = [spark.read.schema(schema).parquet(p).select(*columns) for p in (path, *more_paths)]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -88,7 +100,7 @@ def append_trips(df: DataFrame, path: str, partition_key: str = PARTITION_KEY, m
             f"{path} is written by a streaming file sink; batch-appended files would be invisible to its readers. "
             "Append to a separate backfill table and read both with read_stored_trips(spark, stream_path, backfill_path)."
         )
-    writer = df.write.mode("append").partitionBy(partition_key)
+    writer = mark_empty_key(df, partition_key).write.mode("append").partitionBy(partition_key)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
@@ -103,21 +115,17 @@ def rewrite_trip_table(
     a compacted copy (the source is left untouched). Each license value gets
     ``ceil(rows / rows_per_file)`` files: rows are hashed into that many
     buckets, so a license holding half the trips is written by many tasks
-    and the others by few. Only the per-license row counts (one row per
-    license value) reach the driver. Returns the number of files planned.
+    and the others by few. Returns the number of files planned.
     """
     trips = read_stored_trips(spark, source)
-    sizes = trips.groupBy(partition_key).agg(F.count(F.lit(1)).alias("n")).collect()
-    files = {row[partition_key]: max(1, -(-row["n"] // rows_per_file)) for row in sizes}
-    if not files:
+    sizes = trips.groupBy(F.col(partition_key).alias("of_key")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files"))
+    total = sizes.agg(F.sum("files")).first()[0]
+    if not total:
         return 0
-    known = {k: v for k, v in files.items() if k is not None}
-    per_key = F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))]) if known else None
-    buckets = F.coalesce(per_key[F.col(partition_key)] if per_key is not None else F.lit(None), F.lit(files.get(None, 1)))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in STORED_TRIP_COLUMNS]), buckets)
-    total = sum(files.values())
+    sized = trips.join(broadcast_if_small(sizes), F.col(partition_key).eqNullSafe(F.col("of_key")))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in STORED_TRIP_COLUMNS]), F.col("files"))
     (
-        trips.repartition(total, F.col(partition_key), salt)
+        mark_empty_key(sized.repartition(total, F.col(partition_key), salt).drop("of_key", "files"), partition_key)
         .write.mode("errorifexists")
         .partitionBy(partition_key)
         .parquet(target)

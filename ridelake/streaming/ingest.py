@@ -21,7 +21,7 @@ from ridelake.functions.calendar import add_calendar_columns
 from ridelake.functions.json_codec import GOOD_CLASSES, classify_payloads, decode_trips, raw_text
 from ridelake.operators.messages import drop_null_payloads
 from ridelake.schema import CALENDAR_COLUMNS, PARTITION_KEY, TRIP_SCHEMA
-from ridelake.sources.tables import append_trips
+from ridelake.sources.tables import append_trips, mark_empty_key
 from ridelake.sources.topics import TopicSource, read_topics
 
 DEFAULT_INTERVAL = "60 seconds"
@@ -70,7 +70,7 @@ def start_ingest(
     rows = stored_trip_rows(decoded_trip_stream(spark, source, topics, schema=schema), schema)
     if exactly_once:
         writer = (
-            rows.writeStream.format("parquet")
+            mark_empty_key(rows, partition_key).writeStream.format("parquet")
             .partitionBy(partition_key)
             .option("path", table_path)
             .outputMode("append")
@@ -144,7 +144,7 @@ def start_ingest_with_quarantine(
     )
     queries = []
     for frame, path, name, partitions in (
-        (trips, table_path, "trips", [partition_key]),
+        (mark_empty_key(trips, partition_key), table_path, "trips", [partition_key]),
         (bad, quarantine_path, "quarantine", []),
     ):
         writer = frame.writeStream.format("parquet").option("path", path).outputMode("append")
