@@ -42,7 +42,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def _key():
-    return F.xxhash64(F.lit(SEED), "doc_id")
+    """A document's place in the seeded order, from 0 to below 2^63."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id"), 1)
 
 
 def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -74,7 +75,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
     # The running total over all documents of a source, in two steps: over
     # 4,096 ranges of keys, then over the documents of the one range in which
     # the goal is reached. No task sorts a whole source.
-    keyed = sizes.withColumn("key", _key()).withColumn("range", F.shiftright("key", 52))
+    keyed = sizes.withColumn("key", _key()).withColumn("range", F.shiftright("key", 51))
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
     reached = with_goal(ranges.withColumn("upto", upto), goals, "goal").where(F.col("upto") > F.col("goal"))
@@ -90,7 +91,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
         .agg(F.max(F.when(fits, F.col("key"))).alias("last"), F.max(F.when(fits, F.col("running"))).alias("more"))
         .select(
             "source",
-            F.coalesce("last", F.shiftleft(F.col("edge").cast("long"), 52) - 1).alias("last_key"),
+            F.coalesce("last", F.shiftleft(F.col("edge").cast("long"), 51) - 1).alias("last_key"),
             (F.col("goal") - F.col("before") - F.coalesce("more", F.lit(0))).alias("gap"),
         )
         .collect()

@@ -137,6 +137,8 @@ def test_mix_meets_targets(spark, docs, none):
         own = [r for r in taken if r.source == source]
         assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 20
         assert max(r.copies for r in own) <= 2
+    many = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit(1).cast("long").alias("size"))
+    assert mixing.apply_mix(many, mixing.plan_mix(many, share=1e-5)).agg(F.sum("copies")).first()[0] == 0
     assert mixing.apply_mix(docs, mixing.plan_mix(mixing.document_sizes(docs))).count() == docs.count()
     assert mixing.apply_mix(none, mixing.plan_mix(mixing.document_sizes(none))).count() == 0
 
