@@ -7,9 +7,9 @@ documents that agree in a band are compared on their full sets, and documents
 linked directly or through others form a group.
 
 Documents with equal sets are one node from the start. Within a large band
-bucket, documents are first compared with one of them; only those still in
-different groups are then compared with each other. That gives the same groups
-as comparing all pairs, without making them.
+bucket, documents are first compared with one of them. Those still apart from
+the largest group there are then searched for links in blocks, each block
+within one task, so no table of pairs is made.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ BANDS, BAND_VALUES = 45, 6
 SEED = 11
 # Up to this many open comparisons per document, a bucket is compared in full.
 FULL_COMPARISONS = 8
+# Once a turn links fewer than this share of the documents left, they are searched in blocks.
+MIN_PROGRESS = 0.1
+# Blocks hold about this many shingles.
+BLOCK_SHINGLES = 250_000
 
 
 def shingle_set(text: Column, words: int) -> Column:
@@ -183,12 +188,14 @@ def _group_buckets(spark: SparkSession, buckets: DataFrame, sets: DataFrame, per
             .withColumn("open", (F.col("members").cast("double") * F.col("members") - F.col("squares")) / 2)
             .where("open > 0")
         )
-        # Once a turn links nothing new, the buckets left hold unlike documents and are compared in full.
-        stalled = turn > 0 and found == 0
-        full = F.lit(stalled) | (F.col("open") <= FULL_COMPARISONS * F.col("members"))
+        full = F.col("open") <= FULL_COMPARISONS * F.col("members")
         state = _stored(placed.join(sizes.select("bucket", "largest", full.alias("full")), "bucket"), here, "state")
-        if state.isEmpty():
+        left = state.select("node").distinct().count()
+        if not left:
             return groups
+        if turn and found < MIN_PROGRESS * left:
+            rest = _stored(_search_blocks(state, sets, percent), here, "links")
+            return group_links(links.unionByName(rest), here)
         other = state.where("full").select(
             "bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles"))
         )
@@ -215,3 +222,52 @@ def _group_buckets(spark: SparkSession, buckets: DataFrame, sets: DataFrame, per
             groups = group_links(links, here)
         buckets = state.where("NOT full").select("bucket", "node", "n_shingles")
         turn += 1
+
+
+def _search_blocks(state: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of different groups that share a bucket, at least one per pair of linked groups.
+
+    Buckets with the same largest group form a pool. Every document of a pool
+    outside that group is compared with the whole pool. Both sides are dealt
+    into blocks, and a task compares two of them.
+    """
+    own = ("node", "component", "n_shingles")
+    pool = state.select(F.col("largest").alias("pool"), *own).distinct()
+    asks = F.col("component") != F.col("pool")
+
+    def blocks(shingles: Column) -> Column:
+        return F.ceil(F.sum(shingles) / BLOCK_SHINGLES).cast("int")
+
+    sizes = pool.groupBy("pool").agg(blocks(F.col("n_shingles")).alias("held"), blocks(F.when(asks, F.col("n_shingles"))).alias("asked"))
+    dealt = pool.join(broadcast_if_small(sizes), "pool").join(sets, "node")
+
+    def block(of: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(of)).cast("int")
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    # Aliases throughout: both sides come from one table, and Spark tells their columns apart by them.
+    columns = [F.col(c).alias(c) for c in ("pool", "node", "component", "shingles")]
+    held = dealt.where("asked > 0").select(block("held").alias("h"), every("asked").alias("q"), *columns)
+    asked = dealt.where(asks).select(every("held").alias("h"), block("asked").alias("q"), *columns)
+    keys = ("pool", "h", "q")
+
+    def compare(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found: list[tuple[int, int]] = []
+        if len(held) and len(asked):
+            nodes, components = held["node"].to_numpy(), held["component"].to_numpy()
+            lengths = held["shingles"].map(len).to_numpy()
+            values, owners = np.concatenate(held["shingles"].to_list()), np.repeat(np.arange(len(held)), lengths)
+            order = np.argsort(values)
+            values, owners = values[order], owners[order]
+            for node, component, shingles in zip(asked["node"], asked["component"], asked["shingles"]):
+                starts, ends = np.searchsorted(values, shingles, "left"), np.searchsorted(values, shingles, "right")
+                shared = np.bincount(np.concatenate([owners[a:b] for a, b in zip(starts, ends)]), minlength=len(held))
+                near = (100 * shared >= percent * (lengths + len(shingles) - shared)) & (components != component)
+                # One link to each group is enough.
+                _, firsts = np.unique(components[near], return_index=True)
+                found.extend((max(node, other), min(node, other)) for other in nodes[near][firsts].tolist())
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "a long, b long").distinct()

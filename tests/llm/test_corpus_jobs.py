@@ -186,6 +186,28 @@ def test_near_duplicates_by_brute_force(spark, docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_near_duplicates_at_the_fringe_of_a_large_group(spark, monkeypatch):
+    """Many copies of one text with more or fewer changed words, some just outside the group."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3_000)
+    random = np.random.default_rng(3)
+    texts = []
+    for number in range(300):
+        words = [f"w{i}" for i in range(100)]
+        for place in random.choice(100, random.integers(0, 14), replace=False):
+            words[place] = f"x{number}y{place}"
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2)
+
+    sets = [set(itertools.pairwise(t.split())) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 2 < len(set(group)) < 200
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(600, 24))
