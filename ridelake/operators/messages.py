@@ -103,6 +103,11 @@ FROM (SELECT *, {_CLASS_SQL} AS c FROM trip_messages WHERE topic IN ('ride-trips
 WHERE c NOT IN ('object_layout', 'array_layout')
 """
 
+QUARANTINE_REPORT_COUNTS_SQL = f"""
+SELECT topic, count(*) AS messages, count(*) FILTER (WHERE c IN ('object_layout', 'array_layout')) AS good,
+       count(*) FILTER (WHERE c NOT IN ('object_layout', 'array_layout')) AS quarantined
+FROM (SELECT topic, {_CLASS_SQL} AS c FROM trip_messages WHERE topic IN ('ride-trips', 'ride-trips-replay')) GROUP BY topic
+"""
 
 FILTER_NULL_PAYLOADS_SQL = "SELECT * FROM trip_messages WHERE value IS NOT NULL"
 

@@ -362,6 +362,65 @@ def trip_duration_percentiles_by_license(trips: DataFrame) -> DataFrame:
     )
 
 
+def peak_trips_in_progress(trips: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Most trips of each license code under way at once, per pickup date, and when first.
+
+    Exact repeats count once; trips that do not end after they begin are left
+    out. A trip is under way from its pickup up to, but not at, its dropoff.
+    The running count is taken inside short time buckets, on top of what the
+    earlier buckets left under way, so no task sorts all trips of a company.
+    """
+    timed = trips.select(*TRIP_FIELDS).distinct().where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    begins = F.struct(F.col("pickup_datetime").alias("t"), F.lit(1).alias("change"), F.lit(1).alias("begun"))
+    ends = F.struct(F.col("dropoff_datetime").alias("t"), F.lit(-1).alias("change"), F.lit(0).alias("begun"))
+    moments = timed.select(F.col(LICENSE).alias("code"), F.inline(F.array(begins, ends))).groupBy("code", "t").agg(
+        F.sum("change").alias("change"), F.sum("begun").alias("begun")
+    )
+    moments = moments.withColumn("bucket", F.floor(micros_since_epoch("t") / F.lit(bucket_seconds * 1_000_000)))
+    earlier = Window.partitionBy("code").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        moments.groupBy("code", "bucket")
+        .agg(F.sum("change").alias("change"))
+        .select(F.col("code").alias("_code"), F.col("bucket").alias("_bucket"), F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    )
+    inside = moments.withColumn("inside", F.sum("change").over(Window.partitionBy("code", "bucket").orderBy("t")))
+    counted = inside.join(before, F.col("code").eqNullSafe(F.col("_code")) & (F.col("bucket") == F.col("_bucket")))
+    pickups = counted.where(F.col("begun") > 0).withColumn("under_way", F.col("before") + F.col("inside"))
+    return pickups.groupBy(F.col("code").alias(LICENSE), pickup_date("t").alias("pickup_date")).agg(
+        F.sum("begun").alias("trips"),
+        F.max("under_way").alias("peak_trips"),
+        F.max_by("t", F.struct("under_way", -micros_since_epoch("t"))).alias("peak_time"),
+    )
+
+
+SHARING_SECONDS = 300
+
+
+def shared_ride_potential(trips: DataFrame) -> DataFrame:
+    """Per pair of zones: trips, trips begun within five minutes of another, and cars saved by pairing them.
+
+    Exact repeats count once. Trips in a row, each at most five minutes after
+    the one before, can be paired off neighbour by neighbour, so a run of n
+    saves n // 2 cars. Trips in one five-minute bucket always share a run;
+    only bucket rows are put in order, however busy the pair.
+    """
+    known = trips.select(*TRIP_FIELDS).distinct().dropna(subset=["PULocationID", "DOLocationID", "pickup_datetime"])
+    window = SHARING_SECONDS * 1_000_000
+    begun = known.select("PULocationID", "DOLocationID", micros_since_epoch("pickup_datetime").alias("t"))
+    buckets = begun.groupBy("PULocationID", "DOLocationID", F.floor(F.col("t") / window).alias("bucket")).agg(
+        _count().alias("n"), F.min("t").alias("first"), F.max("t").alias("last")
+    )
+    order = Window.partitionBy("PULocationID", "DOLocationID").orderBy("bucket")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(order) > window, F.lit(True)).cast("int")
+    runs = buckets.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order))
+    lengths = runs.groupBy("PULocationID", "DOLocationID", "run").agg(F.sum("n").alias("n"))
+    return lengths.groupBy("PULocationID", "DOLocationID").agg(
+        F.sum("n").alias("trips"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("shareable"),
+        F.sum(F.floor(F.col("n") / 2)).alias("saved_cars"),
+    )
+
+
 UNMATCHED_LICENSE_TRIPS_SQL = """
 SELECT hvfhs_license_num, count(*) AS trips FROM trip_records t
 WHERE NOT EXISTS (SELECT 1 FROM licenses l WHERE l.Hvfhs_license_num = t.hvfhs_license_num)
@@ -520,3 +579,39 @@ SELECT hvfhs_license_num, count(*) AS trips,
        CAST(quantile_cont(trip_time, 0.99) AS DOUBLE) AS p99
 FROM trip_records WHERE trip_time IS NOT NULL GROUP BY 1
 """
+
+PEAK_TRIPS_IN_PROGRESS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM trip_records WHERE dropoff_datetime > pickup_datetime),
+e AS (
+  SELECT hvfhs_license_num AS code, pickup_datetime AS t, 1 AS change, 1 AS begun FROM d
+  UNION ALL SELECT hvfhs_license_num, dropoff_datetime, -1, 0 FROM d
+),
+m AS (SELECT code, t, sum(change) AS change, sum(begun) AS begun FROM e GROUP BY 1, 2),
+r AS (SELECT *, sum(change) OVER (PARTITION BY code ORDER BY t) AS n FROM m),
+p AS (SELECT *, max(n) OVER (PARTITION BY code, CAST(t AS DATE)) AS top FROM r WHERE begun > 0)
+SELECT code AS hvfhs_license_num, CAST(t AS DATE) AS pickup_date, CAST(sum(begun) AS BIGINT) AS trips,
+       CAST(max(n) AS BIGINT) AS peak_trips, min(t) FILTER (WHERE n = top) AS peak_time
+FROM p GROUP BY 1, 2
+"""
+
+SHARED_RIDE_POTENTIAL_SQL = """
+WITH d AS (
+  SELECT DISTINCT * FROM trip_records
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND pickup_datetime IS NOT NULL
+),
+g AS (
+  SELECT PULocationID AS p, DOLocationID AS q, epoch_us(pickup_datetime) AS t,
+         epoch_us(pickup_datetime) - lag(epoch_us(pickup_datetime)) OVER (
+           PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime) AS gap
+  FROM d
+),
+r AS (
+  SELECT p, q, sum(CASE WHEN gap <= 300000000 THEN 0 ELSE 1 END) OVER (
+           PARTITION BY p, q ORDER BY t ROWS UNBOUNDED PRECEDING) AS run
+  FROM g
+),
+n AS (SELECT p, q, run, count(*) AS n FROM r GROUP BY 1, 2, 3)
+SELECT p AS PULocationID, q AS DOLocationID, CAST(sum(n) AS BIGINT) AS trips,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS shareable, CAST(sum(n // 2) AS BIGINT) AS saved_cars
+FROM n GROUP BY 1, 2
+"""

@@ -242,3 +242,13 @@ def approx_frequent_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def sample_trips_by_license(spark: SparkSession, folder: str) -> DataFrame:
     """A one-percent random sample of trips."""
     return sketches.sample_trips(TripData(spark, folder).trips())
+
+
+def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cars does each company need on the road on each date?"""
+    return reports.peak_trips_in_progress(TripData(spark, folder).trips())
+
+
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips between two zones could have shared a car?"""
+    return reports.shared_ride_potential(TripData(spark, folder).trips())

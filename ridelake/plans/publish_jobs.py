@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.json_codec import GOOD_CLASSES, decode_trips, encode_trips, raw_text
 from ridelake.operators import enrich, messages, metrics
 from ridelake.operators.enrich import calendar_trips
-from ridelake.operators.reshape import conform_legacy_trips, take
+from ridelake.operators.reshape import conform_legacy_trips, take, union_all
 from ridelake.plans.data import MAIN_TOPIC, TRIP_TOPICS, TripData
 from ridelake.schema import STORED_TRIP_COLUMNS
 from ridelake.sources.database import FolderTarget, JdbcTarget, publish_table, read_table
@@ -118,6 +118,29 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def quarantine_report_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip topic: messages received, and how many each side of the split stored.
+
+    Each topic is split into tables of its own, which are then read back and
+    counted, so a lost or repeated message shows as a difference.
+    """
+    root = new_work_dir(spark, "split-counts")
+    records = messages.on_topics(TripData(spark, folder).messages(), TRIP_TOPICS)
+    sides = []
+    for topic in TRIP_TOPICS:
+        trips, quarantine = f"{root}/{topic}/trips", f"{root}/{topic}/quarantine"
+        split_messages(messages.on_topics(records, [topic]), trips, quarantine)
+        for table, good in ((read_stored_trips(spark, trips), 1), (spark.read.parquet(quarantine), 0)):
+            sides.append(table.select(F.lit(topic).alias("topic"), F.lit(good).alias("is_good")))
+    stored = union_all(sides).groupBy("topic").agg(
+        F.count(F.when(F.col("is_good") == 1, 1)).alias("good"), F.count(F.when(F.col("is_good") == 0, 1)).alias("quarantined")
+    )
+    received = records.groupBy("topic").agg(F.count("*").alias("messages"))
+    return received.join(stored, "topic", "left").select(
+        "topic", "messages", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("good", "quarantined")]
+    )
+
+
 # Metric tables -------------------------------------------------------------------
 
 

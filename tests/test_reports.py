@@ -6,6 +6,7 @@ import pytest
 
 from ridelake.operators import enrich, messages, reports, reshape
 from ridelake.plans import batch_jobs as jobs
+from ridelake.plans import publish_jobs
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -46,6 +47,9 @@ CASES = [
     (jobs.license_hour_pivot, reports.LICENSE_HOUR_PIVOT_SQL),
     (jobs.cumulative_daily_trips, reports.CUMULATIVE_DAILY_TRIPS_SQL),
     (jobs.base_dispatch_gaps, reports.BASE_DISPATCH_GAPS_SQL),
+    (jobs.peak_trips_in_progress, reports.PEAK_TRIPS_IN_PROGRESS_SQL),
+    (jobs.shared_ride_potential, reports.SHARED_RIDE_POTENTIAL_SQL),
+    (publish_jobs.quarantine_report_counts, messages.QUARANTINE_REPORT_COUNTS_SQL),
     (jobs.trip_duration_percentiles_by_license, reports.TRIP_DURATION_PERCENTILES_BY_LICENSE_SQL),
 ]
 
@@ -127,3 +131,23 @@ def test_trip_table_reader_applies_legacy_names(spark, odd):
 
     via_reader = read_trip_table(spark, f"{odd}/legacy_trips.parquet", rename_legacy=True)
     assert via_reader.collect() == jobs.conform_to_trip_schema(spark, odd).collect()
+
+
+def trips_at(spark, *times):
+    """Trips of one company between zones 1 and 2, made up for the test; other fields are null."""
+    from ridelake.schema import conform
+
+    rows = [("HV0103", 1, 2, f"2026-03-01 {a}:00", f"2026-03-01 {b}:00") for a, b in times]
+    made = spark.createDataFrame(rows, "hvfhs_license_num string, PULocationID int, DOLocationID int, a string, b string")
+    return conform(made.selectExpr("*", "CAST(a AS TIMESTAMP_NTZ) AS pickup_datetime", "CAST(b AS TIMESTAMP_NTZ) AS dropoff_datetime"))
+
+
+def test_peak_counts_a_trip_until_its_dropoff(spark):
+    trips = trips_at(spark, ("10:00", "10:20"), ("10:10", "10:30"), ("10:20", "10:40"), ("10:20", "10:40"))
+    row = reports.peak_trips_in_progress(trips).first()
+    assert (row.trips, row.peak_trips, str(row.peak_time)) == (3, 2, "2026-03-01 10:10:00")
+
+
+def test_shared_rides_pair_neighbours(spark):
+    trips = trips_at(spark, ("10:00", "11:00"), ("10:04", "11:00"), ("10:08", "11:00"), ("10:20", "11:00"))
+    assert tuple(reports.shared_ride_potential(trips).first()) == (1, 2, 4, 3, 1)
