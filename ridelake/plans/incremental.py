@@ -1,9 +1,8 @@
 """Incremental upkeep of the pickup-zone count table.
 
-The table is stored partitioned by ``LocationID``. A new batch of trips is
-aggregated, merged with the existing rows of only the zones it touches, and
-those zone partitions alone are rewritten (dynamic partition overwrite);
-untouched zones are neither read nor written.
+The table is a changelog (see :mod:`ridelake.streaming.live_tables`): a new
+batch of trips writes only the rows it changes, into a folder named by the
+batch's id, and readers take the latest row of every zone and license.
 """
 
 from __future__ import annotations
@@ -14,71 +13,49 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ridelake.operators.lookups import ZONE_DETAIL_COLUMNS
 from ridelake.operators.metrics import ZONE_COUNT_OFFSET, trips_by_zone
+from ridelake.streaming.live_tables import changelog_writer, current_rows
 
 ZONE_COUNT_SCHEMA = StructType(
     [
+        StructField("LocationID", IntegerType()),
         StructField("Hvfhs_license_num", StringType()),
         StructField("trip_count", LongType()),
         StructField("Borough", StringType()),
         StructField("Zone", StringType()),
         StructField("service_zone", StringType()),
-        StructField("LocationID", IntegerType()),
     ]
 )
-ZONE_COUNT_COLUMNS = ("LocationID", "Hvfhs_license_num", "trip_count", *ZONE_DETAIL_COLUMNS)
+KEYS = ("LocationID", "Hvfhs_license_num")
 
 
 def write_zone_counts(counts: DataFrame, table_path: str) -> None:
-    """Store a zone count table, one directory per ``LocationID``.
-
-    The table holds at most (licenses x zones) rows, so it is clustered by
-    zone first and each zone directory gets a single file.
-    """
-    counts.repartition("LocationID").write.mode("overwrite").partitionBy("LocationID").parquet(table_path)
+    """Start a zone count table with ``counts`` as its batch 0."""
+    changelog_writer(table_path, KEYS)(counts.select(*ZONE_COUNT_SCHEMA.fieldNames()), 0)
 
 
 def read_zone_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(ZONE_COUNT_SCHEMA).parquet(table_path).select(*ZONE_COUNT_COLUMNS)
+    return current_rows(spark, table_path, KEYS, ZONE_COUNT_SCHEMA).select(*ZONE_COUNT_SCHEMA.fieldNames())
 
 
-def merge_zone_counts(spark: SparkSession, table_path: str, batch_trips: DataFrame, zones: DataFrame, id_col: str = "PULocationID") -> int:
-    """Merge a batch of trips into a stored zone count table; returns zones rewritten.
+def merge_zone_counts(
+    spark: SparkSession, table_path: str, batch_trips: DataFrame, zones: DataFrame, batch_id: int, id_col: str = "PULocationID"
+) -> None:
+    """Merge a batch of trips into a stored zone count table.
 
     A (zone, license) pair already present gains the batch's trips; a new
     pair starts at its count plus the offset. An empty batch leaves the table
-    untouched. The merged rows are checkpointed before the overwrite so the
-    write never reads the partitions it replaces.
+    untouched. Ids of batches start at 1 and rise; a batch that is merged
+    again under its id replaces its own rows and is not added twice.
     """
-    batch = trips_by_zone(batch_trips, zones, id_col, count_offset=0)
-    if batch.isEmpty():
-        return 0
-    existing = read_zone_counts(spark, table_path)
-    touched = batch.select("LocationID").distinct()
-    current = existing.join(touched, "LocationID", "left_semi")
-    old, new = current.alias("old"), batch.alias("new")
-    merged = old.join(
-        new,
-        (F.col("old.LocationID") == F.col("new.LocationID"))
-        & F.col("old.Hvfhs_license_num").eqNullSafe(F.col("new.Hvfhs_license_num")),
-        "full_outer",
-    ).select(
-        F.coalesce(F.col("old.LocationID"), F.col("new.LocationID")).alias("LocationID"),
-        F.when(F.col("old.LocationID").isNotNull(), F.col("old.Hvfhs_license_num"))
-        .otherwise(F.col("new.Hvfhs_license_num"))
-        .alias("Hvfhs_license_num"),
-        (
-            F.coalesce(F.col("old.trip_count"), F.lit(ZONE_COUNT_OFFSET).cast("bigint"))
-            + F.coalesce(F.col("new.trip_count"), F.lit(0).cast("bigint"))
-        ).alias("trip_count"),
-        *[F.coalesce(F.col(f"old.{c}"), F.col(f"new.{c}")).alias(c) for c in ZONE_DETAIL_COLUMNS],
-    )
-    merged = merged.repartition("LocationID").checkpoint(eager=True)
-    rewritten = merged.select("LocationID").distinct().count()
-    (
-        merged.select(*[c for c in ZONE_COUNT_COLUMNS if c != "LocationID"], "LocationID")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("LocationID")
-        .parquet(table_path)
+    if batch_id < 1:
+        raise ValueError("ids of merged batches start at 1")
+    new = trips_by_zone(batch_trips, zones, id_col, count_offset=0)
+    if new.isEmpty():
+        return
+    old = current_rows(spark, table_path, KEYS, ZONE_COUNT_SCHEMA, before=batch_id).select(
+        *(F.col(c).alias(f"old_{c}") for c in (*KEYS, "trip_count"))
     )
-    return rewritten
+    same = (F.col("LocationID") == F.col("old_LocationID")) & F.col("Hvfhs_license_num").eqNullSafe(F.col("old_Hvfhs_license_num"))
+    start = F.coalesce("old_trip_count", F.lit(ZONE_COUNT_OFFSET).cast("bigint"))
+    merged = new.join(old, same, "left").select(*KEYS, (start + F.col("trip_count")).alias("trip_count"), *ZONE_DETAIL_COLUMNS)
+    changelog_writer(table_path, KEYS)(merged, batch_id)

@@ -126,6 +126,7 @@ def start_ingest_with_quarantine(
     once: bool = False,
     interval: str = DEFAULT_INTERVAL,
     partition_key: str = PARTITION_KEY,
+    schema: StructType = TRIP_SCHEMA,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Ingest decodable trip messages and quarantine the rest, both exactly once.
 
@@ -133,12 +134,13 @@ def start_ingest_with_quarantine(
     table, the other appends bad records (``topic, partition, offset,
     reason, raw``) to ``quarantine_path``. Both classify records with the
     same deterministic expression, so every record lands in exactly one
-    output; each query has its own checkpoint under ``checkpoint``.
+    output; each query has its own checkpoint under ``checkpoint``. A payload
+    is good if it fits ``schema``, the fields of the trip table.
     """
     records = read_topics(spark, source, topics, stream=True)
-    classified = classify_payloads(records)
+    classified = classify_payloads(records, fields=schema.fieldNames())
     is_good = F.col("class").isin(list(GOOD_CLASSES))
-    trips = stored_trip_rows(decode_trips(classified.where(is_good), layout="any"))
+    trips = stored_trip_rows(decode_trips(classified.where(is_good), layout="any", schema=schema), schema)
     bad = classified.where(~is_good).select(
         "topic", "partition", "offset", F.col("class").alias("reason"), raw_text("value").alias("raw")
     )

@@ -8,11 +8,14 @@ overwrites its own folder (idempotent):
   changed (``kind=delta``); the current table is the latest row of every key.
   Writes stay proportional to what changed, not to the table. Every
   ``full_every`` batches the whole current table is written instead
-  (``kind=full``), so readers start from the newest full table and read at
-  most ``full_every`` folders, however long the stream has run.
+  (``kind=full``).
 * a *snapshot* (``complete`` output mode): each batch writes the whole result,
   for results that must be recomputed as a whole, such as rankings. Readers
   take the latest batch.
+
+Batches are grouped under ``since=<id>``, the id of the group's first batch. In
+a changelog that batch is the full table, so readers list and read only the
+newest group, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -23,27 +26,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ridelake.workspace import numbered_folders, path_exists
+
+GROUP_COLUMN = "since"
 BATCH_COLUMN = "batch"
+KIND_COLUMN = "kind"
+DEFAULT_FULL_EVERY = 20
+
+
+def _batch_folder(path: str, batch_id: int, every: int) -> str:
+    return f"{path.rstrip('/')}/{GROUP_COLUMN}={batch_id // every * every}/{BATCH_COLUMN}={batch_id}"
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch to ``path/batch=<id>``."""
+    """A ``foreachBatch`` function writing each batch to a folder of its own under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        out.write.mode("overwrite").parquet(_batch_folder(path, batch_id, DEFAULT_FULL_EVERY))
 
     return write
 
 
-KIND_COLUMN = "kind"
-DEFAULT_FULL_EVERY = 20
-
-
-def _log_schema(rows: StructType) -> StructType:
-    return StructType(list(rows.fields) + [StructField(BATCH_COLUMN, LongType()), StructField(KIND_COLUMN, StringType())])
-
-
 def changelog_writer(
     path: str,
     keys: Sequence[str],
@@ -52,30 +56,42 @@ def changelog_writer(
 ):
     """A ``foreachBatch`` function keeping a changelog of ``keys`` under ``path``.
 
-    Batch ``n`` writes ``path/batch=n/kind=delta``; when ``n`` is a positive
-    multiple of ``full_every`` it writes the merged current table to
-    ``path/batch=n/kind=full`` instead. Both choices depend only on ``n``, so
-    a replayed batch overwrites the same folder.
+    A batch writes its rows as ``kind=delta``; when its id is a positive
+    multiple of ``full_every`` it writes the merged current table as
+    ``kind=full`` instead. Both choices depend only on the id, so a replayed
+    batch overwrites the same folder. ``full_every`` must stay the same for
+    the life of a table.
     """
     root = path.rstrip("/")
     every = full_every or DEFAULT_FULL_EVERY
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
+        kind = "delta"
         if batch_id > 0 and batch_id % every == 0:
+            kind = "full"
             before = current_rows(out.sparkSession, root, keys, schema=out.schema, before=batch_id)
-            matches = [before[k].eqNullSafe(out[k]) for k in keys]
-            condition = matches[0]
-            for match in matches[1:]:
-                condition = condition & match
-            kept = before.join(out, condition, "left_anti")
-            kept.unionByName(out).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=full")
-        else:
-            out.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=delta")
+            condition = F.lit(True)
+            for key in keys:
+                condition = condition & before[key].eqNullSafe(out[key])
+            out = before.join(out, condition, "left_anti").unionByName(out)
+        out.write.mode("overwrite").parquet(f"{_batch_folder(root, batch_id, every)}/{KIND_COLUMN}={kind}")
 
     return write
 
 
+def current_folders(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """The batch groups of a changelog from the newest complete full table on."""
+    needed = []
+    for first in numbered_folders(spark, path, GROUP_COLUMN):
+        if before is None or first < before:
+            group = f"{path}/{GROUP_COLUMN}={first}"
+            needed.append(group)
+            if path_exists(spark, f"{group}/{BATCH_COLUMN}={first}/{KIND_COLUMN}=full/_SUCCESS"):
+                break
+    return needed
+
+
 def current_rows(
     spark: SparkSession,
     path: str,
@@ -89,68 +105,25 @@ def current_rows(
     row columns (otherwise read from the files); ``before`` ignores batches
     from that id on.
     """
-    reader = spark.read if schema is None else spark.read.schema(_log_schema(schema))
-    log = reader.parquet(path)
+    root = path.rstrip("/")
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        places = [StructField(BATCH_COLUMN, LongType()), StructField(KIND_COLUMN, StringType())]
+        reader = reader.schema(StructType([*schema.fields, *places]))
+    log = reader.parquet(*(current_folders(spark, root, before) or [root])).drop(GROUP_COLUMN)
     if before is not None:
         log = log.where(F.col(BATCH_COLUMN) < F.lit(before))
-    newest_full = log.where(F.col(KIND_COLUMN) == F.lit("full")).agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest_full is not None:
-        log = log.where(F.col(BATCH_COLUMN) >= F.lit(newest_full))
     values = [c for c in log.columns if c not in keys and c not in (BATCH_COLUMN, KIND_COLUMN)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def group_changelog_writer(path: str, group_keys: Sequence[str], full_every: int | None = None):
-    """Like :func:`changelog_writer`, for results emitted whole per group.
-
-    Each batch writes all current rows of the groups it touched; a group's
-    rows are those of the latest batch that wrote it. Every ``full_every``
-    batches the whole current table is written instead.
-    """
-    root = path.rstrip("/")
-    every = full_every or DEFAULT_FULL_EVERY
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % every == 0:
-            before = current_groups(batch.sparkSession, root, group_keys, schema=batch.schema, before=batch_id)
-            matches = [before[k].eqNullSafe(batch[k]) for k in group_keys]
-            condition = matches[0]
-            for match in matches[1:]:
-                condition = condition & match
-            kept = before.join(batch.select(*group_keys).distinct(), condition, "left_anti")
-            kept.unionByName(batch).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=full")
-        else:
-            batch.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}/{KIND_COLUMN}=delta")
-
-    return write
-
-
-def current_groups(
-    spark: SparkSession,
-    path: str,
-    group_keys: Sequence[str],
-    schema: StructType | None = None,
-    before: int | None = None,
-) -> DataFrame:
-    """Rows of each group from the latest batch that wrote the group."""
-    reader = spark.read if schema is None else spark.read.schema(_log_schema(schema))
-    log = reader.parquet(path)
-    if before is not None:
-        log = log.where(F.col(BATCH_COLUMN) < F.lit(before))
-    newest_full = log.where(F.col(KIND_COLUMN) == F.lit("full")).agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest_full is not None:
-        log = log.where(F.col(BATCH_COLUMN) >= F.lit(newest_full))
-    latest = log.groupBy(*group_keys).agg(F.max(BATCH_COLUMN).alias("_latest"))
-    matches = [log[k].eqNullSafe(latest[k]) for k in group_keys] + [log[BATCH_COLUMN] == latest["_latest"]]
-    condition = matches[0]
-    for match in matches[1:]:
-        condition = condition & match
-    return log.join(latest, condition, "left_semi").drop(BATCH_COLUMN, KIND_COLUMN)
-
-
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the newest complete snapshot."""
-    log = spark.read.parquet(path)
-    newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
-    return log.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+    root = path.rstrip("/")
+    for first in numbered_folders(spark, root, GROUP_COLUMN):
+        group = f"{root}/{GROUP_COLUMN}={first}"
+        for batch in numbered_folders(spark, group, BATCH_COLUMN):
+            if path_exists(spark, f"{group}/{BATCH_COLUMN}={batch}/_SUCCESS"):
+                return spark.read.parquet(f"{group}/{BATCH_COLUMN}={batch}")
+    raise FileNotFoundError(f"no complete snapshot in {path}")

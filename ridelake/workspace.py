@@ -49,6 +49,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` with the file system that Spark itself uses for it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, place = _hadoop_path(spark, path)
+    return store.exists(place)
+
+
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``prefix=<number>`` directly in ``path``, newest first; deeper levels are not listed."""
+    store, place = _hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in store.listStatus(place)] if store.exists(place) else []
+    return sorted((int(n.partition("=")[2]) for n in names if n.startswith(f"{prefix}=")), reverse=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
 

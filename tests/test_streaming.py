@@ -326,3 +326,27 @@ def test_live_tables_over_many_batches_equal_batch_results(spark, odd, monkeypat
         live.read_zone_counts_15min(spark, f"{root}/win").collect(),
         windows.select("w.start", "w.end", "PULocationID", "count(1)").collect(),
     )
+
+
+def test_changelog_readers_list_only_the_newest_full_table(spark):
+    from ridelake.streaming.live_tables import changelog_writer, current_folders, current_rows
+
+    root = tempfile.mkdtemp(prefix="changelog-")
+    write = changelog_writer(root, ["k"], full_every=3)
+    for batch in range(8):
+        write(spark.createDataFrame([(None, batch), (batch % 4, batch)], "k int, v int"), batch)
+    assert current_folders(spark, root) == [f"{root}/since=6"]
+    assert current_folders(spark, root, before=6) == [f"{root}/since=3"]
+    assert_same_rows(current_rows(spark, root, ["k"]).collect(), [(None, 7), (0, 4), (1, 5), (2, 6), (3, 7)])
+
+
+def test_latest_snapshot_skips_an_unfinished_batch(spark):
+    import os
+
+    from ridelake.streaming.live_tables import batch_writer, latest_snapshot
+
+    root = tempfile.mkdtemp(prefix="snapshot-")
+    for batch in (0, 19, 20):
+        batch_writer(root)(spark.createDataFrame([(batch,)], "v int"), batch)
+    os.makedirs(f"{root}/since=20/batch=21")
+    assert [r.v for r in latest_snapshot(spark, root).collect()] == [20]
