@@ -10,6 +10,8 @@ and whole-stage code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
@@ -223,8 +225,10 @@ def _array_length(text: Column, lead: Column, tail: Column) -> Column:
     return F.when(_brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY), F.json_array_length(text))
 
 
-def _class_of(col: Column, text: Column, lead: Column, whole: Column, keys: Column, array_length: Column) -> Column:
-    declared = F.array(*[F.lit(n) for n in TRIP_FIELDS])
+def _class_of(
+    col: Column, text: Column, lead: Column, whole: Column, keys: Column, array_length: Column, fields: Sequence[str] = TRIP_FIELDS
+) -> Column:
+    declared = F.array(*[F.lit(n) for n in fields])
     # Blank: nothing left after JSON white space, or other white space only.
     blank = (lead == F.lit("")) | (lead.isin("0C", "0B") & text.rlike(r"^\s*$"))
     return (
@@ -232,13 +236,15 @@ def _class_of(col: Column, text: Column, lead: Column, whole: Column, keys: Colu
         .when(blank, F.lit(CLASS_EMPTY))
         .when(~whole, F.lit(CLASS_NOT_JSON))
         .when(keys.isNotNull(), F.when(F.arrays_overlap(keys, declared), F.lit(CLASS_OBJECT)).otherwise(F.lit(CLASS_NO_FIELDS)))
-        .when(array_length == len(TRIP_FIELDS), F.lit(CLASS_ARRAY))
+        .when(array_length == len(fields), F.lit(CLASS_ARRAY))
         .otherwise(F.lit(CLASS_WRONG_SHAPE))
     )
 
 
-def classify_payloads(df: DataFrame, value: str = "value", output: str = "class") -> DataFrame:
-    """``df`` plus column ``output``: the payload's validity class (see :func:`payload_class`).
+def classify_payloads(
+    df: DataFrame, value: str = "value", output: str = "class", fields: Sequence[str] = TRIP_FIELDS
+) -> DataFrame:
+    """``df`` plus column ``output``: the payload's validity class (see :func:`payload_class`) for trips of ``fields``.
 
     The text and its bracket characters are computed once, in their own
     projection, and each parser runs only for payloads of its shape.
@@ -248,7 +254,8 @@ def classify_payloads(df: DataFrame, value: str = "value", output: str = "class"
     staged = staged.withColumns({"_lead": first_char(F.col(value)), "_tail": last_char(F.col(value))})
     staged = staged.withColumn("_whole", is_one_document(text))
     staged = staged.withColumns({"_keys": _object_keys(text, lead, tail), "_length": _array_length(text, lead, tail)})
-    classified = staged.withColumn(output, _class_of(F.col(value), text, lead, F.col("_whole"), F.col("_keys"), F.col("_length")))
+    parsed = (F.col("_whole"), F.col("_keys"), F.col("_length"))
+    classified = staged.withColumn(output, _class_of(F.col(value), text, lead, *parsed, fields))
     return classified.drop("_text", "_lead", "_tail", "_whole", "_keys", "_length")
 
 

@@ -91,12 +91,14 @@ def split_messages(records: DataFrame, table_path: str, quarantine_path: str) ->
     """Store decodable trip messages and quarantine the rest with a reason.
 
     Good messages are decoded into the stored trip table; bad ones are
-    appended to ``quarantine_path`` with their reason and payload text. Both
-    writes classify the records with the same deterministic expression, so
-    every record lands in exactly one of them. The two counts come from one
-    more pass over the classes.
+    appended to ``quarantine_path`` with their reason and payload text. The
+    records are classified once and stored by class; both writes and the
+    returned counts read only their own classes.
     """
+    spark, by_class = records.sparkSession, f"{new_work_dir(records.sparkSession, 'classified')}/records"
     classified = messages.classify(records)
+    classified.write.partitionBy("class").parquet(by_class)
+    classified = spark.read.schema(classified.schema).parquet(by_class)
     is_good = F.col("class").isin(list(GOOD_CLASSES))
     trips = calendar_trips(decode_trips(classified.where(is_good), layout="any"))
     append_trips(trips.select(*STORED_TRIP_COLUMNS), table_path)
@@ -104,10 +106,7 @@ def split_messages(records: DataFrame, table_path: str, quarantine_path: str) ->
         "topic", "partition", "offset", F.col("class").alias("reason"), raw_text("value").alias("raw")
     )
     bad.write.mode("append").parquet(quarantine_path)
-    totals = classified.agg(
-        F.count(F.when(is_good, F.lit(1))).alias("good"), F.count(F.when(~is_good, F.lit(1))).alias("quarantined")
-    ).first()
-    return {"good": totals["good"], "quarantined": totals["quarantined"]}
+    return {"good": classified.where(is_good).count(), "quarantined": classified.where(~is_good).count()}
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:

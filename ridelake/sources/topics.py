@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from ridelake.workspace import path_exists
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,8 @@ def publish(messages: DataFrame, target: TopicSource) -> None:
 
     For Kafka each row becomes one message. For a topic folder the rows are
     appended as broker records: ``partition`` is the writing task, ``offset``
-    the position within that task's output and ``timestamp`` the write time.
+    the position within that task's output, counted on from the largest offset
+    already in the folder, and ``timestamp`` the write time.
     """
     if target.brokers:
         writer = messages.select("topic", "key", "value").write.format("kafka")
@@ -94,13 +96,17 @@ def publish(messages: DataFrame, target: TopicSource) -> None:
             writer = writer.option(key, value)
         writer.save()
         return
+    spark, first = messages.sparkSession, 0
+    if path_exists(spark, target.path):
+        last = spark.read.schema(RECORD_SCHEMA).parquet(target.path).agg(F.max("offset")).first()[0]
+        first = 0 if last is None else last + 1
     records = messages.select(
         F.col("key"),
         F.col("value"),
         F.col("topic"),
         F.spark_partition_id().alias("partition"),
         # Row position within the task: the id's low 33 bits.
-        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(first)).alias("offset"),
         F.localtimestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -141,3 +141,25 @@ def test_split_counts_match_written_rows(spark, odd):
     assert counts["good"] == read_stored_trips(spark, f"{root}/trips").count()
     assert counts["quarantined"] == spark.read.parquet(f"{root}/quarantine").count()
     assert counts["good"] + counts["quarantined"] == records.count()
+
+
+def test_a_second_publish_continues_the_offsets(spark):
+    import tempfile
+
+    from ridelake.sources.topics import TopicSource, publish, read_topics, unkeyed_messages
+
+    target = TopicSource(path=f"{tempfile.mkdtemp(prefix='topic-')}/records")
+    values = spark.range(5).selectExpr("CAST(CAST(id AS STRING) AS BINARY) AS value")
+    for _ in range(2):
+        publish(unkeyed_messages(values, "trips"), target)
+    records = read_topics(spark, target, ["trips"], stream=False)
+    assert records.count() == records.select("topic", "partition", "offset").distinct().count() == 10
+
+
+def test_payloads_are_classified_by_the_given_fields(spark):
+    from ridelake.functions.json_codec import classify_payloads
+
+    # Payloads made up for the test.
+    texts = ['{"a":1}', '{"tips":1}', "[1,2]", "[1]"]
+    got = classify_payloads(_payloads(spark, texts), fields=["a", "b"]).collect()
+    assert [r["class"] for r in got] == ["object_layout", "no_fields", "array_layout", "wrong_shape"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.operators import enrich, messages, reports, reshape
 from ridelake.plans import batch_jobs as jobs
@@ -151,3 +152,80 @@ def test_peak_counts_a_trip_until_its_dropoff(spark):
 def test_shared_rides_pair_neighbours(spark):
     trips = trips_at(spark, ("10:00", "11:00"), ("10:04", "11:00"), ("10:08", "11:00"), ("10:20", "11:00"))
     assert tuple(reports.shared_ride_potential(trips).first()) == (1, 2, 4, 3, 1)
+
+
+def made_trips(spark, columns, *rows):
+    """Trips with the given fields, made up for the test; other fields are null."""
+    from ridelake.schema import TRIP_SCHEMA, conform
+
+    text = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    return conform(text.select(*(F.col(c).cast(TRIP_SCHEMA[c].dataType).alias(c) for c in columns)))
+
+
+def test_bases_count_null_and_handed_off_trips(spark):
+    trips = made_trips(
+        spark,
+        ("dispatching_base_num", "originating_base_num", "PULocationID"),
+        ("B1", "B1", "7"),
+        ("B1", "B2", "7"),
+        ("B1", None, "8"),
+        ("B1", "B1 ", None),
+        (None, "B1", "7"),
+        (None, None, None),
+    )
+    assert_same_rows(reports.trips_by_base(trips).collect(), [("B1", 4, 2, 2), (None, 2, 1, 1)])
+
+
+def test_rank_changes_need_the_hour_before(spark):
+    def hour(code, hour, trips):
+        return [(code, f"2026-03-01 {hour:02d}:30:00")] * trips
+
+    trips = made_trips(
+        spark,
+        ("hvfhs_license_num", "dropoff_datetime"),
+        *hour("A", 8, 3), *hour("B", 8, 1), *hour("A", 9, 1), *hour("B", 9, 2), *hour("A", 11, 1), *hour("A", 0, 1), *hour("A", 23, 1),
+    )
+    expected = [
+        ("A", 0, 1, None, None),
+        ("A", 8, 1, None, None),
+        ("B", 8, 2, None, None),
+        ("A", 9, 2, 1, -1),
+        ("B", 9, 1, 2, 1),
+        ("A", 11, 1, None, None),
+        ("A", 23, 1, None, None),
+    ]
+    assert_same_rows(reports.hourly_rank_change(trips).collect(), expected)
+
+
+def test_dispatch_gaps_cross_minutes_and_skip_missing_times(spark):
+    trips = made_trips(
+        spark,
+        ("dispatching_base_num", "request_datetime"),
+        ("B1", "2026-03-01 10:00:00"),
+        ("B1", "2026-03-01 10:00:50"),
+        ("B1", "2026-03-01 10:03:00"),
+        ("B1", None),
+        ("B2", "2026-03-01 10:00:00"),
+        ("B3", "2026-03-01 10:00:00"),
+        ("B3", "2026-03-01 10:00:00"),
+        (None, "2026-03-01 10:00:00"),
+    )
+    expected = [("B1", 3, 90.0, 130.0), ("B2", 1, None, None), ("B3", 2, 0.0, 0.0)]
+    assert_same_rows(reports.base_dispatch_gaps(trips).collect(), expected)
+
+
+def test_rollup_adds_zones_up_to_boroughs_and_all(spark):
+    zones = spark.createDataFrame(
+        [("1", "Bronx", "a", "x"), ("2", "Bronx", "b", "x"), ("3", "Queens", "c", "x")],
+        "LocationID string, Borough string, Zone string, service_zone string",
+    )
+    trips = made_trips(spark, ("PULocationID",), ("1",), ("1",), ("2",), ("3",), ("99",), (None,))
+    expected = [
+        ("zone", "Bronx", 1, 2),
+        ("zone", "Bronx", 2, 1),
+        ("zone", "Queens", 3, 1),
+        ("borough", "Bronx", None, 3),
+        ("borough", "Queens", None, 1),
+        ("all", None, None, 4),
+    ]
+    assert_same_rows(reports.borough_zone_rollup(trips, zones).collect(), expected)
