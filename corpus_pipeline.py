@@ -34,7 +34,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles: the smallest id. Null ids stay."""
+    """One document of each group that shares 80% of its five-word shingles: the smallest id.
+
+    Rows without an id stay, and so do all rows of a kept id.
+    """
     groups = near_duplicates.near_duplicate_groups(docs, words=5, percent=80)
     return docs.join(broadcast_if_small(groups.where("NOT kept").select("doc_id").distinct()), "doc_id", "left_anti").select(
         *docs.columns
