@@ -4,7 +4,8 @@ Base rules reject very short texts and texts that mostly repeat themselves.
 The verdict on the others compares two histograms of the text, its characters
 by class and its common words, with those of each language: a document is kept
 if its Jensen-Shannon distance to some language is small enough. Texts too
-short for a histogram to mean anything are not judged by it.
+short for a histogram to mean anything are not judged by it, nor are those in a
+language with too few texts to learn one from.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_JUDGED_WORDS = 50
 MAX_DISTANCE = 0.3
-MIN_LANGUAGE_SHARE = 0.01
+MIN_REFERENCE_TEXTS = 20
 
 # Character classes besides white space and all other characters.
 CLASSES = {
@@ -64,35 +65,35 @@ def _word_shares(words: Column, n_words: Column) -> Column:
     return F.concat(shares, F.array((n_words - F.size(words)) / whole))
 
 
-def language_histograms(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Mean character and common-word histogram of the documents of each ``lang``.
+def language_histograms(measured: DataFrame) -> DataFrame:
+    """One row with ``languages``: each ``lang`` with its mean character and common-word histogram.
 
     Learned from all measured documents of at least ``MIN_JUDGED_WORDS`` words.
-    Languages with under one percent of those are left out, so at most a
-    hundred remain however many labels occur.
+    A language needs ``MIN_REFERENCE_TEXTS`` of those, whatever its share of
+    all documents, so other languages' documents never take its histogram away.
     """
     long = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= MIN_JUDGED_WORDS))
     shares = long.select("lang", F.posexplode(F.concat("char_shares", "word_shares")).alias("place", "share"))
-    means = shares.groupBy("lang", "place").agg(F.avg("share").alias("share"), F.count("*").alias("documents")).collect()
-    histograms: dict[str, dict[int, float]] = {}
-    total = sum(r.documents for r in means if r.place == 0)
-    for row in means:
-        if row.documents >= MIN_LANGUAGE_SHARE * total:
-            histograms.setdefault(row.lang, {})[row.place] = row.share
+    means = shares.groupBy("lang", "place").agg(F.avg("share").alias("share"), F.count("*").alias("documents"))
+    places = means.where(F.col("documents") >= MIN_REFERENCE_TEXTS).groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("place", "share")))["share"].alias("shares")
+    )
     first = len(CLASSES) + 2
-    ordered = {lang: [by_place[i] for i in range(len(by_place))] for lang, by_place in sorted(histograms.items())}
-    return {lang: (shares[:first], shares[first:]) for lang, shares in ordered.items()}
+    histograms = F.struct(
+        "lang",
+        F.slice("shares", 1, first).alias("char_shares"),
+        F.slice("shares", first + 1, len(COMMON_WORDS) + 1).alias("word_shares"),
+    )
+    return places.agg(F.sort_array(F.collect_list(histograms)).alias("languages"))
 
 
-def _distance(shares: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance, 0 to 1, between a histogram column and a fixed one."""
+def _distance(shares: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance, 0 to 1, between two histogram columns."""
 
     def part(p: Column, middle: Column) -> Column:
         return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
 
-    terms = F.zip_with(
-        shares, F.array(*map(F.lit, reference)), lambda p, q: (part(p, (p + q) / 2) + part(q, (p + q) / 2)) / 2
-    )
+    terms = F.zip_with(shares, reference, lambda p, q: (part(p, (p + q) / 2) + part(q, (p + q) / 2)) / 2)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t), F.lit(0.0)))
 
 
@@ -146,19 +147,27 @@ def judge_quality(docs: DataFrame, *keep: str) -> DataFrame:
     ``n_repeat_words``, words inside a five-word window that occurs more than
     once; ``distance``, the mean of both histogram distances to the nearest
     language; ``base_failed``; and ``kept``. A null text counts as empty and
-    fails. Where no document has a language, the base rules decide alone.
-    The measurements are stored once, then serve the references and the verdict.
+    fails. The base rules decide alone for documents whose language has no
+    histogram, and for all where no language has one.
+    The measurements are stored once, then serve the histograms and the verdict.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "quality")
     measured = measure_quality(docs, *keep)
-    measured.write.parquet(folder)
-    measured = spark.read.schema(measured.schema).parquet(folder)
-    distances = [
-        (_distance(F.col("char_shares"), chars) + _distance(F.col("word_shares"), words)) / 2
-        for chars, words in language_histograms(measured).values()
-    ]
-    nearest = F.array_min(F.array(*distances)) if distances else F.lit(0.0)
+    measured.write.parquet(f"{folder}/measured")
+    measured = spark.read.schema(measured.schema).parquet(f"{folder}/measured")
+    histograms = language_histograms(measured)
+    histograms.write.parquet(f"{folder}/languages")
+    histograms = spark.read.schema(histograms.schema).parquet(f"{folder}/languages")
+    distances = F.transform(
+        "languages",
+        lambda of: (_distance(F.col("char_shares"), of["char_shares"]) + _distance(F.col("word_shares"), of["word_shares"])) / 2,
+    )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = measured.withColumn("distance", nearest).withColumn("base_failed", failed)
-    alike = (F.col("n_words") < MIN_JUDGED_WORDS) | (F.col("distance") <= MAX_DISTANCE)
-    return judged.withColumn("kept", ~F.col("base_failed") & alike).drop("lang", "char_shares", "word_shares")
+    judged = (
+        measured.crossJoin(F.broadcast(histograms))
+        .withColumn("distance", F.coalesce(F.array_min(distances), F.lit(0.0)))
+        .withColumn("base_failed", failed)
+    )
+    unknown = F.col("lang").isNotNull() & ~F.array_contains(F.col("languages.lang"), F.col("lang"))
+    alike = (F.col("n_words") < MIN_JUDGED_WORDS) | F.coalesce(unknown, F.lit(False)) | (F.col("distance") <= MAX_DISTANCE)
+    return judged.withColumn("kept", ~F.col("base_failed") & alike).drop("lang", "char_shares", "word_shares", "languages")

@@ -160,6 +160,27 @@ def test_quality_counts_by_brute_force(spark, docs, none):
     assert quality.judge_quality(none).count() == 0
 
 
+def test_quality_keeps_clean_texts_of_rare_languages(spark):
+    random = np.random.default_rng(3)
+    common = {
+        "en": "the of and to in a is that for it was on are as with be at this have from".split(),
+        "de": "der die und den von zu das mit sich des auf für ist im dem nicht ein eine".split(),
+        "es": "el y los se las por con no para su al lo como más o pero sus le ha me".split(),
+    }
+    rows = [
+        (lang, " ".join(random.choice(common[lang]) if i % 2 else f"w{random.integers(0, 10**6)}" for i in range(60)))
+        for lang, n in {"en": 4000, "de": 30, "es": 3}.items()
+        for _ in range(n)
+    ]
+    made = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    judged = quality.judge_quality(made, "doc_id", "lang").groupBy("row.lang").agg(
+        F.sum(F.col("kept").cast("int")).alias("kept"), F.max("distance").alias("distance")
+    )
+    found = {r.lang: r for r in judged.collect()}
+    assert {lang: r.kept for lang, r in found.items()} == {"en": 4000, "de": 30, "es": 3}
+    assert found["de"].distance <= quality.MAX_DISTANCE < found["es"].distance
+
+
 def test_near_duplicates_by_brute_force(spark, docs, none):
     random = np.random.default_rng(9)
     base = [f"w{n}" for n in random.integers(0, 900, 60)]
