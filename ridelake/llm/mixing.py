@@ -3,21 +3,23 @@
 The wanted number of words is shared by weight. A source that would repeat its
 documents too often is held at its cap, and what it cannot take is shared again
 among the others until no source is above its cap. Documents are then repeated
-whole as often as fits, and a seeded selection of them once more.
+whole as often as fits, and a seeded selection of them once more: in seeded
+order, every document that still fits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.quality import split_words
-from ridelake.workspace import broadcast_if_small
+from ridelake.workspace import broadcast_if_small, new_work_dir
 
 SEED = 7
+FILL_KEYS = 1000  # keys of a source looked at in one step when its last gap is filled
 PLAN = (
     "source string, source_size long, target double, whole int, goal double, "
-    "last_key long, extra_ids array<long>"
+    "last_key long, extra_keys array<long>"
 )
 
 
@@ -51,11 +53,10 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
 
     Sources in code-point order, null last, get ``weights`` in turn and share
     ``share`` times all words, none more than ``most`` times its own.
-    Every document is taken ``whole`` times. Those whose seeded key is at most
-    ``last_key`` are taken once more, which comes as near to ``goal`` words as
-    whole documents in key order can; ``extra_ids`` are a few further documents
-    that fill the remaining gap. ``sizes`` is read several times, so it
-    should be a stored table.
+    Every document is taken ``whole`` times. A selection of about ``goal`` words
+    is taken once more: in the order of their seeded keys, each document that
+    fits what is left of the goal. These are all up to ``last_key`` and those
+    with ``extra_keys``. No document left out would still fit.
     """
     spark = sizes.sparkSession
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
@@ -72,46 +73,41 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
         own = per_source.select(F.col("source").alias("of_source"), *columns)
         return df.join(broadcast_if_small(own), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
 
-    # The running total over all documents of a source, in two steps: over
-    # 4,096 ranges of keys, then over the documents of the one range in which
-    # the goal is reached. No task sorts a whole source.
-    keyed = sizes.withColumn("key", _key()).withColumn("range", F.shiftright("key", 51))
-    ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
-    reached = with_goal(ranges.withColumn("upto", upto), goals, "goal").where(F.col("upto") > F.col("goal"))
-    edges = reached.groupBy("source", "goal").agg(
-        F.min("range").alias("edge"), F.min_by(F.col("upto") - F.col("words"), "range").alias("before")
-    )
-    edge_docs = with_goal(keyed, edges, "goal", "edge", "before").where(F.col("range") == F.col("edge"))
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("key"))
-    fits = F.col("before") + F.col("running") <= F.col("goal")
-    lasts = (
-        edge_docs.withColumn("running", running)
-        .groupBy("source", "goal", "edge", "before")
-        .agg(F.max(F.when(fits, F.col("key"))).alias("last"), F.max(F.when(fits, F.col("running"))).alias("more"))
-        .select(
-            "source",
-            F.coalesce("last", F.shiftleft(F.col("edge").cast("long"), 51) - 1).alias("last_key"),
-            (F.col("goal") - F.col("before") - F.coalesce("more", F.lit(0))).alias("gap"),
-        )
-        .collect()
-    )
-    ends = spark.createDataFrame(lasts, "source string, last_key long, gap double")
-    left = with_goal(keyed, ends, "last_key", "gap").where((F.col("key") > F.col("last_key")) & F.col("size").between(1, F.col("gap")))
-    # One document of each order of magnitude is enough to fill a gap.
-    fillers = (
-        left.groupBy("source", "gap", F.floor(F.log2("size")).alias("magnitude"))
-        .agg(F.min_by(F.struct("size", "doc_id"), F.struct("key", "size")).alias("doc"))
-        .collect()
-    )
-    extra_ids: dict[str | None, list[int]] = {}
-    gaps = {r.source: r.gap for r in lasts}
-    for row in sorted(fillers, key=lambda r: -r.magnitude):
-        if row.doc["size"] <= gaps[row.source]:
-            gaps[row.source] -= row.doc["size"]
-            extra_ids.setdefault(row.source, []).append(row.doc.doc_id)
-    last_keys = {r.source: r.last_key for r in lasts}
-    return spark.createDataFrame([(*r, last_keys.get(r[0]), extra_ids.get(r[0], [])) for r in rows], PLAN)
+    def last_ranges(keys: DataFrame, amount: Column, most: Column) -> DataFrame:
+        """Per source, the last range with at most ``most`` of ``amount`` before it, and what is before it."""
+        ranges = keys.groupBy("source", "range").agg(amount.alias("amount"))
+        before = F.sum("amount").over(Window.partitionBy("source").orderBy("range")) - F.col("amount")
+        reached = with_goal(ranges.withColumn("before", before), goals, "goal").where(F.col("before") <= most)
+        return reached.groupBy("source", "goal").agg(F.max("range").alias("edge"), F.max("before").alias("before"))
+
+    # Rows with equal ids have one key and are taken together. Keys fall into
+    # 4,096 ranges; whole ranges are taken up to the one in which the goal is
+    # reached, so no task sorts a whole source.
+    target = f"{new_work_dir(spark, 'mix')}/keys"
+    keyed = sizes.groupBy("source", _key().alias("key")).agg(F.sum("size").alias("size"))
+    keyed.withColumn("range", F.shiftright("key", 51).cast("int")).write.parquet(target)
+    keys = spark.read.parquet(target)
+    edges = last_ranges(keys, F.sum("size"), F.col("goal")).collect()
+    last_keys = {r.source: (r.edge << 51) - 1 for r in edges}
+    gaps = {r.source: r.goal - r.before for r in edges}
+    extra_keys: dict[str | None, list[int]] = {r.source: [] for r in edges}
+    # From there on keys are tried one by one. What is taken here is less than
+    # one range and one document hold, and each step passes a range or more.
+    following = {r.source: r.edge for r in edges}
+    while following:
+        ends = spark.createDataFrame([(s, n, gaps[s]) for s, n in following.items()], "source string, next int, gap double")
+        fitting = with_goal(keys, ends, "next", "gap").where((F.col("range") >= F.col("next")) & F.col("size").between(1, F.col("gap")))
+        steps = last_ranges(fitting, F.count("*"), F.lit(FILL_KEYS)).collect()
+        if not steps:
+            break
+        upto = spark.createDataFrame([(r.source, r.edge) for r in steps], "source string, edge int")
+        tried = with_goal(fitting, upto, "edge").where(F.col("range") <= F.col("edge")).select("source", "key", "size").collect()
+        for row in sorted(tried, key=lambda r: r.key):
+            if row["size"] <= gaps[row.source]:
+                gaps[row.source] -= row["size"]
+                extra_keys[row.source].append(row.key)
+        following = {r.source: r.edge + 1 for r in steps}
+    return spark.createDataFrame([(*r, last_keys.get(r[0]), extra_keys.get(r[0], [])) for r in rows], PLAN)
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -123,6 +119,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("of")
     )
-    placed = rows.join(broadcast_if_small(plan), F.col("of").eqNullSafe(F.col("source"))).drop("of")
-    again = (_key() <= F.col("last_key")) | F.array_contains("extra_ids", F.col("doc_id"))
-    return placed.withColumn("copies", F.col("whole") + F.coalesce(again, F.lit(False)).cast("int"))
+    placed = rows.join(broadcast_if_small(plan.drop("extra_keys")), F.col("of").eqNullSafe(F.col("source"))).withColumn("key", _key())
+    extra = plan.select(F.col("source").alias("extra_source"), F.explode("extra_keys").alias("extra_key"))
+    same = (F.col("key") == F.col("extra_key")) & F.col("of").eqNullSafe(F.col("extra_source"))
+    again = (F.col("key") <= F.col("last_key")) | F.col("extra_key").isNotNull()
+    taken = placed.join(broadcast_if_small(extra), same, "left")
+    return taken.withColumn("copies", F.col("whole") + F.coalesce(again, F.lit(False)).cast("int")).drop("of", "key", "extra_source", "extra_key")

@@ -143,6 +143,19 @@ def test_mix_meets_targets(spark, docs, none):
     assert mixing.apply_mix(none, mixing.plan_mix(mixing.document_sizes(none))).count() == 0
 
 
+def test_mix_skips_only_documents_that_do_not_fit(spark):
+    # Each source has one very long document, first, last or between in the seeded order.
+    rows = [(1000 * s + i, f"s{s:02}", 60_000 if i == 0 else 300 + i % 7) for s in range(12) for i in range(800)]
+    sizes = spark.createDataFrame([*rows, (None, "s00", 200), (None, "s00", 250)], "doc_id long, source string, size long")
+    taken = mixing.apply_mix(sizes, mixing.plan_mix(sizes, weights=(1,), share=0.5)).select("row.*", "target", "copies").collect()
+    assert len(taken) == len(rows) + 2
+    for source in {r.source for r in taken}:
+        own = [r for r in taken if r.source == source]
+        gap = own[0].target - sum(r["size"] * r.copies for r in own)
+        assert 0 <= gap < min(r["size"] for r in own if not r.copies and r.doc_id is not None)
+    assert len({r.copies for r in taken if r.doc_id is None}) == 1
+
+
 def test_quality_counts_by_brute_force(spark, docs, none):
     texts = [*ODD_TEXTS, "a b c d e f a b c d e\nx\nx\n \n \n", "q " * 30, "one two three four five six seven eight nine ten eleven $$ ##"]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
