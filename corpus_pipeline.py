@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from ridelake.llm import jobs, language, mixing, near_duplicates, quality
 from ridelake.workspace import broadcast_if_small, new_work_dir
 
-# Below this cosine with every language a text is not prose in any of them.
+# Below this cosine with every language a text is not prose in any of them. The
+# cosine of a short text grows with the square root of its letter triples, so
+# the least one does too, up to this many triples.
 MIN_LANGUAGE_SCORE = 0.25
+FULL_SCORE_TRIPLES = 150
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +32,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if not prototypes:
         return docs
     predicted = docs.select(F.struct("*").alias("row"), language.predict_language(F.col("text"), prototypes).alias("found"))
-    known = (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
-    return predicted.where(known).select("row.*")
+    part = F.least(language.count_triples(F.col("row.text")) / FULL_SCORE_TRIPLES, F.lit(1.0))
+    score = F.col("found.score")
+    prose = (score >= MIN_LANGUAGE_SCORE) | (score >= MIN_LANGUAGE_SCORE * F.sqrt(part))
+    return predicted.where((F.col("found.lang_pred") != language.UNKNOWN) & prose).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -61,6 +61,11 @@ class TripleVectors:
         return total
 
 
+def count_triples(text: Column) -> Column:
+    """How many letter triples a text with letters has."""
+    return F.length(F.trim(F.regexp_replace(text, r"[^\p{L}]+", " ")))
+
+
 def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
     """Prototype vector of every non-null ``lang`` in ``docs``, from all of its texts.
 

@@ -122,6 +122,27 @@ def test_language_held_out_accuracy(spark):
     assert language.learn_languages(docs.where("false")) == {}
 
 
+def test_short_prose_keeps_its_language(spark):
+    import corpus_pipeline
+
+    random = np.random.default_rng(5)
+
+    def prose(letters: str, words: int) -> str:
+        return " ".join("".join(random.choice(list(letters), 8)) for _ in range(words))
+
+    long = [("aa", prose("abcdefgh", 300)) for _ in range(40)] + [("kk", prose("klmnopqr", 300)) for _ in range(40)]
+    short = [(None, prose("abcdefgh", 5)) for _ in range(12)]
+    other = [(None, prose("uvwxyzäö", 5)) for _ in range(12)] + [(None, prose("uvwxyzäö", 300)), (None, "1 2 3"), (None, None)]
+    made = spark.createDataFrame([(i, *r) for i, r in enumerate(long + short + other)], "doc_id long, lang string, text string")
+    scores = made.where("doc_id BETWEEN 80 AND 91").select(language.predict_language(F.col("text"), language.learn_languages(made)).alias("p"))
+    assert scores.agg(F.min("p.score")).first()[0] < corpus_pipeline.MIN_LANGUAGE_SCORE
+    kept = corpus_pipeline.keep_known_languages(spark, made, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(92))
+    texts = ["a", " Ab, c 12 dé!", "x1y", "--word--"]
+    counts = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", language.count_triples(F.col("text")).alias("n"))
+    assert {r.i: r.n for r in counts.collect()} == {i: len(language.TripleVectors().triples(t.strip(" -!"))) for i, t in enumerate(texts)}
+
+
 def test_water_fill_reshares_the_excess():
     assert mixing.water_fill([100, 100, 100], [3, 1, 2], 450, 2) == pytest.approx([200, 250 / 3, 500 / 3])
     assert mixing.water_fill([10, 1000, 0], [3, 1, 2], 1515, 2) == pytest.approx([20, 1495, 0])
