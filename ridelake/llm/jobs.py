@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import archives, language, mixing, near_duplicates, neighbours, packing, quality, token_counts, token_files
+from ridelake.llm import archives, contamination, language, mixing, near_duplicates, neighbours, packing, quality, token_counts, token_files
 from ridelake.workspace import new_work_dir
 
 SEQUENCE_TOKENS = 1024
@@ -80,6 +80,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(spark, _table(spark, folder, "documents")).drop("ids")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat ten words in a row of a benchmark item, and which items are those?"""
+    found = contamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
 def pack(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Pieces of ``docs`` with their token ids, sequence and offset."""
     target = new_work_dir(spark, "pieces")
