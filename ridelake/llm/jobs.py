@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import archives, contamination, language, mixing, near_duplicates, neighbours, packing, quality, token_counts, token_files
+from ridelake.llm import archives, contamination, language, mixing, near_duplicates, neighbours, packing, phrases, quality, token_counts, token_files, whitening
 from ridelake.workspace import new_work_dir
 
 SEQUENCE_TOKENS = 1024
@@ -94,6 +94,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most beyond chance."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding by its four largest principal components, one row per component."""
+    rows = whitening.whiten(_table(spark, folder, "embeddings"))
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of")
+    return rows.select("vec_id", "n", "deviation", "identity_error", component).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error"
+    )
+
+
 def pack(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Pieces of ``docs`` with their token ids, sequence and offset."""
     target = new_work_dir(spark, "pieces")
