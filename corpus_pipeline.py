@@ -27,7 +27,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach. Without any label, all stay."""
+    """Documents in a language that the labelled ones teach. Without any label, all stay.
+
+    Null texts and those without a letter have no language and go; repeated rows are judged alike.
+    """
     prototypes = language.learn_languages(docs)
     if not prototypes:
         return docs
@@ -45,12 +48,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """
     groups = near_duplicates.near_duplicate_groups(docs, words=5, percent=80)
     return docs.join(broadcast_if_small(groups.where("NOT kept").select("doc_id").distinct()), "doc_id", "left_anti").select(
-        *docs.columns
+        *(F.col(f"`{c}`") for c in docs.columns)
     )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or twice."""
+    """Documents as often as the mix of sources takes them: not at all, once or twice.
+
+    Null and empty texts have no words to mix, so each stays once or twice; repeated rows are mixed one by one.
+    """
     target = f"{new_work_dir(spark, 'mix')}/sizes"
     mixing.document_sizes(docs).write.parquet(target)
     mixed = mixing.apply_mix(docs, mixing.plan_mix(spark.read.parquet(target)))
@@ -58,7 +64,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents with their place in sequences of 1,024 tokens."""
+    """Token ids of all documents with their place in sequences of 1,024 tokens.
+
+    A null or empty text is a piece of its end token only; repeated rows are packed each time.
+    """
     return jobs.pack(spark, docs)
 
 

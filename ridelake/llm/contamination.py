@@ -132,6 +132,6 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, max
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("hit_id")) & (_text_hash(F.col("row.text")) == F.col("hit_hash"))
     joined = rows.join(broadcast_if_small(hit), same, "left")
-    kept = joined.where(F.col("hit_id").isNull() & F.col("hit_words").isNull() | (100 * F.size("hit_words") <= max_hit_percent * F.col("n_words")))
+    kept = joined.where(F.col("hit_words").isNull() | (100 * F.size("hit_words") <= max_hit_percent * F.col("n_words")))
     text = F.when(F.col("hit_words").isNull(), F.col("row.text")).otherwise(without_words(F.col("row.text"), F.col("hit_words")))
     return kept.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

@@ -1,10 +1,11 @@
 """Fast exact tokenization: encode each distinct stretch of text once.
 
 Byte-level BPE tokenizers first cut a text into pre-tokens and never merge
-across a cut. ``text_units`` cuts only where every such tokenizer cuts too (at
-white space, and after a run of Latin letters that ASCII punctuation, a digit
-or white space follows), so encoding the units one by one gives the ids of the
-whole text. Words repeat, so most units are answered from a bounded memo.
+across a cut. Texts are cut here only where every such tokenizer cuts too (around
+special strings, at white space, and after a run of Latin letters that ASCII
+punctuation, a digit or white space follows), so encoding the units one by one
+gives the ids of the whole text. Words repeat, so most units are answered from a
+bounded memo.
 """
 
 from __future__ import annotations
@@ -72,7 +73,9 @@ class UnitEncoder:
         self.keeps_blank = parts["pre_tokenizer"]["type"] == "ByteLevel"
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.units = re.compile(UNIT)
+        self.find = re.compile(UNIT).findall
+        special = sorted((re.escape(token["content"]) for token in parts["added_tokens"]), key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(special)})") if special else None
         self.is_word = re.compile(f" ?[{LATIN}]+").fullmatch
         self.cut = re.compile(SAFE_CUT)
         self.memo: dict[str, bytes] = {}
@@ -111,6 +114,13 @@ class UnitEncoder:
         finally:
             gc.enable()
 
+    def _units(self, text: str) -> list[str]:
+        """``text`` in units. White space before a special string ends there, as it does at the end of a text."""
+        if not self.special or not self.special.search(text):
+            return self.find(text)
+        parts = self.special.split(text)  # special strings stand at the odd places
+        return [unit for place, part in enumerate(parts) for unit in ([part] if place % 2 else self.find(part))]
+
     def _join(self, split: list[list[str]]) -> list[bytes]:
         if len(self.memo) > MEMO_UNITS:
             self.memo = {}
@@ -120,12 +130,11 @@ class UnitEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; a null text counts as empty."""
-        find = self.units.findall
-        return b"".join(self._join([find(part)])[0] for part in stretches(text or "", self.cut))
+        return b"".join(self._join([self._units(part)])[0] for part in stretches(text or "", self.cut))
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of many texts, in order, looking up the units of many at a time."""
-        find, waiting, chars = self.units.findall, [], 0
+        waiting, chars = [], 0
         for text in texts:
             text = text or ""
             if len(text) > STRETCH_CHARS:
@@ -133,7 +142,7 @@ class UnitEncoder:
                 waiting, chars = [], 0
                 yield self.encode(text)
                 continue
-            waiting.append(find(text))
+            waiting.append(self._units(text))
             chars += len(text)
             if chars > STRETCH_CHARS:
                 yield from self._join(waiting)
