@@ -10,11 +10,12 @@ and whole-stage code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 from ridelake.schema import TRIP_FIELDS, TRIP_SCHEMA
 
@@ -141,6 +142,20 @@ def _is_object_text(payload: Column) -> Column:
     return _brackets(first_char(payload), last_char(payload), OPEN_OBJECT, CLOSE_OBJECT)
 
 
+def _looks_nested(value: Column) -> Column:
+    """Whether a decoded text may be the spelling of a JSON object or array: quoted text can look the same."""
+    return F.coalesce(F.substring(value, 1, 1).isin("{", "["), F.lit(False))
+
+
+def _any_nested(values: Sequence[Column]) -> Column:
+    return reduce(Column.__or__, map(_looks_nested, values), F.lit(False))
+
+
+def _fields_as(names: Iterable[str], kind: DataType) -> StructType:
+    """Fields ``names``, all read as ``kind``; a value of another kind is null then."""
+    return StructType([StructField(n, kind) for n in names])
+
+
 def decode_trips(
     df: DataFrame,
     layout: str = "any",
@@ -152,10 +167,12 @@ def decode_trips(
 
     ``layout`` is ``"object"``, ``"positional"`` or ``"any"`` (each payload by
     its own shape). Payloads of another shape decode to all-null rows, so the
-    row count never changes. Columns named in ``keep`` are carried in front.
+    row count never changes. A value that is none of its field's type is null,
+    an object or array in a text field included. Columns named in ``keep`` are
+    carried in front.
 
-    Each payload is parsed once, in its own projection, and the fields are
-    read from the parsed value; with ``any`` the first character picks the
+    Each payload is parsed in its own projection, and the fields are read from
+    the parsed value; with ``any`` the first character picks the
     one parser that runs.
     """
     if layout not in (*LAYOUTS, "any"):
@@ -175,8 +192,20 @@ def decode_trips(
         parsed = [F.lit(None).cast(object_schema).alias("_object"), as_array.alias("_elements")]
     else:
         parsed = [as_object.alias("_object"), as_array.alias("_elements")]
-    staged = df.select(*kept, *parsed, _brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY).alias("_is_array"))
+    staged = df.select(*kept, *parsed, _brackets(lead, tail, OPEN_ARRAY, CLOSE_ARRAY).alias("_is_array"), "_text")
     full = F.when(F.size("_elements") == len(schema.fields), F.col("_elements"))
+    # An object or array is no text. Payloads with a text that looks like one are parsed again for its kind.
+    texts = {f.name: i for i, f in enumerate(schema.fields) if isinstance(f.dataType, StringType)}
+    in_object = _any_nested([F.col("_object").getField(n) for n in texts])
+    in_array = _any_nested([full.getItem(i) for i in texts.values()])
+    kinds = F.transform(F.from_json("_text", "array<variant>"), F.schema_of_variant)
+    staged = staged.withColumns(
+        {
+            "_maps": F.when(in_object, F.from_json("_text", _fields_as(texts, MapType(StringType(), StringType())))),
+            "_lists": F.when(in_object, F.from_json("_text", _fields_as(texts, ArrayType(StringType())))),
+            "_kinds": F.when(in_array, kinds),
+        }
+    )
     fields = []
     for index, field in enumerate(schema.fields):
         from_object = F.col("_object").getField(field.name)
@@ -187,7 +216,9 @@ def decode_trips(
             from_object = from_object.try_cast(DateType())
             from_array = time_from_element(element).cast(DateType())
         elif isinstance(field.dataType, StringType):
-            from_array = element
+            nested = F.col("_maps").getField(field.name).isNotNull() | F.col("_lists").getField(field.name).isNotNull()
+            from_object = F.when(~(_looks_nested(from_object) & nested), from_object)
+            from_array = F.when(~_looks_nested(element) | (F.get("_kinds", F.lit(index)) == "STRING"), element)
         else:
             from_array = element.try_cast(field.dataType)
         if layout == "object":

@@ -163,3 +163,17 @@ def test_payloads_are_classified_by_the_given_fields(spark):
     texts = ['{"a":1}', '{"tips":1}', "[1,2]", "[1]"]
     got = classify_payloads(_payloads(spark, texts), fields=["a", "b"]).collect()
     assert [r["class"] for r in got] == ["object_layout", "no_fields", "array_layout", "wrong_shape"]
+
+
+def test_nested_value_is_no_text(spark):
+    """An object or array in a text field gives null; quoted text that looks like one stays. Payloads are made up."""
+    names = TRIP_FIELDS
+    values = ['{"a":1}', "[1]", '"{x}"', '"[1]"', '"{\\"a\\":1}"', "{}", '" {"', "7", "null"]
+    expected = [None, None, "{x}", "[1]", '{"a":1}', None, " {", "7", None]
+    objects = [f'{{"{names[0]}":{v},"{names[2]}":"{{y}}"}}' for v in values]
+    arrays = ["[" + ",".join([v, "null", '"{y}"', '{"$date":0}', *["null"] * 20]) + "]" for v in values]
+    for payloads in (objects, arrays):
+        rows = spark.createDataFrame([(i, bytearray(p.encode())) for i, p in enumerate(payloads)], "n int, value binary")
+        found = decode_trips(rows, keep=("n",)).orderBy("n").collect()
+        assert [r[names[0]] for r in found] == expected
+        assert {r[names[2]] for r in found} == {"{y}"}
