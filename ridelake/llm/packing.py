@@ -12,12 +12,16 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.store import locate
 from ridelake.llm.vocabulary import UnitEncoder
+from ridelake.workspace import new_work_dir
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids array<int>, part int, nth long"
 PLAN = "length int, first_rank long, last_rank long, first_sequence long, offset int"
@@ -110,13 +114,31 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Adds ``sequence_id`` and ``offset``; the pieces of a sequence follow each
     other from offset 0 without gaps. An empty table stays empty.
     """
+    spark, folder = pieces.sparkSession, new_work_dir(pieces.sparkSession, "ranks")
     per_part = pieces.groupBy("part", "length").agg(F.count("*").alias("many"))
     counts = {r.length: r.many for r in per_part.groupBy("length").agg(F.sum("many").alias("many")).collect()}
-    spark = pieces.sparkSession
     plan = spark.createDataFrame(plan_best_fit(counts, capacity), PLAN)
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = per_part.select("part", "length", F.coalesce(F.sum("many").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("nth") + F.col("before"))
+    before.repartition("part").write.partitionBy("part").parquet(folder)
+
+    @F.pandas_udf("long")
+    def rank(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        """Rank of a piece among all of its length. A task reads the counts of the parts it meets, so no ids are shuffled."""
+        files, path = locate(folder)
+        met, before = -1, np.zeros(capacity + 1, np.int64)
+        for parts, lengths, nths in batches:
+            ranks = nths.to_numpy().copy()
+            for part in parts.unique():
+                if part != met:
+                    table = pq.read_table(f"{path}/part={part}", filesystem=files, partitioning=None)
+                    before[table["length"].to_numpy()] = table["before"].to_numpy()
+                    met = part
+                own = (parts == part).to_numpy()
+                ranks[own] += before[lengths.to_numpy()[own]]
+            yield pd.Series(ranks)
+
+    ranked = pieces.withColumn("rank", rank("part", "length", "nth"))
     # The plan has a few rows for each of at most `capacity` lengths, whatever the number of pieces.
     placed = ranked.join(
         F.broadcast(plan.withColumnRenamed("length", "of_length")),
