@@ -16,6 +16,7 @@ from ridelake.schema import (
     TRIP_SCHEMA,
     conform,
 )
+from ridelake.sources.compaction import TARGET_BYTES, current_parts, merge_small_files
 from ridelake.workspace import broadcast_if_small
 
 
@@ -41,6 +42,7 @@ def read_trip_table(spark: SparkSession, path: str, rename_legacy: bool = False)
 # Spark stores a null and an empty partition value in the same directory. This
 # column of the stored files tells them apart.
 EMPTY_KEY = "partition_key_is_empty"
+FILE_SCHEMA = StructType([*STORED_TRIP_SCHEMA.fields, StructField(EMPTY_KEY, BooleanType())])
 
 
 def mark_empty_key(df: DataFrame, partition_key: str = PARTITION_KEY) -> DataFrame:
@@ -55,12 +57,12 @@ def read_stored_trips(spark: SparkSession, path: str, *more_paths: str) -> DataF
     otherwise turn a code like ``01`` into a number); columns come back in
     stored order. Each path is read on its own, so a table kept by the
     streaming ingest (read through its commit log) and batch-written backfill
-    tables are all seen whole.
+    tables are all seen whole. Files that :func:`merge_trip_files` merged are
+    read in place of the small ones.
     """
-    schema = StructType([*STORED_TRIP_SCHEMA.fields, StructField(EMPTY_KEY, BooleanType())])
     key = F.when(F.col(EMPTY_KEY), F.lit("")).otherwise(F.col(PARTITION_KEY)).alias(PARTITION_KEY)
     columns = [key if c == PARTITION_KEY else F.col(c) for c in STORED_TRIP_COLUMNS]
-    frames = [spark.read.schema(schema).parquet(p).select(*columns) for p in (path, *more_paths)]
+    frames = [part.select(*columns) for p in (path, *more_paths) for part in current_parts(spark, p, FILE_SCHEMA)]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -133,6 +135,15 @@ def rewrite_trip_table(
     return total
 
 
+def merge_trip_files(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the stored trip table at ``path`` in place, without changing a row.
+
+    Returns a row per license code, as :func:`merge_small_files` does. Run it
+    beside the ingest as often as needed; a run without new files changes none.
+    """
+    return merge_small_files(spark, path, FILE_SCHEMA, PARTITION_KEY, EMPTY_KEY, target_bytes)
+
+
 def with_calendar(df: DataFrame) -> DataFrame:
     """Trips in declared order with the calendar columns appended."""
     return add_calendar_columns(conform(df, TRIP_SCHEMA)).select(*STORED_TRIP_COLUMNS)
