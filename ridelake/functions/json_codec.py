@@ -107,6 +107,12 @@ def is_one_document(text: Column) -> Column:
     return F.coalesce((F.size(elements) == 1) & wrapped["bad"].isNull(), F.lit(False))
 
 
+def json_object_text(value: str) -> Column:
+    """The payload as text if it is exactly one JSON object, else null."""
+    text = payload_text(value)
+    return F.when(_is_object_text(F.col(value)) & is_one_document(text), text)
+
+
 def _char_hex(text: Column) -> Column:
     return F.hex(F.encode(text, "UTF-8"))
 

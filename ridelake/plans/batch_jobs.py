@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import enrich, messages, reports, reshape, sketches
+from ridelake.operators import drift, enrich, messages, reports, reshape, sketches, timelines
 from ridelake.plans.data import TRIP_TOPICS, TripData
 from ridelake.schema import TRIP_SCHEMA, conform
 
@@ -105,6 +105,11 @@ def dedupe_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.dedupe_redelivered(_trip_topic_payloads(TripData(spark, folder)))
 
 
+def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which keys do trip messages really carry, with which kinds of values, and which declared fields never come?"""
+    return drift.schema_drift(messages.on_topics(TripData(spark, folder).messages(), TRIP_TOPICS))
+
+
 def message_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Broker records per topic by validity class and layout."""
     return messages.validation_report(TripData(spark, folder).messages())
@@ -214,6 +219,16 @@ def base_dispatch_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.base_dispatch_gaps(TripData(spark, folder).trips())
 
 
+def idle_time_before_request(spark: SparkSession, folder: str) -> DataFrame:
+    """How long before each request did its base last finish a trip, and in which zone?"""
+    return timelines.idle_time_before_request(TripData(spark, folder).trips())
+
+
+def waiting_riders_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """How long do riders wait, depending on how many already wait in the zone?"""
+    return timelines.waiting_riders_by_zone(TripData(spark, folder).trips())
+
+
 def trip_duration_percentiles_by_license(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duration percentiles per license code."""
     return reports.trip_duration_percentiles_by_license(TripData(spark, folder).trips())
