@@ -22,8 +22,8 @@ from ridelake.operators.reshape import take
 from ridelake.plans.publish_jobs import import_legacy_trips, publish_trips, refresh_metrics
 from ridelake.schema import TRIP_SCHEMA, conform
 from ridelake.settings import load_settings
-from ridelake.sources.tables import read_lookup, read_stored_trips, rewrite_trip_table
-from ridelake.streaming.ingest import start_ingest, start_ingest_with_quarantine
+from ridelake.sources.tables import merge_trip_files, read_lookup, read_stored_trips, rewrite_trip_table
+from ridelake.streaming.ingest import start_configured_ingest
 
 log = logging.getLogger("ridelake")
 
@@ -36,42 +36,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="overwrite", choices=("overwrite", "append"), help="refresh: table write mode")
     parser.add_argument("--source", help="import, replay: Parquet trips to import or replay")
     parser.add_argument("--n", type=int, default=20, help="replay: number of trips")
-    parser.add_argument("--target", help="compact: folder for the compacted copy")
+    parser.add_argument("--target", help="compact: folder for a compacted copy; without it the table's own files are merged")
     parser.add_argument("--rows-per-file", type=int, default=5_000_000, help="compact: rows per written file")
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", level=logging.INFO)
     settings = load_settings(args.config)
     spark = SparkSession.builder.appName(f"ridelake-{args.job}").getOrCreate()
-    if args.job == "ingest" and settings.quarantine_table:
-        queries = start_ingest_with_quarantine(
-            spark,
-            settings.topic_source(),
-            settings.topics,
-            settings.path(settings.output_table),
-            settings.path(settings.quarantine_table),
-            settings.checkpoint_location,
-            once=args.once,
-            partition_key=settings.partition_key,
-            schema=settings.schema,
-        )
-        # If one of the two fails, awaiting any of them raises its error at once.
+    if args.job == "ingest":
+        queries = start_configured_ingest(spark, settings, args.once)
+        # If one of them fails, awaiting any of them raises its error at once.
         while any(query.isActive for query in queries):
             spark.streams.awaitAnyTermination()
             spark.streams.resetTerminated()
         for query in queries:
             query.awaitTermination()
-    elif args.job == "ingest":
-        query = start_ingest(
-            spark,
-            settings.topic_source(),
-            settings.topics,
-            settings.path(settings.output_table),
-            settings.checkpoint_location,
-            once=args.once,
-            partition_key=settings.partition_key,
-            schema=settings.schema,
-        )
-        query.awaitTermination()
     elif args.job == "import":
         if not args.source or not settings.backfill_table:
             parser.error("import needs --source and a backfill_table setting")
@@ -83,10 +61,12 @@ def main(argv: list[str] | None = None) -> int:
         for row in refresh_metrics(spark, trips, zones, licenses, settings.metrics_target(), args.mode).collect():
             log.info("published %s: %d rows", row.table_name, row.row_count)
     elif args.job == "compact":
-        if not args.target:
-            parser.error("compact needs --target")
-        files = rewrite_trip_table(spark, settings.path(settings.output_table), args.target, args.rows_per_file)
-        log.info("compacted copy written to %s in at most %d files", args.target, files)
+        if args.target:
+            files = rewrite_trip_table(spark, settings.path(settings.output_table), args.target, args.rows_per_file)
+            log.info("compacted copy written to %s in at most %d files", args.target, files)
+        else:
+            for row in merge_trip_files(spark, settings.path(settings.output_table)).collect():
+                log.info("%s: %d files merged into %d", row.hvfhs_license_num, row.files_before, row.files_after)
     else:
         if not args.source:
             parser.error("replay needs --source")

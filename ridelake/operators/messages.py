@@ -142,7 +142,7 @@ def _object_value_sql(name: str, kind: str, t: str) -> str:
     path = f"'$.\"{name}\"'"
     text, json_kind = f"json_extract_string({t}, {path})", f"json_type({t}, {path})"
     if kind == "str":
-        return text
+        return f"CASE WHEN {json_kind} NOT IN ('OBJECT', 'ARRAY') THEN {text} END"
     if kind == "timestamp":
         return f"CASE WHEN {json_kind} = 'VARCHAR' THEN {_time_sql(text)} END"
     if kind == "int":
@@ -159,7 +159,7 @@ def _array_field_sql(index: int, name: str, kind: str, doc: str = "t", alias: bo
 def _array_value_sql(index: int, kind: str, t: str) -> str:
     text, json_kind = f"json_extract_string({t}, '$[{index}]')", f"json_type({t}, '$[{index}]')"
     if kind == "str":
-        return text
+        return f"CASE WHEN {json_kind} NOT IN ('OBJECT', 'ARRAY') THEN {text} END"
     if kind == "timestamp":
         wrapped = f"json_extract_string({t}, '$[{index}].\"$date\"')"
         wrapped_kind = f"json_type({t}, '$[{index}].\"$date\"')"
@@ -195,14 +195,17 @@ SELECT topic, partition, "offset",
 FROM a
 """
 
-def decoded_messages_sql(extra: str = "") -> str:
-    """SQL decoding trip-topic payloads by their own layout; ``extra`` adds record columns."""
+def decoded_messages_sql(extra: str = "", types: Sequence[tuple[str, str]] = TRIP_FIELD_TYPES, where: str = "true") -> str:
+    """SQL decoding trip-topic payloads by their own layout into fields of ``types``.
+
+    ``extra`` adds record columns; ``where`` may test the object ``obj`` or the array ``arr``.
+    """
     carried = f", {extra}" if extra else ""
     payloads = _TRIP_PAYLOADS_SQL.replace('"offset", try(decode(value))', f'"offset"{carried}, try(decode(value))')
     fields = ", ".join(
         f"CASE WHEN arr IS NOT NULL THEN {_array_field_sql(i, n, k, 'arr', False)} "
         f"ELSE {_object_field_sql(n, k, 'obj', False)} END AS {n}"
-        for i, (n, k) in enumerate(TRIP_FIELD_TYPES)
+        for i, (n, k) in enumerate(types)
     )
     return f"""
 WITH m AS ({payloads}
@@ -211,27 +214,31 @@ WITH m AS ({payloads}
          CASE WHEN trim(raw, ' \t\n\r') LIKE '{{%}}' AND json_valid(raw) AND json_type(raw) = 'OBJECT'
               THEN raw END AS obj,
          CASE WHEN trim(raw, ' \t\n\r') LIKE '[%]' AND json_valid(raw) AND json_type(raw) = 'ARRAY'
-                   AND json_array_length(raw) = 24 THEN raw END AS arr
+                   AND json_array_length(raw) = {len(types)} THEN raw END AS arr
   FROM m
 )
 SELECT topic, partition, "offset"{carried}, {fields}
-FROM d
+FROM d WHERE {where}
 """
 
 
 DECODE_JSON_TRIPS_SQL = decoded_messages_sql()
 
-# Reference SQL: trips as the ingest stores them (decoded, with calendar columns).
-INGEST_TRIP_STREAM_SQL = f"""
-SELECT {", ".join(n for n, _ in TRIP_FIELD_TYPES)},
+def stored_messages_sql(decoded: str = DECODE_JSON_TRIPS_SQL, types: Sequence[tuple[str, str]] = TRIP_FIELD_TYPES) -> str:
+    """SQL for decoded trips as the ingest stores them, with calendar columns."""
+    return f"""
+SELECT {", ".join(n for n, _ in types)},
        CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS pickup_day_of_week,
        CAST(day(pickup_datetime) AS INTEGER) AS pickup_day, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
        CAST(dayofweek(dropoff_datetime) + 1 AS INTEGER) AS dropoff_day_of_week,
        CAST(day(dropoff_datetime) AS INTEGER) AS dropoff_day, CAST(hour(dropoff_datetime) AS INTEGER) AS dropoff_hour
-FROM ({DECODE_JSON_TRIPS_SQL}) decoded
+FROM ({decoded}) decoded
 """
 
 
+INGEST_TRIP_STREAM_SQL = stored_messages_sql()
+
+
 def over_decoded_messages(sql: str) -> str:
     """Run trip-table SQL over the decoded trip messages instead of the stored table."""
     decoded = f"trip_records AS ({DECODE_JSON_TRIPS_SQL})"

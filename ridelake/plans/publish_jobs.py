@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridelake.functions.json_codec import GOOD_CLASSES, decode_trips, encode_trips, raw_text
-from ridelake.operators import enrich, messages, metrics
+from ridelake.operators import cleaning, enrich, messages, metrics
 from ridelake.operators.enrich import calendar_trips
 from ridelake.operators.reshape import conform_legacy_trips, take, union_all
 from ridelake.plans.data import MAIN_TOPIC, TRIP_TOPICS, TripData
-from ridelake.schema import STORED_TRIP_COLUMNS
+from ridelake.schema import PARTITION_KEY, STORED_TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
 from ridelake.sources.database import FolderTarget, JdbcTarget, publish_table, read_table
 from ridelake.sources.tables import append_trips, read_stored_trips
 from ridelake.sources.topics import TopicSource, publish, read_topics, unkeyed_messages
@@ -40,6 +41,28 @@ def write_trips_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored_trips(spark, table)
 
 
+def write_clean_trips(trips: DataFrame, zones: DataFrame, licenses: DataFrame, clean_path: str, rejected_path: str) -> None:
+    """Write usable trips, tidied and named, partitioned by license code, and the others with their reason.
+
+    The trips are judged once and stored; both tables are written from that.
+    """
+    spark, folder = trips.sparkSession, f"{new_work_dir(trips.sparkSession, 'judged')}/trips"
+    judged = cleaning.judge_trips(trips, zones, licenses)
+    judged.write.parquet(folder)
+    judged = spark.read.schema(judged.schema).parquet(folder)
+    judged.where("reason IS NULL").drop("reason").write.partitionBy(PARTITION_KEY).parquet(clean_path)
+    judged.where("reason IS NOT NULL").select(*TRIP_FIELDS, "reason").write.parquet(rejected_path)
+
+
+def build_clean_trip_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the clean trip table and the table of rejected trips; the clean trips, read back."""
+    data, root = TripData(spark, folder), new_work_dir(spark, "clean")
+    write_clean_trips(data.trips(), data.zones(), data.licenses(), f"{root}/trips", f"{root}/rejected")
+    names = ("license", "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
+    schema = StructType([*TRIP_SCHEMA.fields, *(StructField(n, StringType()) for n in names)])
+    return spark.read.schema(schema).parquet(f"{root}/trips").select(*schema.fieldNames())
+
+
 def import_legacy_trips(legacy: DataFrame, table_path: str) -> None:
     """Append legacy-layout trips, renamed, converted and with calendar columns."""
     append_trips(calendar_trips(conform_legacy_trips(legacy)), table_path)

@@ -16,13 +16,22 @@ from ridelake.operators.messages import (
     decoded_messages_sql,
     drop_null_payloads,
     over_decoded_messages,
+    stored_messages_sql,
 )
 from ridelake.plans.data import TRIP_TOPICS, TripData
+from ridelake.settings import parse_settings
 from ridelake.sources.tables import read_stored_trips
 from ridelake.sources.topics import read_topics
 from ridelake.streaming import live_metrics as live
 from ridelake.streaming import sessions
-from ridelake.streaming.ingest import decoded_trip_stream, run_to_completion, start_ingest, start_ingest_with_quarantine
+from ridelake.streaming.ingest import (
+    decoded_trip_stream,
+    run_to_completion,
+    start_configured_ingest,
+    start_ingest,
+    start_ingest_with_quarantine,
+    stored_schema,
+)
 from ridelake.workspace import new_work_dir
 
 
@@ -60,6 +69,44 @@ def stream_quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{root}/quarantine")
 
 
+# What an analysis of client builds needs of each trip message.
+CLIENT_BUILD_FIELDS = (
+    ("hvfhs_license_num", "str"),
+    ("pickup_datetime", "timestamp"),
+    ("dropoff_datetime", "timestamp"),
+    ("PULocationID", "int"),
+    ("trip_miles", "decimal"),
+    ("client_build", "str"),
+)
+
+
+def ingest_with_configured_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest with fields of one's own, among them the client build that the declared trip fields lack."""
+    root = new_work_dir(spark, "configured")
+    settings = parse_settings(
+        {
+            "root": root,
+            "topic_folder": folder,
+            "topic_files": "trip_messages.parquet",
+            "topics": list(TRIP_TOPICS),
+            "schema": [{"field_name": name, "type": kind} for name, kind in CLIENT_BUILD_FIELDS],
+            "partition_key": "hvfhs_license_num",
+            "output_table": "trips",
+            "quarantine_table": "quarantine",
+            "checkpoint_location": f"{root}/checkpoint",
+        }
+    )
+    for query in start_configured_ingest(spark, settings, once=True):
+        query.awaitTermination()
+    return read_stored_trips(spark, settings.path("trips"), stored=stored_schema(settings.schema), partition_key=settings.partition_key)
+
+
+_HAS_FIELD_SQL = " OR ".join(f"json_exists(obj, '$.\"{name}\"')" for name, _ in CLIENT_BUILD_FIELDS)
+INGEST_WITH_CONFIGURED_SCHEMA_SQL = stored_messages_sql(
+    decoded_messages_sql(types=CLIENT_BUILD_FIELDS, where=f"arr IS NOT NULL OR {_HAS_FIELD_SQL}"), CLIENT_BUILD_FIELDS
+)
+
+
 def read_trip_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records of the trip topics, collected by a drained stream into Parquet."""
     data = TripData(spark, folder)

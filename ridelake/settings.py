@@ -78,7 +78,11 @@ def load_settings(path: str) -> Settings:
     import yaml
 
     with open(path, encoding="utf-8") as handle:
-        raw = yaml.safe_load(handle) or {}
+        return parse_settings(yaml.safe_load(handle) or {})
+
+
+def parse_settings(raw: dict) -> Settings:
+    """Settings from the mapping that a settings file holds; an unknown key or type name is an error."""
     known = set(Settings.__dataclass_fields__)
     unknown = sorted(set(raw) - known - {"input_table"})
     if unknown:

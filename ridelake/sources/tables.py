@@ -42,7 +42,11 @@ def read_trip_table(spark: SparkSession, path: str, rename_legacy: bool = False)
 # Spark stores a null and an empty partition value in the same directory. This
 # column of the stored files tells them apart.
 EMPTY_KEY = "partition_key_is_empty"
-FILE_SCHEMA = StructType([*STORED_TRIP_SCHEMA.fields, StructField(EMPTY_KEY, BooleanType())])
+
+
+def file_schema(stored: StructType = STORED_TRIP_SCHEMA) -> StructType:
+    """Columns of the files of a table of ``stored`` rows."""
+    return StructType([*stored.fields, StructField(EMPTY_KEY, BooleanType())])
 
 
 def mark_empty_key(df: DataFrame, partition_key: str = PARTITION_KEY) -> DataFrame:
@@ -50,7 +54,9 @@ def mark_empty_key(df: DataFrame, partition_key: str = PARTITION_KEY) -> DataFra
     return df.withColumn(EMPTY_KEY, F.col(partition_key) == "")
 
 
-def read_stored_trips(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
+def read_stored_trips(
+    spark: SparkSession, path: str, *more_paths: str, stored: StructType = STORED_TRIP_SCHEMA, partition_key: str = PARTITION_KEY
+) -> DataFrame:
     """Read the partitioned trip table (and any backfill tables) as one frame.
 
     The explicit schema keeps license codes as text (partition discovery would
@@ -60,9 +66,9 @@ def read_stored_trips(spark: SparkSession, path: str, *more_paths: str) -> DataF
     tables are all seen whole. Files that :func:`merge_trip_files` merged are
     read in place of the small ones.
     """
-    key = F.when(F.col(EMPTY_KEY), F.lit("")).otherwise(F.col(PARTITION_KEY)).alias(PARTITION_KEY)
-    columns = [key if c == PARTITION_KEY else F.col(c) for c in STORED_TRIP_COLUMNS]
-    frames = [part.select(*columns) for p in (path, *more_paths) for part in current_parts(spark, p, FILE_SCHEMA)]
+    key = F.when(F.col(EMPTY_KEY), F.lit("")).otherwise(F.col(partition_key)).alias(partition_key)
+    columns = [key if c == partition_key else F.col(c) for c in stored.fieldNames()]
+    frames = [part.select(*columns) for p in (path, *more_paths) for part in current_parts(spark, p, file_schema(stored))]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -141,7 +147,7 @@ def merge_trip_files(spark: SparkSession, path: str, target_bytes: int = TARGET_
     Returns a row per license code, as :func:`merge_small_files` does. Run it
     beside the ingest as often as needed; a run without new files changes none.
     """
-    return merge_small_files(spark, path, FILE_SCHEMA, PARTITION_KEY, EMPTY_KEY, target_bytes)
+    return merge_small_files(spark, path, file_schema(), PARTITION_KEY, EMPTY_KEY, target_bytes)
 
 
 def with_calendar(df: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ridelake.functions.calendar import add_calendar_columns
 from ridelake.functions.json_codec import GOOD_CLASSES, classify_payloads, decode_trips, raw_text
 from ridelake.operators.messages import drop_null_payloads
 from ridelake.schema import CALENDAR_COLUMNS, PARTITION_KEY, TRIP_SCHEMA
+from ridelake.settings import Settings
 from ridelake.sources.tables import append_trips, mark_empty_key
 from ridelake.sources.topics import TopicSource, read_topics
 
@@ -88,6 +89,23 @@ def start_ingest(
     return writer.start()
 
 
+def stored_schema(schema: StructType) -> StructType:
+    """Columns of the table that an ingest of messages with the fields of ``schema`` keeps."""
+    return StructType([*schema.fields, *(StructField(c, IntegerType()) for c in CALENDAR_COLUMNS)])
+
+
+def start_configured_ingest(spark: SparkSession, settings: Settings, once: bool = False) -> tuple[StreamingQuery, ...]:
+    """Start the ingest that ``settings`` describe: topics, fields, partition key, tables and checkpoint.
+
+    With a quarantine table, messages that do not fit the fields go there.
+    """
+    source, table, checkpoint = settings.topic_source(), settings.path(settings.output_table), settings.checkpoint_location
+    same = {"once": once, "partition_key": settings.partition_key, "schema": settings.schema}
+    if settings.quarantine_table:
+        return start_ingest_with_quarantine(spark, source, settings.topics, table, settings.path(settings.quarantine_table), checkpoint, **same)
+    return (start_ingest(spark, source, settings.topics, table, checkpoint, **same),)
+
+
 def _caught_up(query: StreamingQuery) -> bool:
     progress = query.lastProgress
     if not progress or query.status["isTriggerActive"]:

@@ -12,7 +12,7 @@ from ridelake.schema import TRIP_SCHEMA
 from ridelake.sources import tables
 from ridelake.workspace import new_work_dir
 
-CODES = ["HV0102", "HV0103", "HV0103", "HV0103", " hv0103​", "a=b/c {x}%", "", None]
+CODES = ["HV0102", "HV0103", "HV0103", "HV0103", " hv0103\u200b", "a=b/c {x}%", "", None]
 
 
 def append(spark, table, portion, rows=40):
