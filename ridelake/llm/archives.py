@@ -90,19 +90,24 @@ class BundleReader:
         return self.content[offset : offset + length]
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def page_urn(page_id: int | None) -> str:
+    """Record id of a page; a page without an id has an empty number."""
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with the payload, or a revisit that names the page holding the same payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": page_urn(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url or f"urn:page:{page_id}", safe=":/?#[]@!$&'()*+,;=%~"),
+        "WARC-Target-URI": quote(url or page_urn(page_id)[1:-1], safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": f"sha256:{digest}",
     }
     if refers_to is not None:
-        fields["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
+        fields["WARC-Refers-To"] = page_urn(refers_to)
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields.items())
@@ -123,7 +128,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     A null html is an empty payload. Pages that share a payload of at least
     ``MIN_REVISIT_BYTES`` with a page of smaller id become revisits of the
     smallest such id; rows that repeat a page id are all written, the payload
-    with each of them if that id is the smallest.
+    with each of them if that id is the smallest. Pages without an id are
+    responses of their own.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -191,10 +197,8 @@ def read_archives(index: DataFrame) -> DataFrame:
                 digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
                 if fields["WARC-Type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
                     raise ValueError(f"damaged payload of {fields['WARC-Record-ID']} in {opened}")
-                page_id, first = (
-                    int(fields[name][len("<urn:page:") : -1]) if name in fields else None
-                    for name in ("WARC-Record-ID", "WARC-Refers-To")
-                )
+                numbers = (fields.get(name, page_urn(None))[len("<urn:page:") : -1] for name in ("WARC-Record-ID", "WARC-Refers-To"))
+                page_id, first = (int(number) if number else None for number in numbers)
                 rows.append((page_id, size, digest, fields["WARC-Type"], first))
             if rows:
                 ids, sizes, digests, types, firsts = zip(*rows)

@@ -88,7 +88,8 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
     keyed.withColumn("range", F.shiftright("key", 51).cast("int")).write.parquet(target)
     keys = spark.read.parquet(target)
     edges = last_ranges(keys, F.sum("size"), F.col("goal")).collect()
-    last_keys = {r.source: (r.edge << 51) - 1 for r in edges}
+    # Without a goal nothing is taken again, not even a document without words.
+    last_keys = {r.source: (r.edge << 51) - 1 for r in edges if r.goal > 0}
     gaps = {r.source: r.goal - r.before for r in edges}
     extra_keys: dict[str | None, list[int]] = {r.source: [] for r in edges}
     # From there on keys are tried one by one. What is taken here is less than
