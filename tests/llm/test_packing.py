@@ -1,4 +1,4 @@
-"""Packed pieces against the tokenizer library, and the whole pipeline. All texts are made up for the tests."""
+"""Packing, mixing and archives by hand, and the whole pipeline. All texts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ridelake.llm import packing
+from ridelake.llm import archives, mixing, packing
 from ridelake.llm.vocabulary import UnitEncoder
 from ridelake.workspace import new_work_dir
 from tests.conftest import plan_text
@@ -74,3 +74,26 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, sf001, tmp_path):
     counted = packed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert packed.count() > 100 and counted.where("tokens <> end OR tokens > 1024").count() == 0
     assert packed.select("doc_id").distinct().join(docs, "doc_id", "left_anti").count() == 0
+
+
+def test_no_copy_beyond_the_cap_and_totals_by_hand(spark):
+    """A source at its cap has nothing left to take, documents without words included."""
+    random.seed(9)
+    texts = ["", None, *(" ".join("w" * random.randrange(30)) for _ in range(400))]
+    docs = spark.createDataFrame([(i, texts[i % len(texts)], "ab"[i % 40 > 0]) for i in range(800)], "doc_id long, text string, source string")
+    sizes = mixing.document_sizes(docs)
+    rows = mixing.apply_mix(sizes, mixing.plan_mix(sizes)).collect()
+    own = {s: sum(r.row["size"] for r in rows if r.row["source"] == s) for s in "ab"}
+    whole = 1.5 * sum(own.values())
+    wanted = {"a": min(whole * 3 / 4, 2 * own["a"])}
+    wanted["b"] = min(whole - wanted["a"], 2 * own["b"])
+    for source, target in wanted.items():
+        taken = sum(r.row["size"] * r.copies for r in rows if r.row["source"] == source)
+        assert abs(taken - target) <= 30 and {r.target for r in rows if r.row["source"] == source} == {target}
+    assert max(r.copies for r in rows) == 2 and {r.copies for r in rows if r.row["source"] == "a"} == {2}
+
+
+def test_pages_without_an_id_are_responses(spark):
+    pages = spark.createDataFrame([(None, None, "x" * 200), (3, "u", "x" * 200), (4, "u", "x" * 200)], "page_id long, url string, html string")
+    found = archives.read_archives(archives.write_archives(pages, new_work_dir(spark, "archives"))).collect()
+    assert {r.page_id: (r.record_type, r.refers_to) for r in found} == {None: ("response", None), 3: ("response", None), 4: ("revisit", 3)}
