@@ -74,8 +74,8 @@ class UnitEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.find = re.compile(UNIT).findall
-        special = sorted((re.escape(token["content"]) for token in parts["added_tokens"]), key=len, reverse=True)
-        self.special = re.compile(f"({'|'.join(special)})") if special else None
+        self.special = sorted((token["content"] for token in parts["added_tokens"]), key=len, reverse=True)
+        self.around_special = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.is_word = re.compile(f" ?[{LATIN}]+").fullmatch
         self.cut = re.compile(SAFE_CUT)
         self.memo: dict[str, bytes] = {}
@@ -116,9 +116,9 @@ class UnitEncoder:
 
     def _units(self, text: str) -> list[str]:
         """``text`` in units. White space before a special string ends there, as it does at the end of a text."""
-        if not self.special or not self.special.search(text):
+        if not any(special in text for special in self.special):
             return self.find(text)
-        parts = self.special.split(text)  # special strings stand at the odd places
+        parts = self.around_special.split(text)  # special strings stand at the odd places
         return [unit for place, part in enumerate(parts) for unit in ([part] if place % 2 else self.find(part))]
 
     def _join(self, split: list[list[str]]) -> list[bytes]:
