@@ -1,4 +1,4 @@
-"""Zone graphs built from trips: weighted PageRank and connected components.
+"""Zone graphs built from trips: weighted PageRank, connected components and fastest routes.
 
 Edges are aggregated from the trip table first, so the iterations run over
 (zones x zones) rows at most, whatever the trip volume. Every iteration is a
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.workspace import checkpoint_root
+from ridelake.workspace import broadcast_if_small, checkpoint_root, new_work_dir
 
 CHECKPOINT_EVERY = 10
 
@@ -158,3 +158,56 @@ WITH RECURSIVE nodes AS (
 )
 SELECT node AS zone_id, component, count(*) OVER (PARTITION BY component) AS size FROM labelled
 """
+
+
+def zone_fastest_routes(trips: DataFrame) -> DataFrame:
+    """The fastest way between any two different zones, over links timed by their median trip.
+
+    A link leads from a pickup zone to another dropoff zone; only trips with a
+    positive ``trip_time`` count. Gives ``from_zone, to_zone, seconds``,
+    ``direct_seconds`` (null without a link) and ``route``, the zones passed
+    with both ends, for every pair that some chain of links joins. Of equally
+    fast routes one is given.
+
+    Each step extends the routes that the last step found or shortened by one
+    link, so the steps are as many as the longest fastest route has links, and
+    none holds more than zones x links rows, whatever the number of trips.
+    """
+    spark, folder = trips.sparkSession, new_work_dir(trips.sparkSession, "routes")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    ridden = trips.where((F.col("PULocationID") != F.col("DOLocationID")) & (F.col("trip_time") > 0))
+    links = ridden.groupBy(F.col("PULocationID").alias("link_from"), F.col("DOLocationID").alias("link_to")).agg(
+        F.median("trip_time").alias("link_seconds")
+    )
+    links = stored(links, "links")
+    next_links = broadcast_if_small(links)
+    routes = newest = links.select(
+        F.col("link_from").alias("from_zone"),
+        F.col("link_to").alias("to_zone"),
+        F.col("link_seconds").alias("seconds"),
+        F.array("link_from", "link_to").alias("route"),
+    )
+    pair, step = ["from_zone", "to_zone"], 0
+    while not newest.isEmpty():
+        step += 1
+        total = F.col("seconds") + F.col("link_seconds")
+        # Only numbers are aggregated; the routes themselves are joined to the few winners.
+        longer = (
+            newest.drop("route")
+            .join(next_links, (F.col("to_zone") == F.col("link_from")) & (F.col("from_zone") != F.col("link_to")))
+            .groupBy("from_zone", "link_to")
+            .agg(F.min(total).alias("seconds"), F.min_by("to_zone", total).alias("via"))
+            .withColumnRenamed("link_to", "to_zone")
+        )
+        known = routes.select(*pair, F.col("seconds").alias("known_seconds"))
+        shorter = longer.join(known, pair, "left").where(F.col("known_seconds").isNull() | (F.col("seconds") < F.col("known_seconds")))
+        begun = newest.select("from_zone", F.col("to_zone").alias("via"), F.col("route").alias("begun"))
+        extended = shorter.join(begun, ["from_zone", "via"]).select(*pair, "seconds", F.concat("begun", F.array("to_zone")).alias("route"))
+        newest = stored(extended, f"newest-{step}")
+        routes = stored(routes.join(newest, pair, "left_anti").unionByName(newest), f"routes-{step}")
+    direct = links.select(F.col("link_from").alias("from_zone"), F.col("link_to").alias("to_zone"), F.col("link_seconds").alias("direct_seconds"))
+    return routes.join(direct, pair, "left").select(*pair, "seconds", "direct_seconds", "route")

@@ -6,7 +6,9 @@ memory per group is fixed however many trips a zone or license holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LICENSE = "hvfhs_license_num"
@@ -16,6 +18,9 @@ LICENSE = "hvfhs_license_num"
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Stored distinct-count summaries have 2^14 registers: a relative standard
+# deviation of 0.8%, at most 16 KB each and far less for few bases.
+SUMMARY_LOG_REGISTERS = 14
 
 
 def approx_distinct_bases_per_zone(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -68,3 +73,35 @@ def sample_trips(trips: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     """
     place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return trips.where(F.shiftrightunsigned(place, 11) < F.lit(int(fraction * 2**53)))
+
+
+def daily_base_summaries(trips: DataFrame) -> DataFrame:
+    """One row per raw pickup zone and pickup date: ``trips`` and ``bases``, a mergeable distinct-count summary.
+
+    Trips without a zone or pickup time are left out. Summaries of later trips
+    can be appended to the same table, also for dates that it already holds.
+    """
+    timed = trips.where(F.col("PULocationID").isNotNull() & F.col("pickup_datetime").isNotNull())
+    # Summaries skip empty texts, which are values here; with a prefix none is empty.
+    base = F.concat(F.lit("="), "dispatching_base_num")
+    return timed.groupBy("PULocationID", F.to_date("pickup_datetime").alias("date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.hll_sketch_agg(base, SUMMARY_LOG_REGISTERS).alias("bases")
+    )
+
+
+def distinct_bases_by_period(summaries: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """Exact trips and estimated distinct bases of each zone in the ``periods`` (in days) up to each date with a pickup.
+
+    Works on the rows of ``daily_base_summaries`` alone: one zone's share of the
+    work grows with its dates, not with its trips.
+    """
+    daily = summaries.groupBy("PULocationID", "date").agg(F.sum("trips").alias("trips"), F.hll_union_agg("bases").alias("bases"))
+    daily = daily.withColumn("day", F.unix_date("date"))
+    by_day = Window.partitionBy("PULocationID").orderBy("day")
+    results = []
+    for days in periods:
+        period = by_day.rangeBetween(1 - days, Window.currentRow)
+        bases = F.hll_sketch_estimate(F.hll_union_agg("bases").over(period))
+        results.append(F.struct(F.lit(days).alias("days"), F.sum("trips").over(period).alias("trips"), bases.alias("distinct_bases")))
+    merged = daily.select("PULocationID", F.col("date").alias("period_end"), F.array(*results).alias("results"))
+    return merged.select("PULocationID", "period_end", F.inline("results"))

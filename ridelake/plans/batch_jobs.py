@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators import drift, enrich, messages, reports, reshape, sketches, timelines
 from ridelake.plans.data import TRIP_TOPICS, TripData
 from ridelake.schema import TRIP_SCHEMA, conform
+from ridelake.workspace import new_work_dir
 
 
 def scan_trip_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,6 +240,13 @@ def approx_distinct_bases_per_zone(spark: SparkSession, folder: str) -> DataFram
     return sketches.approx_distinct_bases_per_zone(TripData(spark, folder).trips())
 
 
+def distinct_bases_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different bases serving each zone over the last day, week and four weeks, from stored daily summaries."""
+    stored = f"{new_work_dir(spark, 'summaries')}/daily_bases"
+    sketches.daily_base_summaries(TripData(spark, folder).trips()).write.parquet(stored)
+    return sketches.distinct_bases_by_period(spark.read.parquet(stored))
+
+
 def approx_fare_quantiles_by_license(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate fare quantiles per license code."""
     return sketches.approx_fare_quantiles_by_license(TripData(spark, folder).trips())

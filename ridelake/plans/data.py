@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.sources.tables import read_trip_table
 from ridelake.sources.topics import TopicSource
 
-TRIP_TOPICS = ("ride-trips", "ride-trips-replay")
 MAIN_TOPIC = "ride-trips"
+REPLAY_TOPIC = "ride-trips-replay"
+TRIP_TOPICS = (MAIN_TOPIC, REPLAY_TOPIC)
 
 
 @dataclass(frozen=True)
