@@ -34,20 +34,18 @@ class TripleVectors:
         self.places = [np.roll(letters, place, axis=1) for place in range(3)]
         self.other = re.compile(r"[\W\d_]+")
 
-    def triples(self, text: str | None) -> np.ndarray:
+    def triples(self, text: str | None) -> Iterator[np.ndarray]:
         """The text's letter triples, as numbers. Letters count in lower case; anything else is one blank.
 
         Texts are read in parts of a million characters, each cut counting as
-        a blank. Empty if the text is null or has no letter.
+        a blank. No parts come if the text is null or has no letter.
         """
         if not text or not any(map(str.isalpha, text)):
-            return np.empty(0, np.int64)
-        parts = []
+            return
         for at in range(0, len(text), PART_CHARS):
             words = f" {self.other.sub(' ', text[at : at + PART_CHARS].lower())} "
             codes = np.frombuffer(words.encode("utf-32-le"), "<u4").astype(np.int64) % LETTERS
-            parts.append((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:])
-        return np.concatenate(parts)
+            yield (codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:]
 
     def bundle(self, triples: np.ndarray) -> np.ndarray:
         """Sum of the triples' vectors."""
@@ -69,21 +67,25 @@ def count_triples(text: Column) -> Column:
 def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
     """Prototype vector of every non-null ``lang`` in ``docs``, from all of its texts.
 
-    Tasks add up their own texts; only one sum per language and dimension
+    Tasks add up their own texts, about a million letter triples of a language
+    at a time; only one sum per language and dimension
     reaches the driver, so the model grows with the languages, not the rows.
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, waiting, sums = TripleVectors(), {}, {}
+        vectors, waiting, sizes, sums = TripleVectors(), {}, {}, {}
 
         def add(lang: str) -> None:
+            sizes[lang] = 0
             sums[lang] = sums.get(lang, 0) + vectors.bundle(np.concatenate(waiting.pop(lang)))
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                waiting.setdefault(lang, []).append(vectors.triples(text.as_py()))
-                if len(waiting[lang]) >= 300 or len(waiting[lang][-1]) > PART_CHARS:
-                    add(lang)
+                for part in vectors.triples(text.as_py()):
+                    waiting.setdefault(lang, []).append(part)
+                    sizes[lang] = sizes.get(lang, 0) + len(part)
+                    if sizes[lang] >= PART_CHARS:
+                        add(lang)
         for lang in list(waiting):
             add(lang)
         for lang, total in sums.items():
@@ -116,11 +118,11 @@ def predict_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         for series in texts:
             rows = []
             for value in series:
-                triples = vectors.triples(value)
-                if not len(triples) or not names:
+                parts = [vectors.bundle(part) for part in vectors.triples(value)] if names else []
+                if not parts:
                     rows.append((UNKNOWN, 0.0))
                     continue
-                bundled = vectors.bundle(triples)
+                bundled = sum(parts)
                 cosines = matrix @ bundled / max(np.linalg.norm(bundled), 1e-9)
                 best = int(np.argmax(cosines))
                 rows.append((names[best], min(max(float(cosines[best]), 0.0), 1.0)))

@@ -17,6 +17,7 @@ from ridelake.workspace import broadcast_if_small, new_work_dir
 
 SEED = 7
 FILL_KEYS = 1000  # keys of a source looked at in one step when its last gap is filled
+MIN_RANGE_BITS = 12
 PLAN = (
     "source string, source_size long, target double, whole int, goal double, "
     "last_key long, extra_keys array<long>"
@@ -59,7 +60,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
     with ``extra_keys``. No document left out would still fit.
     """
     spark = sizes.sparkSession
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     own = [r["size"] for r in totals]
     targets = water_fill(own, [weights[i % len(weights)] for i in range(len(own))], share * sum(own), most)
@@ -81,27 +82,30 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
         return reached.groupBy("source", "goal").agg(F.max("range").alias("edge"), F.max("before").alias("before"))
 
     # Rows with equal ids have one key and are taken together. Keys fall into
-    # 4,096 ranges; whole ranges are taken up to the one in which the goal is
-    # reached, so no task sorts a whole source.
+    # ranges of at most about FILL_KEYS; whole ranges are taken up to the one in
+    # which the goal is reached, so no task sorts a whole source, and the driver
+    # sees as few keys of a large table as of a small one.
+    most_documents = max((r.documents for r in totals), default=0)
+    shift = 63 - max(MIN_RANGE_BITS, (most_documents // FILL_KEYS).bit_length())
     target = f"{new_work_dir(spark, 'mix')}/keys"
     keyed = sizes.groupBy("source", _key().alias("key")).agg(F.sum("size").alias("size"))
-    keyed.withColumn("range", F.shiftright("key", 51).cast("int")).write.parquet(target)
+    keyed.withColumn("range", F.shiftright("key", shift)).write.parquet(target)
     keys = spark.read.parquet(target)
     edges = last_ranges(keys, F.sum("size"), F.col("goal")).collect()
     # Without a goal nothing is taken again, not even a document without words.
-    last_keys = {r.source: (r.edge << 51) - 1 for r in edges if r.goal > 0}
+    last_keys = {r.source: (r.edge << shift) - 1 for r in edges if r.goal > 0}
     gaps = {r.source: r.goal - r.before for r in edges}
     extra_keys: dict[str | None, list[int]] = {r.source: [] for r in edges}
     # From there on keys are tried one by one. What is taken here is less than
     # one range and one document hold, and each step passes a range or more.
     following = {r.source: r.edge for r in edges}
     while following:
-        ends = spark.createDataFrame([(s, n, gaps[s]) for s, n in following.items()], "source string, next int, gap double")
+        ends = spark.createDataFrame([(s, n, gaps[s]) for s, n in following.items()], "source string, next long, gap double")
         fitting = with_goal(keys, ends, "next", "gap").where((F.col("range") >= F.col("next")) & F.col("size").between(1, F.col("gap")))
         steps = last_ranges(fitting, F.count("*"), F.lit(FILL_KEYS)).collect()
         if not steps:
             break
-        upto = spark.createDataFrame([(r.source, r.edge) for r in steps], "source string, edge int")
+        upto = spark.createDataFrame([(r.source, r.edge) for r in steps], "source string, edge long")
         tried = with_goal(fitting, upto, "edge").where(F.col("range") <= F.col("edge")).select("source", "key", "size").collect()
         for row in sorted(tried, key=lambda r: r.key):
             if row["size"] <= gaps[row.source]:

@@ -140,7 +140,7 @@ def test_short_prose_keeps_its_language(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(92))
     texts = ["a", " Ab, c 12 dé!", "x1y", "--word--"]
     counts = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", language.count_triples(F.col("text")).alias("n"))
-    assert {r.i: r.n for r in counts.collect()} == {i: len(language.TripleVectors().triples(t.strip(" -!"))) for i, t in enumerate(texts)}
+    assert {r.i: r.n for r in counts.collect()} == {i: sum(map(len, language.TripleVectors().triples(t.strip(" -!")))) for i, t in enumerate(texts)}
 
 
 def test_water_fill_reshares_the_excess():
@@ -177,6 +177,29 @@ def test_mix_skips_only_documents_that_do_not_fit(spark):
     assert len({r.copies for r in taken if r.doc_id is None}) == 1
 
 
+def test_mix_looks_at_few_keys_of_a_large_source(spark, monkeypatch):
+    """The larger a source, the narrower the ranges of keys that the driver sees."""
+    seen = []
+    monkeypatch.setattr(mixing, "FILL_KEYS", 10)
+    monkeypatch.setattr(mixing, "MIN_RANGE_BITS", 1)
+    collect = type(spark.range(1)).collect
+
+    def counted(df):
+        rows = collect(df)
+        seen.append(len(rows))
+        return rows
+
+    for documents in (1_000, 30_000):
+        sizes = spark.range(documents).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), (F.col("id") % 50 + 1).alias("size"))
+        sizes = sizes.unionByName(spark.createDataFrame([(-1, "s", 10**4)], "doc_id long, source string, size long"))
+        with monkeypatch.context() as patch:
+            patch.setattr(type(sizes), "collect", counted)
+            plan = mixing.plan_mix(sizes, share=0.2)
+        taken = mixing.apply_mix(sizes, plan).agg(F.sum(F.col("row.size") * F.col("copies")), F.first("target")).first()
+        assert 0 <= taken[1] - taken[0] < 1
+    assert max(seen) <= 60
+
+
 def test_quality_counts_by_brute_force(spark, docs, none):
     texts = [*ODD_TEXTS, "a b c d e f a b c d e\nx\nx\n \n \n", "q " * 30, "one two three four five six seven eight nine ten eleven $$ ##"]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
