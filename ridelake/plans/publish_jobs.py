@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ridelake.functions.json_codec import GOOD_CLASSES, decode_trips, encode_trips, raw_text
 from ridelake.operators import cleaning, enrich, messages, metrics
+from ridelake.operators.disclosure import publish_trip_counts
 from ridelake.operators.enrich import calendar_trips
 from ridelake.operators.reshape import conform_legacy_trips, take, union_all
 from ridelake.plans.data import MAIN_TOPIC, TRIP_TOPICS, TripData
@@ -63,6 +64,13 @@ def build_clean_trip_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/trips").select(*schema.fieldNames())
 
 
+def publish_open_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write trip counts for the public, none below ten trips, and the number withheld; the counts, read back."""
+    data, root = TripData(spark, folder), new_work_dir(spark, "open-counts")
+    publish_trip_counts(data.trips(), data.zones(), f"{root}/released", f"{root}/withheld")
+    return spark.read.parquet(f"{root}/released")
+
+
 def import_legacy_trips(legacy: DataFrame, table_path: str) -> None:
     """Append legacy-layout trips, renamed, converted and with calendar columns."""
     append_trips(calendar_trips(conform_legacy_trips(legacy)), table_path)
