@@ -86,8 +86,7 @@ def ingest_with_configured_schema(spark: SparkSession, folder: str) -> DataFrame
     settings = parse_settings(
         {
             "root": root,
-            "topic_folder": folder,
-            "topic_files": "trip_messages.parquet",
+            "topic_folder": TripData(spark, folder).topic_source().path,
             "topics": list(TRIP_TOPICS),
             "schema": [{"field_name": name, "type": kind} for name, kind in CLIENT_BUILD_FIELDS],
             "partition_key": "hvfhs_license_num",

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
+import shutil
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.json_codec import decode_trips
@@ -350,3 +354,40 @@ def test_latest_snapshot_skips_an_unfinished_batch(spark):
         batch_writer(root)(spark.createDataFrame([(batch,)], "v int"), batch)
     os.makedirs(f"{root}/since=20/batch=21")
     assert [r.v for r in latest_snapshot(spark, root).collect()] == [20]
+
+
+@pytest.fixture(scope="module")
+def one_and_many_files(spark):
+    """Two data folders with the same made-up messages, as one file and as a folder of files."""
+    folders = [tempfile.mkdtemp(prefix="layout-") for _ in range(2)]
+    records = []
+    for i in range(60):
+        start = dt.datetime(2026, 3, 1, 6) + dt.timedelta(minutes=7 * i)
+        trip = {
+            "hvfhs_license_num": f"HV000{i % 3}", "dispatching_base_num": f"B{i % 4}", "PULocationID": i % 5, "DOLocationID": i % 3,
+            "pickup_datetime": str(start), "dropoff_datetime": str(start + dt.timedelta(minutes=10)), "trip_miles": i % 6, "trip_time": 600, "tips": i % 4,
+        }
+        value = b"{broken" if i % 20 == 7 else json.dumps(trip).encode()
+        records.append((None, value, TRIP_TOPICS[i % 2], i % 3, i, start + dt.timedelta(minutes=30), 0))
+    messages = spark.createDataFrame(records, RECORD_SCHEMA)
+    zones = spark.createDataFrame([(i, "Borough", f"Zone {i}", "Yellow Zone") for i in range(5)], "LocationID int, Borough string, Zone string, service_zone string")
+    licenses = spark.createDataFrame([(f"HV000{i}", f"Company {i}") for i in range(3)], "Hvfhs_license_num string, license string")
+    for folder in folders:
+        zones.write.parquet(f"{folder}/zones.parquet")
+        licenses.write.parquet(f"{folder}/licenses.parquet")
+    messages.repartition(3).write.parquet(f"{folders[1]}/trip_messages.parquet")
+    messages.coalesce(1).write.parquet(f"{folders[0]}/written")
+    shutil.copy(glob.glob(f"{folders[0]}/written/part-*")[0], f"{folders[0]}/trip_messages.parquet")
+    return folders
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "read_trip_topics",
+    ],
+)
+def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
+    one, many = (getattr(stream_jobs, job)(spark, folder).collect() for folder in one_and_many_files)
+    assert one
+    assert_same_rows(many, one)
