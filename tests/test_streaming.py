@@ -387,6 +387,7 @@ def one_and_many_files(spark):
         "read_trip_topics",
         "stream_avg_tip_by_trip_duration",
         "stream_avg_tip_by_trip_distance",
+        "stream_base_sessions",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
