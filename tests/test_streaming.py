@@ -390,6 +390,7 @@ def one_and_many_files(spark):
         "stream_base_sessions",
         "stream_avg_tip_by_trip_speed",
         "stream_dedupe_messages",
+        "stream_late_message_report",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
