@@ -391,6 +391,7 @@ def one_and_many_files(spark):
         "stream_avg_tip_by_trip_speed",
         "stream_dedupe_messages",
         "stream_late_message_report",
+        "stream_license_hour_counts",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
