@@ -392,6 +392,7 @@ def one_and_many_files(spark):
         "stream_dedupe_messages",
         "stream_late_message_report",
         "stream_license_hour_counts",
+        "stream_quarantine_bad_messages",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
