@@ -393,6 +393,9 @@ def one_and_many_files(spark):
         "stream_late_message_report",
         "stream_license_hour_counts",
         "stream_quarantine_bad_messages",
+        "ingest_trip_stream",
+        "ingest_trip_stream_once",
+        "ingest_with_configured_schema",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
