@@ -396,6 +396,7 @@ def one_and_many_files(spark):
         "ingest_trip_stream",
         "ingest_trip_stream_once",
         "ingest_with_configured_schema",
+        "stream_top_licenses_by_hour",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
