@@ -397,6 +397,7 @@ def one_and_many_files(spark):
         "ingest_trip_stream_once",
         "ingest_with_configured_schema",
         "stream_top_licenses_by_hour",
+        "stream_topic_partition_throughput",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
