@@ -398,6 +398,7 @@ def one_and_many_files(spark):
         "ingest_with_configured_schema",
         "stream_top_licenses_by_hour",
         "stream_topic_partition_throughput",
+        "stream_trips_by_dropoff_locations",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
