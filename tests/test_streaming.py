@@ -399,6 +399,7 @@ def one_and_many_files(spark):
         "stream_top_licenses_by_hour",
         "stream_topic_partition_throughput",
         "stream_trips_by_dropoff_locations",
+        "stream_trips_by_pickup_locations",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
