@@ -401,6 +401,7 @@ def one_and_many_files(spark):
         "stream_trips_by_dropoff_locations",
         "stream_trips_by_pickup_locations",
         "stream_zone_counts_watermarked",
+        "stream_zone_counts_15min",
     ],
 )
 def test_streams_read_a_table_of_many_files(spark, one_and_many_files, job):
