@@ -306,6 +306,16 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(made.where("false"), F.lit(True)).count() == 0
 
 
+def test_neighbours_do_not_depend_on_the_number_of_rows(spark):
+    random = np.random.default_rng(6)
+    near, far = random.normal(size=(400, 24)), 1000 * random.normal(size=(6000, 24))
+    rows = [(i, v.tolist()) for i, v in enumerate([*near, *far])]
+    asked = (F.col("vec_id") < 400) & (F.col("vec_id") % 4 == 0)
+    few, many = (neighbours.nearest_neighbours(spark.createDataFrame(r, "vec_id long, embedding array<double>"), asked).collect() for r in (rows[:400], rows))
+    assert len(few) == 1000
+    assert sorted(few) == sorted(many)
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 40
     pages = [(5, "http://x.example/a b", long), (3, None, long), (9, "http://y.example", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "v", "big" * 900_000)]
