@@ -22,6 +22,7 @@ from ridelake.workspace import broadcast_if_small, new_work_dir
 
 NAMES = ("zone_a", "zone_b", "zone_c")
 SETS_AT_ONCE = 256  # sets whose extensions are counted in one matrix product
+CELLS = 10_000_000  # numbers that a task holds in one matrix
 
 
 def count_extensions(zones: list[int], sets: list[tuple[int, ...]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -30,24 +31,27 @@ def count_extensions(zones: list[int], sets: list[tuple[int, ...]]) -> Callable[
     ``zones`` are in ascending order, and so is each set. Input rows hold the
     array ``zones`` of one base hour. Counts are partial sums of one task.
     """
-    places = np.searchsorted(zones, np.array(sets))
+    known, places = np.array(zones), np.searchsorted(zones, np.array(sets))
+    hours_at_once = max(CELLS // max(len(zones), SETS_AT_ONCE * places.shape[1]), 1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((len(sets), len(zones)), np.int64)
-        for batch in batches:
-            served = np.concatenate([np.empty(0, np.int64), *batch["zones"]]).astype(np.int64)
-            rows = np.repeat(np.arange(len(batch)), batch["zones"].map(len))
-            columns = np.minimum(np.searchsorted(zones, served), len(zones) - 1)
-            frequent = np.array(zones)[columns] == served
-            present = np.zeros((len(batch), len(zones)), np.float32)
+        for lists in (b["zones"].iloc[i : i + hours_at_once] for b in batches for i in range(0, len(b), hours_at_once)):
+            served = np.concatenate([np.empty(0, np.int64), *lists]).astype(np.int64)
+            rows = np.repeat(np.arange(len(lists)), lists.map(len))
+            columns = np.minimum(np.searchsorted(known, served), len(zones) - 1)
+            frequent = known[columns] == served
+            present = np.zeros((len(lists), len(zones)), np.float32)
             present[rows[frequent], columns[frequent]] = 1
             for start in range(0, len(sets), SETS_AT_ONCE):
                 together = present[:, places[start : start + SETS_AT_ONCE]].min(axis=2)
                 counts[start : start + SETS_AT_ONCE] += (together.T @ present).astype(np.int64)
-        counts[np.arange(len(zones)) <= places[:, -1:]] = 0
-        of, added = np.nonzero(counts)
-        members = [[*sets[i], zones[j]] for i, j in zip(of, added)]
-        yield pd.DataFrame({"zones": members, "base_hours": counts[of, added]})
+        # Sent on in portions: as rows, the counts take many times the memory of the matrix.
+        for start in range(0, len(sets), SETS_AT_ONCE):
+            own, some = places[start : start + SETS_AT_ONCE], counts[start : start + SETS_AT_ONCE]
+            of, added = np.nonzero(some * (np.arange(len(zones)) > own[:, -1:]))
+            members = known[np.column_stack([own[of], added])]
+            yield pd.DataFrame({"zones": list(members), "base_hours": some[of, added]})
 
     return count
 
@@ -80,8 +84,11 @@ def zones_served_together(trips: DataFrame, share: float = 0.005) -> DataFrame:
     for size in range(2, len(NAMES) + 1):
         if not sets:
             break
-        partial = served.mapInPandas(count_extensions(zones, sets), "zones array<int>, base_hours long")
-        partial.groupBy("zones").agg(F.sum("base_hours").alias("base_hours")).where(frequent).write.parquet(f"{folder}/size={size}")
+        at_once = max(CELLS // len(zones), 1)
+        for start in range(0, len(sets), at_once):
+            partial = served.mapInPandas(count_extensions(zones, sets[start : start + at_once]), "zones array<int>, base_hours long")
+            counted = partial.groupBy("zones").agg(F.sum("base_hours").alias("base_hours")).where(frequent)
+            counted.write.mode("append").parquet(f"{folder}/size={size}")
         if size < len(NAMES):
             sets = sorted(tuple(r.zones) for r in spark.read.parquet(f"{folder}/size={size}").select("zones").collect())
 

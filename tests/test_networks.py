@@ -9,6 +9,8 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from ridelake.operators import graph, itemsets, sketches
@@ -135,6 +137,16 @@ def test_zones_served_together_by_brute_force(spark, share):
     assert itemsets.zones_served_together(trips_of(spark, []), share).count() == 0
 
 
+def test_counts_of_zone_sets_leave_a_task_in_portions():
+    zones = list(range(0, 240, 2))
+    pairs = list(itertools.combinations(zones, 2))
+    hours = pd.DataFrame({"zones": [np.array(zones + [5]), np.array(zones[:50])]})
+    frames = list(itemsets.count_extensions(zones, pairs)(iter([hours])))
+    assert max(map(len, frames)) <= itemsets.SETS_AT_ONCE * len(zones)
+    found = {tuple(z): n for frame in frames for z, n in zip(frame["zones"], frame["base_hours"])}
+    assert found == {s: 1 + (s[2] < 100) for s in itertools.combinations(zones, 3)}
+
+
 def test_replay_lag_reports_each_copy_and_what_never_arrives(spark):
     """Made-up payloads over two days: repeated ones, copies at and beyond the longest lag, and none at all."""
     random.seed(2)
