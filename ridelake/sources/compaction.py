@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from functools import reduce
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,13 @@ def merge_small_files(
         old += _read(spark, schema, f"{path}/{MERGED}", [f"{path}/{MERGED}/{f}" for f, is_merged in sorted(chosen) if is_merged])
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
         rows = reduce(DataFrame.unionByName, [part.select(*schema.fieldNames(), place) for part in old])
-        counts = spark.createDataFrame([(None if e else c, e, n) for (c, e), n in wanted.items()], "_code string, _is_empty boolean, _files long")
+        firsts = accumulate(wanted.values(), initial=0)
+        numbered = [(None if e else c, e, n, first) for ((c, e), n), first in zip(wanted.items(), firsts)]
+        counts = spark.createDataFrame(numbered, "_code string, _is_empty boolean, _files long, _first long")
         same = F.col(key).eqNullSafe(F.col("_code")) & (F.coalesce(empty, F.lit(False)) == F.col("_is_empty"))
-        dealt = rows.join(F.broadcast(counts), same).repartition(sum(wanted.values()), key, empty, F.pmod("_place", "_files"))
+        # One task per merged file, so that none reads more than a file's rows.
+        file = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
+        dealt = rows.join(F.broadcast(counts), same).repartitionById(sum(wanted.values()), file)
         dealt.select(*schema.fieldNames()).write.partitionBy(key).parquet(f"{path}/{MERGED}/{run}")
 
         written = spark.read.schema(schema).parquet(f"{path}/{MERGED}/{run}")

@@ -61,6 +61,12 @@ def test_merge_keeps_rows_and_limits_files(spark, table):
     assert content(spark, table) == more
 
 
+def test_each_merged_file_has_its_own_task(spark, table):
+    tables.merge_trip_files(spark, table, target_bytes=20_000)
+    tasks = [os.path.basename(f).split("-")[1] for f in all_files(f"{table}/_merged") if os.path.basename(f).startswith("part-")]
+    assert len(set(tasks)) == len(tasks) >= 6
+
+
 def test_large_values_keep_several_files(spark, table):
     before = content(spark, table)
     for r in tables.merge_trip_files(spark, table, target_bytes=20_000).collect():
