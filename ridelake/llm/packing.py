@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.store import locate
-from ridelake.llm.vocabulary import UnitEncoder
+from ridelake.llm.vocabulary import shared_encoder
 from ridelake.workspace import new_work_dir
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids array<int>, part int, nth long"
@@ -41,7 +41,7 @@ def write_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         definition = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = UnitEncoder(definition.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(definition.value), np.array([end_id], "<u4").tobytes()
         part, made = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows, ids = [], []

@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.store import locate
-from ridelake.llm.vocabulary import UnitEncoder
+from ridelake.llm.vocabulary import shared_encoder
 
 BLOCK_IDS = 65_536
+# Widths for which packed ids are plain little-endian numbers.
+WHOLE_BYTES = {8: "u1", 16: "<u2", 32: "<u4"}
 MAGIC = b"TOKBITS1"
 FOOTER, FOOTER_BYTES = "<4Q8s", 40
 MANIFEST = "part int, path string, documents long, ids long"
@@ -37,12 +39,16 @@ MANIFEST = "part int, path string, documents long, ids long"
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive ``bits``-bit numbers, lowest bit first."""
+    if bits in WHOLE_BYTES:
+        return ids.astype(WHOLE_BYTES[bits]).tobytes()
     spread = ids.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4)
     return np.packbits(np.unpackbits(spread, axis=1, count=bits, bitorder="little").ravel(), bitorder="little").tobytes()
 
 
 def unpack_ids(packed: bytes, bits: int, count: int) -> np.ndarray:
     """The ``count`` ids that :func:`pack_ids` wrote."""
+    if bits in WHOLE_BYTES:
+        return np.frombuffer(packed, WHOLE_BYTES[bits], count).astype("<u4")
     flat = np.unpackbits(np.frombuffer(packed, np.uint8), count=bits * count, bitorder="little").reshape(count, bits)
     whole = np.packbits(flat, axis=1, bitorder="little")
     return np.pad(whole, ((0, 0), (0, 4 - whole.shape[1]))).view("<u4").ravel()
@@ -141,7 +147,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         batch = next(batches, None)
         if batch is None:
             return
-        encoder = UnitEncoder(definition.value)
+        encoder = shared_encoder(definition.value)
         bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         part = TaskContext.get().partitionId()
         store, path = locate(f"{folder}/{part:06d}-{uuid.uuid4().hex}.tok")

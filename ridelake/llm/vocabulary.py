@@ -15,6 +15,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 # Unicode White_Space, spelled out: Python's \s also takes U+001C to U+001F,
 # which the tokenizers treat as ordinary characters.
@@ -34,6 +35,7 @@ SAFE_CUT = f"(?<=[^{SPACES}]) (?=[^{SPACES}])"
 # the others as the letters from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+BLANK_LETTER = chr(BYTE_LETTERS[0x20])
 
 # Texts are cut into stretches of about this many characters, so that a text
 # of any length is encoded in bounded memory.
@@ -86,12 +88,14 @@ class UnitEncoder:
         Such a run is one pre-token whatever the tokenizer, and its letters are
         composed already, so no other step of the library would change it.
         """
-        if not self.keeps_blank:
-            unit = unit.lstrip(" ")
+        word = unit.lstrip(" ")
         if self.lower:
-            unit = unit.lower()
-        spelled = unit.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [token.id for token in self.merges.tokenize(spelled)]).tobytes()
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        if self.keeps_blank and unit[0] == " ":
+            word = BLANK_LETTER + word
+        return array("I", [token.id for token in self.merges.tokenize(word)]).tobytes()
 
     def _learn(self, units: set[str]) -> None:
         """Add the ids of units not seen before to the memo."""
@@ -101,12 +105,11 @@ class UnitEncoder:
         # they are made would only walk the memo again and again.
         gc.disable()
         try:
-            for unit in units:
-                if unit not in memo:
-                    if self.is_word(unit):
-                        memo[unit] = self._word(unit)
-                    else:
-                        new.append(unit)
+            for unit in units.difference(memo):
+                if self.is_word(unit):
+                    memo[unit] = self._word(unit)
+                else:
+                    new.append(unit)
             for at in range(0, len(new), 2_000):
                 some = new[at : at + 2_000]
                 for unit, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -125,8 +128,8 @@ class UnitEncoder:
         if len(self.memo) > MEMO_UNITS:
             self.memo = {}
         self._learn(set().union(*split))
-        known = self.memo
-        return [b"".join([known[u] for u in units]) for units in split]
+        known = self.memo.__getitem__
+        return [b"".join(map(known, units)) for units in split]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; a null text counts as empty."""
@@ -148,3 +151,9 @@ class UnitEncoder:
                 yield from self._join(waiting)
                 waiting, chars = [], 0
         yield from self._join(waiting)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> UnitEncoder:
+    """The encoder of this process for ``definition``: a worker's later tasks find the units of its earlier ones known."""
+    return UnitEncoder(definition)

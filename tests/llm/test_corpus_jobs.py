@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import archives, chat, language, mixing, near_duplicates, neighbours, packing, quality, token_counts, token_files
-from ridelake.llm.vocabulary import UnitEncoder
+from ridelake.llm.vocabulary import UnitEncoder, shared_encoder
 from ridelake.workspace import new_work_dir
 
 ODD_TEXTS = [
@@ -55,6 +55,23 @@ def test_unit_encoder_equals_library(name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_is_kept_for_later_texts(name):
+    from tokenizers import Tokenizer
+
+    library, random = Tokenizer.from_file(tokenizer(name)), np.random.default_rng(1)
+    with open(tokenizer(name), encoding="utf-8") as file:
+        definition = file.read()
+    first = shared_encoder(definition)
+    for _ in range(2):
+        words = ["".join(random.choice(list("aeinstÄßéÿQZ"), n)) for n in random.integers(1, 9, 2_000)]
+        texts = [" ".join(words[i : i + 20]) for i in range(0, 2_000, 20)]
+        encoder = shared_encoder(definition)
+        assert encoder is first
+        for text, ids in zip(texts, encoder.encode_all(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_counts_equal_library(docs, none):
     import sentencepiece
 
@@ -78,6 +95,13 @@ def test_bit_packing_round_trip(bits):
     assert (token_files.unpack_ids(packed, bits, 1001) == ids).all()
 
 
+def test_packed_ids_start_with_the_lowest_bit():
+    ids = np.array([1, 0x1234, 0], "<u4")
+    for bits in (13, 16, 32):
+        whole = sum(int(number) << (bits * place) for place, number in enumerate(ids))
+        assert token_files.pack_ids(ids, bits) == whole.to_bytes(-(-bits * 3 // 8), "little")
+
+
 def test_token_file_random_access():
     buffer, random = io.BytesIO(), np.random.default_rng(0)
     documents = [random.integers(0, 50_000, n).astype("<u4") for n in (0, 5, 70_000, 1, 140_000, 0)]
