@@ -10,12 +10,16 @@ bounded memo.
 
 from __future__ import annotations
 
-import gc
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Unicode White_Space, spelled out: Python's \s also takes U+001C to U+001F,
 # which the tokenizers treat as ordinary characters.
@@ -30,17 +34,22 @@ UNIT = (
     f"|[{SPACES}]"
 )
 SAFE_CUT = f"(?<=[^{SPACES}]) (?=[^{SPACES}])"
+# Blanks that don't join a word to the text before it.
+UNEVEN = f" (?:[{SPACES}]|\\Z)"
 
 # How byte-level vocabularies spell each byte: printable ones as themselves,
 # the others as the letters from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-BLANK_LETTER = chr(BYTE_LETTERS[0x20])
+BYTE_SPELLING = [chr(BYTE_LETTERS.get(b, b)) for b in range(256)]
+BLANK_LETTER = BYTE_SPELLING[0x20]
 
 # Texts are cut into stretches of about this many characters, so that a text
 # of any length is encoded in bounded memory.
 STRETCH_CHARS = 1_000_000
+JOINED_CHARS = 3_000_000  # texts whose words are looked up together
 MEMO_UNITS = 400_000
+MEMO_CHARS = 40  # longer units are not kept
 
 
 def stretches(text: str, cut: re.Pattern, size: int = STRETCH_CHARS) -> Iterator[str]:
@@ -70,6 +79,8 @@ class UnitEncoder:
         kinds = {n["type"] for n in (parts["normalizer"] or {}).get("normalizers", [])}
         self.tokenizer = Tokenizer.from_str(definition)
         self.merges = self.tokenizer.model
+        # The memo answers what repeats; the library's own cache would only cost time.
+        self.merges._resize_cache(0)
         self.lower = "Lowercase" in kinds
         # A plain byte-level pre-tokenizer keeps the blank before a word.
         self.keeps_blank = parts["pre_tokenizer"]["type"] == "ByteLevel"
@@ -80,6 +91,7 @@ class UnitEncoder:
         self.around_special = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.is_word = re.compile(f" ?[{LATIN}]+").fullmatch
         self.cut = re.compile(SAFE_CUT)
+        self.uneven = re.compile(UNEVEN).search
         self.memo: dict[str, bytes] = {}
 
     def _word(self, unit: str) -> bytes:
@@ -88,69 +100,76 @@ class UnitEncoder:
         Such a run is one pre-token whatever the tokenizer, and its letters are
         composed already, so no other step of the library would change it.
         """
-        word = unit.lstrip(" ")
+        word = unit[1:] if unit[0] == " " else unit
         if self.lower:
             word = word.lower()
         if not word.isascii():
-            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            word = "".join(map(BYTE_SPELLING.__getitem__, word.encode()))
         if self.keeps_blank and unit[0] == " ":
             word = BLANK_LETTER + word
         return array("I", [token.id for token in self.merges.tokenize(word)]).tobytes()
 
-    def _learn(self, units: set[str]) -> None:
-        """Add the ids of units not seen before to the memo."""
-        memo = self.memo
-        new = []
-        # The short-lived encodings hold no cycles; collecting garbage while
-        # they are made would only walk the memo again and again.
-        gc.disable()
-        try:
-            for unit in units.difference(memo):
+    def _ids(self, text: str) -> bytes:
+        """Ids of a text without special strings, unit by unit."""
+        memo, found = self.memo, []
+        for unit in self.find(text):
+            ids = memo.get(unit)
+            if ids is None:
                 if self.is_word(unit):
-                    memo[unit] = self._word(unit)
+                    ids = self._word(unit)
                 else:
-                    new.append(unit)
-            for at in range(0, len(new), 2_000):
-                some = new[at : at + 2_000]
-                for unit, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    memo[unit] = array("I", encoding.ids).tobytes()
-        finally:
-            gc.enable()
-
-    def _units(self, text: str) -> list[str]:
-        """``text`` in units. White space before a special string ends there, as it does at the end of a text."""
-        if not any(special in text for special in self.special):
-            return self.find(text)
-        parts = self.around_special.split(text)  # special strings stand at the odd places
-        return [unit for place, part in enumerate(parts) for unit in ([part] if place % 2 else self.find(part))]
-
-    def _join(self, split: list[list[str]]) -> list[bytes]:
-        if len(self.memo) > MEMO_UNITS:
-            self.memo = {}
-        self._learn(set().union(*split))
-        known = self.memo.__getitem__
-        return [b"".join(map(known, units)) for units in split]
+                    ids = array("I", self.tokenizer.encode_batch_fast([unit], add_special_tokens=False)[0].ids).tobytes()
+                if len(unit) <= MEMO_CHARS:
+                    if len(memo) >= MEMO_UNITS:
+                        memo.clear()
+                    memo[unit] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str | None) -> bytes:
-        """Ids of one text; a null text counts as empty."""
-        return b"".join(self._join([self._units(part)])[0] for part in stretches(text or "", self.cut))
-
-    def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of many texts, in order, looking up the units of many at a time."""
+        """Ids of one text; a null text counts as empty. White space before a special string ends there, as it does at the end of a text."""
+        found = []
+        for part in stretches(text or "", self.cut):
+            if any(special in part for special in self.special):
+                parts = self.around_special.split(part)  # special strings stand at the odd places
+                found.extend(self._special(p) if place % 2 else self._ids(p) for place, p in enumerate(parts))
+            else:
+                found.append(self._ids(part))
+        return b"".join(found)
+
+    def _special(self, text: str) -> bytes:
+        return array("I", [self.tokenizer.token_to_id(text)]).tobytes()
+
+    def _join(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of some texts. Each distinct stretch between two blanks is looked up once for all of them."""
+        uneven = [self.uneven(text) or any(special in text for special in self.special) for text in texts]
+        pieces = pc.split_pattern(pa.array(["" if odd else text for text, odd in zip(texts, uneven)], pa.string()), " ")
+        places, coded = pieces.offsets.to_numpy(), pieces.values.dictionary_encode()
+        # A text's first piece has no blank before it. An uneven text is encoded by itself, as its only piece.
+        firsts = [self.encode(text if odd else text.partition(" ")[0]) for text, odd in zip(texts, uneven)]
+        known, ids = self.memo.get, []
+        for piece in coded.dictionary.to_numpy(zero_copy_only=False).tolist():  # to_pylist is many times slower
+            unit = " " + piece
+            ids.append(known(unit) or self._ids(unit))
+        order = coded.indices.to_numpy().copy()
+        order[places[:-1]] = np.arange(len(ids), len(ids) + len(texts))
+        joined = pa.array(ids + firsts, pa.binary()).take(pa.array(order))
+        _, ends, data = joined.buffers()
+        stops = np.frombuffer(ends, np.int32)[places].tolist()
+        for start, stop in pairwise(stops):
+            yield data[start:stop].to_pybytes()
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of many texts, in order."""
         waiting, chars = [], 0
         for text in texts:
-            text = text or ""
-            if len(text) > STRETCH_CHARS:
-                yield from self._join(waiting)
-                waiting, chars = [], 0
-                yield self.encode(text)
-                continue
-            waiting.append(self._units(text))
-            chars += len(text)
-            if chars > STRETCH_CHARS:
+            waiting.append(text or "")
+            chars += len(waiting[-1])
+            if chars > JOINED_CHARS:
                 yield from self._join(waiting)
                 waiting, chars = [], 0
-        yield from self._join(waiting)
+        if waiting:
+            yield from self._join(waiting)
 
 
 @lru_cache(maxsize=1)

@@ -72,6 +72,18 @@ def test_encoder_is_kept_for_later_texts(name):
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoder_keeps_no_long_units():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = UnitEncoder(file.read())
+    texts = [f"short {'日本語' * 500}{i} words, {'x' * 1_000}{i} " for i in range(20)]
+    for text, ids in zip(texts, encoder.encode_all(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert 0 < sum(map(len, encoder.memo)) < 1_000
+
+
 def test_token_counts_equal_library(docs, none):
     import sentencepiece
 
