@@ -24,6 +24,8 @@ from ridelake.llm.vocabulary import UnitEncoder
 from ridelake.workspace import new_work_dir
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids array<int>, part int, nth long"
+# Ids take more room than the texts, so they leave a task in batches of this many documents.
+BATCH_DOCS = 1_000
 PLAN = "length int, first_rank long, last_rank long, first_sequence long, offset int"
 
 
@@ -43,7 +45,7 @@ def write_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = UnitEncoder(definition.value), np.array([end_id], "<u4").tobytes()
         part, made = TaskContext.get().partitionId(), [0] * (capacity + 1)
-        for batch in batches:
+        for batch in (whole.slice(at, BATCH_DOCS) for whole in batches for at in range(0, whole.num_rows, BATCH_DOCS)):
             rows, ids = [], []
             for doc_id, packed in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1).to_pylist())):
                 packed += end
