@@ -244,7 +244,8 @@ FROM trip_messages GROUP BY 1, 2, 3
 """
 
 # Sessions as gaps and islands: a pickup 30 minutes or more after the
-# previous one of its base starts a new session.
+# previous one of its base starts a new session. Of simultaneous pickups the
+# one that starts the session is counted first.
 STREAM_BASE_SESSIONS_SQL = over_decoded_messages("""
 WITH p AS (
   SELECT dispatching_base_num AS base, pickup_datetime AS t,
@@ -254,7 +255,7 @@ WITH p AS (
               THEN 1 ELSE 0 END AS starts
   FROM trip_records WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL
 ), s AS (
-  SELECT *, sum(starts) OVER (PARTITION BY base ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  SELECT *, sum(starts) OVER (PARTITION BY base ORDER BY t, starts DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
   FROM p
 )
 SELECT base AS dispatching_base_num, min(t) AS session_start, max(t) + INTERVAL 30 MINUTE AS session_end,

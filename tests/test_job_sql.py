@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
+import duckdb
 import pytest
 
 from ridelake.operators import messages
@@ -33,3 +37,22 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd).collect(), duck(odd).execute(sql).fetchall())
+
+
+def test_simultaneous_pickups_share_a_session(spark):
+    """500 pickups of one base at the same moment of every hour are one session an hour."""
+    folder = tempfile.mkdtemp(prefix="simultaneous-")
+    # Messages made up for this test.
+    duckdb.execute(f"""
+        COPY (
+          SELECT NULL::BLOB AS key, encode(json_object('dispatching_base_num', 'B1', 'pickup_datetime',
+                   strftime(TIMESTAMP '2026-03-01' + to_hours((i * 7919 % 40)::INTEGER), '%Y-%m-%d %H:%M:%S'))::VARCHAR) AS value,
+                 'ride-trips' AS topic, 0::INTEGER AS partition, i AS "offset", TIMESTAMP '2026-04-01' AS timestamp, 0::INTEGER AS timestampType
+          FROM range(20000) r(i)
+        ) TO '{folder}/trip_messages.parquet' (FORMAT parquet)
+    """)
+    starts = [dt.datetime(2026, 3, 1) + dt.timedelta(hours=h) for h in range(40)]
+    expected = [("B1", start, start + dt.timedelta(minutes=30), 500) for start in starts]
+    sessions = duck(folder, ["trip_messages"]).execute(stream_jobs.STREAM_BASE_SESSIONS_SQL).fetchall()
+    assert_same_rows(sessions, expected)
+    assert_same_rows(stream_jobs.stream_base_sessions(spark, folder).collect(), expected)
